@@ -1,0 +1,77 @@
+-- Reference SQL for rule matching, written as brute force over a device's whole
+-- history per trigger (self-joins, correlated counts, greedy step chains), so it
+-- shares no technique with the windowed Spark plan.  Tables: event_history,
+-- rules, device_profiles.  Handles sequences of up to three steps.
+WITH e AS (
+  SELECT DISTINCT ON (seq) seq, device_id, ts_ms, event_type,
+         coalesce(properties, MAP{}::MAP(VARCHAR, VARCHAR)) AS properties
+  FROM event_history
+  WHERE device_id <> '' AND event_type <> '' AND ts_ms > 0
+),
+t AS (
+  SELECT r.rule_id, e.seq, e.device_id, e.ts_ms
+  FROM rules r JOIN e ON e.event_type = r.trigger.event_type
+  WHERE coalesce(list_bool_and(list_transform(map_keys(r.trigger.properties),
+          lambda k: coalesce(e.properties[k] = r.trigger.properties[k], false))), true)
+    AND (r.trigger.start_ms IS NULL OR r.trigger.start_ms IN (-1, 0) OR e.ts_ms >= r.trigger.start_ms)
+    AND (r.trigger.end_ms IS NULL OR r.trigger.end_ms IN (-1, 9223372036854775807) OR e.ts_ms <= r.trigger.end_ms)
+),
+tp AS (
+  SELECT t.* FROM t JOIN rules r USING (rule_id) LEFT JOIN device_profiles p USING (device_id)
+  WHERE coalesce(list_bool_and(list_transform(map_keys(r.profile),
+          lambda k: coalesce(p.tags[k] = r.profile[k], false))), true)
+),
+ca AS (
+  SELECT rule_id, unnest(counts) AS a FROM rules
+),
+h AS (
+  SELECT tp.rule_id, tp.seq AS trig, tp.ts_ms AS trig_ts, x.seq, x.ts_ms, x.event_type, x.properties
+  FROM tp JOIN e x ON x.device_id = tp.device_id
+   AND (x.ts_ms < tp.ts_ms OR (x.ts_ms = tp.ts_ms AND x.seq <= tp.seq))
+),
+count_fail AS (
+  SELECT DISTINCT tp.rule_id, tp.seq
+  FROM tp JOIN ca USING (rule_id)
+  WHERE (SELECT count(*) FROM h
+         WHERE h.rule_id = tp.rule_id AND h.trig = tp.seq AND h.event_type = ca.a.event_type
+           AND coalesce(list_bool_and(list_transform(map_keys(ca.a.properties),
+                 lambda k: coalesce(h.properties[k] = ca.a.properties[k], false))), true)
+           AND (ca.a.start_ms IS NULL OR ca.a.start_ms IN (-1, 0) OR h.ts_ms >= ca.a.start_ms)
+           AND (ca.a.end_ms IS NULL OR ca.a.end_ms IN (-1, 9223372036854775807) OR h.ts_ms <= ca.a.end_ms)
+           AND (ca.a.trailing_ms IS NULL OR h.ts_ms >= h.trig_ts - ca.a.trailing_ms)
+        ) < ca.a.threshold
+),
+hs AS (
+  SELECT h.*, s.i, s.st
+  FROM h JOIN (SELECT rule_id, unnest(sequence) AS st, generate_subscripts(sequence, 1) AS i
+               FROM rules) s USING (rule_id)
+  WHERE h.event_type = s.st.event_type
+    AND coalesce(list_bool_and(list_transform(map_keys(s.st.properties),
+          lambda k: coalesce(h.properties[k] = s.st.properties[k], false))), true)
+    AND (s.st.start_ms IS NULL OR s.st.start_ms IN (-1, 0) OR h.ts_ms >= s.st.start_ms)
+    AND (s.st.end_ms IS NULL OR s.st.end_ms IN (-1, 9223372036854775807) OR h.ts_ms <= s.st.end_ms)
+    AND (s.st.trailing_ms IS NULL OR h.ts_ms >= h.trig_ts - s.st.trailing_ms)
+),
+g1 AS (
+  SELECT rule_id, trig, min({'t': ts_ms, 's': seq}) AS p FROM hs WHERE i = 1 GROUP BY ALL
+),
+g2 AS (
+  SELECT hs.rule_id, hs.trig, min({'t': hs.ts_ms, 's': hs.seq}) AS p
+  FROM hs JOIN g1 USING (rule_id, trig) WHERE hs.i = 2 AND {'t': hs.ts_ms, 's': hs.seq} > g1.p GROUP BY ALL
+),
+g3 AS (
+  SELECT hs.rule_id, hs.trig, min({'t': hs.ts_ms, 's': hs.seq}) AS p
+  FROM hs JOIN g2 USING (rule_id, trig) WHERE hs.i = 3 AND {'t': hs.ts_ms, 's': hs.seq} > g2.p GROUP BY ALL
+),
+seq_ok AS (
+  SELECT tp.rule_id, tp.seq
+  FROM tp JOIN rules r USING (rule_id)
+  LEFT JOIN g1 ON g1.rule_id = tp.rule_id AND g1.trig = tp.seq
+  LEFT JOIN g2 ON g2.rule_id = tp.rule_id AND g2.trig = tp.seq
+  LEFT JOIN g3 ON g3.rule_id = tp.rule_id AND g3.trig = tp.seq
+  WHERE (g1.p IS NOT NULL)::INT + (g2.p IS NOT NULL)::INT + (g3.p IS NOT NULL)::INT
+        >= coalesce(len(r.sequence), 0)
+)
+SELECT tp.rule_id, tp.device_id, tp.ts_ms, tp.seq
+FROM tp JOIN seq_ok USING (rule_id, seq)
+WHERE (tp.rule_id, tp.seq) NOT IN (SELECT (rule_id, seq) FROM count_fail)
