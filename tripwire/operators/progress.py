@@ -193,7 +193,7 @@ _CARRY_T = T.ArrayType(T.StructType([T.StructField("bucket", T.LongType()),
                                      T.StructField("carry", T.IntegerType())]))
 
 
-def _fold_buckets(state: DataFrame, n_max: int) -> DataFrame:
+def _fold_buckets(state: DataFrame, n_max: int, start: DataFrame | None = None) -> DataFrame:
     """Fold per-bucket transition functions in bucket order.
 
     Returns device_id, cid, carries (step reached at each bucket's start),
@@ -205,7 +205,11 @@ def _fold_buckets(state: DataFrame, n_max: int) -> DataFrame:
                   .agg(trans.alias("tr")))
     listed = per_bucket.groupBy("device_id", "cid").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "tr"))).alias("bs"))
-    init = F.struct(F.lit(0).cast("int").alias("state"), F.array().cast(_CARRY_T).alias("carries"))
+    first = F.lit(0).cast("int")
+    if start is not None:
+        listed = listed.join(start.select("device_id", "cid", "start_step"), ["device_id", "cid"], "left")
+        first = F.least(F.coalesce(F.col("start_step").cast("int"), first), F.lit(n_max))
+    init = F.struct(first.alias("state"), F.array().cast(_CARRY_T).alias("carries"))
     folded = F.aggregate("bs", init, lambda acc, x: F.struct(
         F.get(x["tr"], acc["state"]).alias("state"),
         F.array_append(acc["carries"], F.struct(x["bucket"].alias("bucket"),
@@ -238,13 +242,16 @@ def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[s
                              F.least(step, F.col("n")).cast("int").alias("max_step"))
 
 
-def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS) -> DataFrame:
+def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS,
+                   start: DataFrame | None = None) -> DataFrame:
     """Step reached by each device over all of its hits (sequences without trailing periods).
 
-    Returns device_id, cid, max_step for every (device, sequence) with a hit.
+    ``start`` (device_id, cid, start_step) resumes devices from a stored step
+    instead of 0.  Returns device_id, cid, max_step for every (device,
+    sequence) with a hit.
     """
     rows = _shuffle_once(_seq_rows(hits.where(F.col("fixed")), None, bucket_ms),
                          ["seq", "kind"])
     state = _step_state(rows, n_max)
-    return _fold_buckets(state, n_max).select(
+    return _fold_buckets(state, n_max, start).select(
         "device_id", "cid", F.col("final").cast("int").alias("max_step"))

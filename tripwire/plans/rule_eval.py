@@ -270,3 +270,39 @@ def export_matches_json(spark: SparkSession, base_dir: str, out_dir: str | None
         msgs.select(F.to_json(F.struct("key", "value")).alias("value")).write.mode(
             "errorifexists").text(out_dir)
     return msgs
+
+
+# The demo program's rule: three tags, multi-property count atoms, a three-step sequence.
+DEMO_RULE = {
+    "rule_id": "demo",
+    "rule_name": "demo program rule",
+    "trigger": {"event_type": "pay_success", "properties": {}, "start_ms": -1, "end_ms": -1},
+    "profile": {"segment": "active", "vip": "n"},
+    "counts": [
+        {"event_type": "item_click", "properties": {"band": "hi", "page": "detail"}, "threshold": 2,
+         "start_ms": -1, "end_ms": -1, "trailing_ms": None},
+        {"event_type": "add_to_cart", "properties": {"band": "hi"}, "threshold": 1,
+         "start_ms": -1, "end_ms": -1, "trailing_ms": None},
+        {"event_type": "page_view", "properties": {"page": "promo"}, "threshold": 1,
+         "start_ms": 1778198400000, "end_ms": -1, "trailing_ms": None},
+    ],
+    "sequence": [
+        {"event_type": "search", "properties": {}, "start_ms": -1, "end_ms": -1, "trailing_ms": None},
+        {"event_type": "item_click", "properties": {"band": "hi"}, "start_ms": -1, "end_ms": -1,
+         "trailing_ms": None},
+        {"event_type": "add_to_cart", "properties": {"band": "hi"}, "start_ms": -1, "end_ms": -1,
+         "trailing_ms": None},
+    ],
+    "created_ms": 0,
+}
+
+
+def rules_frame(spark: SparkSession, rules: list[dict], like: DataFrame) -> DataFrame:
+    """Rule definitions given in code, in the schema of a stored rules table."""
+    return spark.createDataFrame(rules, schema=like.schema)
+
+
+def rule_match_multi_property(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The demo rule shape (several tags, multi-property atoms, three steps) over the archive."""
+    history, stored, profiles = _inputs(spark, base_dir)
+    return match_rules(history, rules_frame(spark, [DEMO_RULE], stored), profiles)
