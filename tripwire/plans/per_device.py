@@ -25,6 +25,9 @@ from tripwire.operators.conditions import (
 from tripwire.operators.matching import filter_profile_tags as _filter_profile_tags
 from tripwire.operators.matching import step_hits
 from tripwire.operators.progress import sequence_final
+from tripwire.plans.sql_parts import CLEAN_EVENTS
+from tripwire.plans.sql_parts import in_range as _sql_range
+from tripwire.plans.sql_parts import props_ok as _sql_props
 from tripwire.sources.archive import clean_events, read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
@@ -232,3 +235,91 @@ def audience_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.select("rule_id").join(agg, "rule_id", "left").select(
         "rule_id", F.coalesce("profiled", F.lit(0)).cast("bigint").alias("profiled"),
         F.coalesce("active", F.lit(0)).cast("bigint").alias("active"))
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB) for tests
+
+
+COUNT_ATOMS_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules),
+d AS (SELECT DISTINCT device_id FROM e)
+SELECT d.device_id, a.rule_id, a.atom_idx::INT AS atom_idx,
+       (SELECT count(*) FROM e WHERE e.device_id = d.device_id AND e.event_type = a.a.event_type
+          AND {_sql_props('e.properties', 'a.a.properties')} AND {_sql_range('e.ts_ms', 'a.a')})::BIGINT AS cnt
+FROM d, a
+"""
+
+COUNT_THRESHOLDS_SQL = f"""
+WITH c AS ({COUNT_ATOMS_SQL}),
+t AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules),
+d AS (SELECT DISTINCT device_id FROM c)
+SELECT r.rule_id, d.device_id FROM rules r, d
+WHERE NOT EXISTS (SELECT 1 FROM c JOIN t ON c.rule_id = t.rule_id AND c.atom_idx = t.atom_idx
+                  WHERE c.device_id = d.device_id AND c.rule_id = r.rule_id AND c.cnt < t.a.threshold)
+"""
+
+COUNT_ATOM_SQL = f"""
+WITH e AS ({CLEAN_EVENTS})
+SELECT device_id, count(*) FILTER (WHERE event_type = 'pay_success' AND ts_ms >= 1777593600000)::BIGINT AS cnt
+FROM e GROUP BY device_id
+"""
+
+
+def _sequence_steps_sql(use_ranges: bool) -> str:
+    rng = (lambda ts, a: _sql_range(ts, a)) if use_ranges else (lambda ts, a: "true")
+    return f"""
+WITH e AS ({CLEAN_EVENTS}),
+st AS (SELECT rule_id, unnest(sequence) AS s, generate_subscripts(sequence, 1) AS i FROM rules
+       WHERE len(sequence) > 0),
+hs AS (SELECT st.rule_id, st.i, e.device_id, e.ts_ms, e.seq FROM st JOIN e ON e.event_type = st.s.event_type
+       WHERE {_sql_props('e.properties', 'st.s.properties')} AND {rng('e.ts_ms', 'st.s')}),
+g1 AS (SELECT rule_id, device_id, min({{'t': ts_ms, 's': seq}}) AS p FROM hs WHERE i = 1 GROUP BY ALL),
+g2 AS (SELECT hs.rule_id, hs.device_id, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g1 USING (rule_id, device_id)
+       WHERE hs.i = 2 AND {{'t': hs.ts_ms, 's': hs.seq}} > g1.p GROUP BY ALL),
+g3 AS (SELECT hs.rule_id, hs.device_id, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g2 USING (rule_id, device_id)
+       WHERE hs.i = 3 AND {{'t': hs.ts_ms, 's': hs.seq}} > g2.p GROUP BY ALL),
+d AS (SELECT DISTINCT device_id FROM e)
+SELECT r.rule_id, d.device_id,
+       ((g1.p IS NOT NULL)::INT + (g2.p IS NOT NULL)::INT + (g3.p IS NOT NULL)::INT)::INT AS max_step
+FROM rules r CROSS JOIN d
+LEFT JOIN g1 ON g1.rule_id = r.rule_id AND g1.device_id = d.device_id
+LEFT JOIN g2 ON g2.rule_id = r.rule_id AND g2.device_id = d.device_id
+LEFT JOIN g3 ON g3.rule_id = r.rule_id AND g3.device_id = d.device_id
+WHERE len(r.sequence) > 0
+"""
+
+
+SEQUENCE_MAX_STEP_SQL = _sequence_steps_sql(True)
+SEQUENCE_MAX_STEP_ALL_TIME_SQL = _sequence_steps_sql(False)
+
+FILTER_ATOM_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
+SELECT a.rule_id, a.atom_idx::INT AS atom_idx, e.seq, e.device_id, e.ts_ms
+FROM a JOIN e ON e.event_type = a.a.event_type WHERE {_sql_props('e.properties', 'a.a.properties')}
+"""
+
+FILTER_ATOM_IN_RANGE_SQL = FILTER_ATOM_SQL.rstrip() + f" AND {_sql_range('e.ts_ms', 'a.a')}\n"
+
+FILTER_ANY_STEP_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+st AS (SELECT rule_id, unnest(sequence) AS s FROM rules)
+SELECT DISTINCT st.rule_id, e.seq, e.device_id, e.ts_ms
+FROM st JOIN e ON e.event_type = st.s.event_type
+WHERE {_sql_props('e.properties', 'st.s.properties')} AND {_sql_range('e.ts_ms', 'st.s')}
+"""
+
+FILTER_PROFILE_TAGS_SQL = f"""
+SELECT r.rule_id, p.device_id FROM rules r, device_profiles p
+WHERE {_sql_props('p.tags', 'r.profile')}
+"""
+
+AUDIENCE_SIZE_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+f AS ({FILTER_PROFILE_TAGS_SQL})
+SELECT r.rule_id, count(f.device_id)::BIGINT AS profiled,
+       count(f.device_id) FILTER (WHERE f.device_id IN (SELECT device_id FROM e))::BIGINT AS active
+FROM rules r LEFT JOIN f USING (rule_id) GROUP BY r.rule_id
+"""

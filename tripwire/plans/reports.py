@@ -15,6 +15,7 @@ from tripwire.operators.conditions import condition_catalog as _condition_catalo
 from tripwire.operators.conditions import rule_conditions as _rule_conditions
 from tripwire.session import new_run_dir
 from tripwire.sources import archive, topic
+from tripwire.plans.sql_parts import CLEAN_EVENTS
 from tripwire.sources.archive import clean_events, read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
@@ -294,3 +295,38 @@ def clean_stations(stations: DataFrame) -> DataFrame:
 def station_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The station table cleaned for use (see ``clean_stations``)."""
     return clean_stations(source_jdbc_table(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB) for tests
+
+CLEAN_HISTORY_SQL = f"SELECT seq, device_id, ts_ms, event_type, properties FROM ({CLEAN_EVENTS})"
+
+DEVICE_ACTIVITY_SUMMARY_SQL = f"""
+SELECT device_id, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, count(*)::BIGINT AS events,
+       count(DISTINCT event_type)::BIGINT AS event_types
+FROM ({CLEAN_EVENTS}) GROUP BY device_id
+"""
+
+EVENT_TYPE_DAILY_VOLUME_SQL = f"""
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, event_type, count(*)::BIGINT AS events,
+       count(DISTINCT device_id)::BIGINT AS devices
+FROM ({CLEAN_EVENTS}) GROUP BY ALL
+"""
+
+PROFILE_TAG_DISTRIBUTION_SQL = """
+SELECT e.key AS tag, e.value AS value, count(*)::BIGINT AS devices
+FROM (SELECT unnest(map_entries(tags)) AS e FROM device_profiles) GROUP BY ALL
+"""
+
+PROFILE_LOOKUP_SQL = f"""
+SELECT d.device_id, p.tags['segment'] AS segment, p.tags['member_level'] AS member_level,
+       p.tags['city_tier'] AS city_tier
+FROM (SELECT DISTINCT device_id FROM ({CLEAN_EVENTS})) d LEFT JOIN device_profiles p USING (device_id)
+"""
+
+SCAN_HISTORY_SQL = f"""
+SELECT seq, device_id, ts_ms, event_type, properties FROM ({CLEAN_EVENTS})
+WHERE device_id IN ('0000000042', '0000001000', '0000001001')
+  AND ts_ms BETWEEN 1779321600000 AND 1779926399999
+"""

@@ -15,6 +15,8 @@ on device, condition and time bucket each); verdicts are re-aggregated on
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from tripwire.operators.matching import (
     trigger_events,
 )
 from tripwire.operators.progress import running_counts, sequence_progress
+from tripwire.plans.sql_parts import CLEAN_EVENTS, in_range, props_ok
 from tripwire.sources.archive import clean_events, is_clean, read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
@@ -82,15 +85,19 @@ def steps_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
 
 
 def trigger_verdicts(events: DataFrame, rules: DataFrame, profiles: DataFrame,
-                     gate_first: bool = True, bucket_ms: int = DAY_MS) -> DataFrame:
+                     gate_first: bool = True, bucket_ms: int = DAY_MS,
+                     trigger_source: DataFrame | None = None) -> DataFrame:
     """Every trigger with its gate results.
 
     Columns: rule_id, seq, device_id, ts_ms, profile_ok, counts_ok, seq_ok.
     With ``gate_first`` only profile-passing triggers are evaluated further
-    (the profile gate is a cheap join and usually selective).
+    (the profile gate is a cheap join and usually selective).  Triggers come
+    from ``trigger_source`` when given (for instance one micro-batch), while
+    conditions see all of ``events``.
     """
     cs = build_conditions(rules, bucket_ms=bucket_ms)
-    trig = trigger_events(relevant_events(events, cs), cs.triggers)
+    src = events if trigger_source is None else trigger_source
+    trig = trigger_events(relevant_events(src, cs), cs.triggers)
     aud = tag_audience(profiles, rules).withColumn("in_audience", F.lit(True))
     need = small(rules.select("rule_id", (F.size(F.coalesce(F.col("profile"), F.create_map().cast(PROPS_TYPE))) > 0)
                               .alias("needs_profile")))
@@ -306,3 +313,86 @@ def rule_match_multi_property(spark: SparkSession, base_dir: str) -> DataFrame:
     """The demo rule shape (several tags, multi-property atoms, three steps) over the archive."""
     history, stored, profiles = _inputs(spark, base_dir)
     return match_rules(history, rules_frame(spark, [DEMO_RULE], stored), profiles)
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB) for tests
+
+RULE_MATCH_SQL = (Path(__file__).parent / "rule_match.sql").read_text()
+
+PROJECT_MATCH_SQL = f"SELECT rule_id, device_id, ts_ms FROM ({RULE_MATCH_SQL})"
+
+MATCH_DAILY_SUMMARY_SQL = f"""
+SELECT rule_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*)::BIGINT AS matches,
+       count(DISTINCT device_id)::BIGINT AS devices
+FROM ({RULE_MATCH_SQL}) GROUP BY ALL
+"""
+
+FILTER_TRIGGER_SQL = f"""
+WITH e AS ({CLEAN_EVENTS})
+SELECT r.rule_id, e.seq, e.device_id, e.ts_ms
+FROM rules r JOIN e ON e.event_type = r.trigger.event_type
+WHERE {props_ok('e.properties', 'r.trigger.properties')} AND {in_range('e.ts_ms', 'r.trigger')}
+"""
+
+JOIN_TRIGGER_PROFILE_SQL = f"""
+SELECT t.* FROM ({FILTER_TRIGGER_SQL}) t JOIN rules r USING (rule_id)
+LEFT JOIN device_profiles p USING (device_id)
+WHERE {props_ok('p.tags', 'r.profile')}
+"""
+
+COUNTS_AT_TRIGGER_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+t AS ({FILTER_TRIGGER_SQL}),
+a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
+SELECT t.rule_id, t.seq, a.atom_idx::INT AS atom_idx,
+       (SELECT count(*) FROM e x WHERE x.device_id = t.device_id
+          AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))
+          AND x.event_type = a.a.event_type AND {props_ok('x.properties', 'a.a.properties')}
+          AND {in_range('x.ts_ms', 'a.a')})::BIGINT AS cnt
+FROM t JOIN a USING (rule_id)
+"""
+
+COUNTS_TRAILING_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+t AS ({FILTER_TRIGGER_SQL}),
+a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
+SELECT t.rule_id, t.seq, a.atom_idx::INT AS atom_idx,
+       (SELECT count(*) FROM e x WHERE x.device_id = t.device_id
+          AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))
+          AND x.ts_ms >= t.ts_ms - coalesce(a.a.trailing_ms, 259200000)
+          AND x.event_type = a.a.event_type AND {props_ok('x.properties', 'a.a.properties')}
+          AND {in_range('x.ts_ms', 'a.a')})::BIGINT AS cnt
+FROM t JOIN a USING (rule_id)
+"""
+
+
+def _steps_at_trigger_sql(trailing: bool) -> str:
+    recent = "AND h.ts_ms >= h.trig_ts - coalesce(s.st.trailing_ms, 259200000)" if trailing else ""
+    return f"""
+WITH e AS ({CLEAN_EVENTS}),
+t AS ({FILTER_TRIGGER_SQL}),
+h AS (SELECT t.rule_id, t.seq AS trig, t.ts_ms AS trig_ts, x.seq, x.ts_ms, x.event_type, x.properties
+      FROM t JOIN e x ON x.device_id = t.device_id
+       AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))),
+hs AS (SELECT h.*, s.i FROM h JOIN (SELECT rule_id, unnest(sequence) AS st,
+                                            generate_subscripts(sequence, 1) AS i FROM rules) s USING (rule_id)
+       WHERE h.event_type = s.st.event_type AND {props_ok('h.properties', 's.st.properties')}
+         AND {in_range('h.ts_ms', 's.st')} {recent}),
+g1 AS (SELECT rule_id, trig, min({{'t': ts_ms, 's': seq}}) AS p FROM hs WHERE i = 1 GROUP BY ALL),
+g2 AS (SELECT hs.rule_id, hs.trig, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g1 USING (rule_id, trig)
+       WHERE hs.i = 2 AND {{'t': hs.ts_ms, 's': hs.seq}} > g1.p GROUP BY ALL),
+g3 AS (SELECT hs.rule_id, hs.trig, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g2 USING (rule_id, trig)
+       WHERE hs.i = 3 AND {{'t': hs.ts_ms, 's': hs.seq}} > g2.p GROUP BY ALL)
+SELECT t.rule_id, t.seq,
+       ((g1.p IS NOT NULL)::INT + (g2.p IS NOT NULL)::INT + (g3.p IS NOT NULL)::INT)::INT AS max_step
+FROM t JOIN rules r USING (rule_id)
+LEFT JOIN g1 ON g1.rule_id = t.rule_id AND g1.trig = t.seq
+LEFT JOIN g2 ON g2.rule_id = t.rule_id AND g2.trig = t.seq
+LEFT JOIN g3 ON g3.rule_id = t.rule_id AND g3.trig = t.seq
+WHERE len(r.sequence) > 0
+"""
+
+
+SEQUENCE_AT_TRIGGER_SQL = _steps_at_trigger_sql(False)
+SEQUENCE_TRAILING_SQL = _steps_at_trigger_sql(True)
