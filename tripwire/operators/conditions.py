@@ -36,10 +36,30 @@ TRAILING_DEFAULTED = "defaulted"      # null trailing_ms = the default period
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a rule-derived table after checking its row count.
 
-    Above the limit the table is joined with a regular shuffle join, where
-    adaptive execution still splits skewed partitions.
+    Tables made by ``local_table`` carry their checked size; others are
+    counted.  Above the limit the table is joined with a regular shuffle
+    join, where adaptive execution still splits skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    rows = getattr(df, "_checked_rows", None)
+    if rows is None:
+        rows = df.count()
+    return F.broadcast(df) if rows <= limit else df
+
+
+def local_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialise a small rule-derived table once as a local relation.
+
+    The rows are fetched once (the table is bounded by the rule set, and the
+    limit is checked); later plans see its exact size, and filters and
+    projections on it are folded at planning time instead of running jobs.
+    A table above the limit stays distributed.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    out = df.sparkSession.createDataFrame(rows, df.schema)
+    out._checked_rows = len(rows)
+    return out
 
 
 def rule_conditions(rules: DataFrame) -> DataFrame:
@@ -154,7 +174,7 @@ def build_conditions(rules: DataFrame, count_trailing: str = TRAILING_AS_STORED,
     ``count_trailing`` / ``step_trailing`` choose how ``trailing_ms`` is read;
     ``use_ranges=False`` drops step time ranges (all-time sequences).
     """
-    conds = rule_conditions(rules).cache()
+    conds = local_table(rule_conditions(rules))
 
     c = conds.where(F.col("kind") == "count").select(
         "rule_id", F.col("idx").alias("atom_idx"), "threshold", "event_type",
@@ -199,8 +219,9 @@ def build_conditions(rules: DataFrame, count_trailing: str = TRAILING_AS_STORED,
         "rule_id", "event_type", F.col("properties").alias("req"),
         F.col("start_ms").alias("c_start"), F.col("end_ms").alias("c_end"))
 
-    n_max = seq.agg(F.max("n")).first()[0] or 0
-    types = [r[0] for r in conds.where(F.col("event_type").isNotNull())
-             .select("event_type").distinct().collect()]
-    return ConditionSet(count_atoms, count_conds, seq_rules, seq_conds, triggers,
-                        int(n_max), sorted(types))
+    count_atoms, count_conds = local_table(count_atoms), local_table(count_conds)
+    seq_rules, seq_conds, triggers = local_table(seq_rules), local_table(seq_conds), local_table(triggers)
+    n_max = max([r["n"] for r in seq_rules.collect()] or [0])
+    types = sorted({r["event_type"] for r in conds.select("event_type").collect()
+                    if r["event_type"] is not None})
+    return ConditionSet(count_atoms, count_conds, seq_rules, seq_conds, triggers, int(n_max), types)
