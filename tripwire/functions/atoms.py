@@ -44,13 +44,23 @@ def in_range(ts: Column, start: Column, end: Column) -> Column:
     return (start.isNull() | (ts >= start)) & (end.isNull() | (ts <= end))
 
 
-def props_match(event_props: Column, required: Column) -> Column:
+def props_match(event_props: Column, required: Column, max_keys: int | None = None) -> Column:
     """Every required key is present in the event with an equal value.
 
     Comparison is exact (case, white space, Unicode as stored); a null event
-    map has no properties; an empty requirement passes.
+    map has no properties; an empty requirement passes.  With ``max_keys``
+    (the most keys any requirement has) the test is unrolled into plain map
+    lookups, which stay in generated code; without it a higher-order
+    ``forall`` handles any size.
     """
     req = F.coalesce(required, F.create_map().cast(PROPS_TYPE))
+    if max_keys is not None:
+        keys, vals = F.map_keys(req), F.map_values(req)
+        test = F.size(req) <= F.lit(max_keys)
+        for i in range(max_keys):
+            k = F.get(keys, i)
+            test = test & (k.isNull() | F.coalesce(event_props[k] == F.get(vals, i), F.lit(False)))
+        return test
     return F.forall(
         F.map_entries(req),
         lambda kv: F.coalesce(event_props[kv["key"]] == kv["value"], F.lit(False)),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.atoms import (
@@ -21,7 +21,6 @@ from tripwire.functions.atoms import (
     atom_text,
     open_end,
     open_start,
-    sorted_entries,
     start_or_zero,
 )
 
@@ -138,22 +137,33 @@ def _trailing(col: Column, mode: str, default_ms: int) -> Column:
     return col
 
 
-def _dense_id(df: DataFrame, identity: Column) -> DataFrame:
-    # The table is a handful of rows per rule: a single ordered partition is fine.
-    return df.withColumn("cid", F.dense_rank().over(Window.orderBy(identity)).cast("int"))
+COUNT_ATOMS_SCHEMA = "rule_id string, atom_idx int, threshold int, cid int, trail bigint"
+COUNT_CONDS_SCHEMA = ("cid int, event_type string, req map<string,string>, c_start bigint, "
+                      "c_end bigint, trail bigint")
+STEP_TYPE = ("struct<event_type:string, req:map<string,string>, c_start:bigint, c_end:bigint, "
+             "trail:bigint>")
+SEQ_RULES_SCHEMA = "rule_id string, cid int, n int, fixed boolean, width_ms bigint"
+SEQ_CONDS_SCHEMA = (f"cid int, steps array<{STEP_TYPE}>, n int, fixed boolean, width_ms bigint, "
+                    "event_type string")
+TRIGGERS_SCHEMA = "rule_id string, event_type string, req map<string,string>, c_start bigint, c_end bigint"
+RULE_TAGS_SCHEMA = "rule_id string, n_tags int, tag string, value string"
+NEEDS_PROFILE_SCHEMA = "rule_id string, needs_profile boolean"
 
 
 @dataclass
 class ConditionSet:
     """Condition tables of one rule set, ready to join with events.
 
-    count_atoms   rule_id, atom_idx, threshold, cid, trail
-    count_conds   cid, event_type, req, c_start, c_end, trail
-    seq_rules     rule_id, cid, n, fixed, width_ms
-    seq_conds     cid, event_type, steps, n, fixed, width_ms  (one row per step type)
-    triggers      rule_id, event_type, req, c_start, c_end
-    n_max         the longest sequence
-    event_types   every event type any condition or trigger names
+    count_atoms    rule_id, atom_idx, threshold, cid, trail
+    count_conds    cid, event_type, req, c_start, c_end, trail
+    seq_rules      rule_id, cid, n, fixed, width_ms
+    seq_conds      cid, steps, n, fixed, width_ms, event_type  (one row per step type)
+    triggers       rule_id, event_type, req, c_start, c_end
+    rule_tags      rule_id, n_tags, tag, value  (required profile tags)
+    needs_profile  rule_id, needs_profile
+    n_max          the longest sequence
+    max_props      the most required properties of any atom
+    event_types    every event type any condition or trigger names
     """
 
     count_atoms: DataFrame
@@ -161,67 +171,116 @@ class ConditionSet:
     seq_rules: DataFrame
     seq_conds: DataFrame
     triggers: DataFrame
+    rule_tags: DataFrame
+    needs_profile: DataFrame
     n_max: int
+    max_props: int
     event_types: list[str]
 
 
+def _identity(value):
+    """Sort key for condition identities with None before any value."""
+    if isinstance(value, (tuple, list)):
+        return tuple(_identity(v) for v in value)
+    return (value is not None, value if value is not None else 0)
+
+
+def _local(spark, rows: list, schema: str) -> DataFrame:
+    df = spark.createDataFrame(rows, schema)
+    df._checked_rows = len(rows)
+    return df
+
+
 def build_conditions(rules: DataFrame, count_trailing: str = TRAILING_AS_STORED,
                      step_trailing: str = TRAILING_AS_STORED,
                      default_trailing_ms: int = DEFAULT_TRAILING_MS,
-                     bucket_ms: int = 86_400_000, use_ranges: bool = True) -> ConditionSet:
+                     bucket_ms: int = 86_400_000, use_ranges: bool = True,
+                     limit: int = BROADCAST_ROW_LIMIT) -> ConditionSet:
     """Compile a rules table into condition tables.
 
-    ``count_trailing`` / ``step_trailing`` choose how ``trailing_ms`` is read;
-    ``use_ranges=False`` drops step time ranges (all-time sequences).
+    The normalised condition rows (``rule_conditions``) and the profile
+    requirements are fetched once, after a row-limit check; the condition
+    tables are then local relations of known size, so later plans broadcast
+    them without further jobs.  ``count_trailing`` / ``step_trailing`` choose
+    how ``trailing_ms`` is read; ``use_ranges=False`` drops step ranges.
     """
-    conds = local_table(rule_conditions(rules))
-
-    c = conds.where(F.col("kind") == "count").select(
-        "rule_id", F.col("idx").alias("atom_idx"), "threshold", "event_type",
-        F.col("properties").alias("req"), F.col("start_ms").alias("c_start"),
-        F.col("end_ms").alias("c_end"),
-        _trailing(F.col("trailing_ms"), count_trailing, default_trailing_ms).alias("trail"))
-    c = _dense_id(c, F.struct("event_type", sorted_entries(F.col("req")), "c_start", "c_end", "trail"))
-    count_atoms = c.select("rule_id", "atom_idx", "threshold", "cid", "trail")
-    count_conds = c.select("cid", "event_type", "req", "c_start", "c_end", "trail").dropDuplicates(["cid"])
-
-    st = conds.where(F.col("kind") == "step")
-    if not use_ranges:
-        st = st.withColumn("start_ms", F.lit(None).cast("bigint")).withColumn(
-            "end_ms", F.lit(None).cast("bigint"))
-    st = st.withColumn("trailing_ms", _trailing(F.col("trailing_ms"), step_trailing,
-                                                default_trailing_ms))
-    seq = _ordered_steps(st).select(
-        "rule_id",
-        F.transform("steps", lambda s: F.struct(
-            s["event_type"].alias("event_type"), s["properties"].alias("req"),
-            s["start_ms"].alias("c_start"), s["end_ms"].alias("c_end"),
-            s["trailing_ms"].alias("trail"))).alias("steps"))
-    seq = _dense_id(seq, F.transform("steps", lambda s: F.struct(
-        s["event_type"], sorted_entries(s["req"]), s["c_start"], s["c_end"], s["trail"])))
-    n = F.size("steps")
-    all_fixed = F.forall("steps", lambda s: s["trail"].isNull())
-    all_trailing = F.forall("steps", lambda s: s["trail"].isNotNull())
-    max_trail = F.array_max(F.transform("steps", lambda s: s["trail"]))
-    width = (F.when(all_fixed, F.lit(bucket_ms))
-             .when(all_trailing, F.greatest(F.lit(bucket_ms),
-                                            F.ceil(max_trail / bucket_ms) * bucket_ms))
-             .cast("bigint"))
-    seq = seq.select("rule_id", "cid", "steps", n.cast("int").alias("n"),
-                     all_fixed.alias("fixed"), width.alias("width_ms"))
-    seq_rules = seq.select("rule_id", "cid", "n", "fixed", "width_ms")
-    seq_conds = (seq.dropDuplicates(["cid"])
-                 .select("cid", "steps", "n", "fixed", "width_ms",
-                         F.explode(F.array_distinct(F.transform("steps", lambda s: s["event_type"])))
-                         .alias("event_type")))
-
-    triggers = conds.where(F.col("kind") == "trigger").select(
-        "rule_id", "event_type", F.col("properties").alias("req"),
-        F.col("start_ms").alias("c_start"), F.col("end_ms").alias("c_end"))
-
-    count_atoms, count_conds = local_table(count_atoms), local_table(count_conds)
-    seq_rules, seq_conds, triggers = local_table(seq_rules), local_table(seq_conds), local_table(triggers)
-    n_max = max([r["n"] for r in seq_rules.collect()] or [0])
-    types = sorted({r["event_type"] for r in conds.select("event_type").collect()
-                    if r["event_type"] is not None})
-    return ConditionSet(count_atoms, count_conds, seq_rules, seq_conds, triggers, int(n_max), types)
+    spark = rules.sparkSession
+    rows = rule_conditions(rules).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"rule set has more than {limit} conditions; evaluate it in groups")
+    prof_rows = rules.select("rule_id", "profile").collect()
+
+    def trail(value, mode):
+        if mode == TRAILING_IGNORED:
+            return None
+        if mode == TRAILING_DEFAULTED and value is None:
+            return default_trailing_ms
+        return value
+
+    def entries(props):
+        return tuple(sorted((props or {}).items()))
+
+    counts = [r for r in rows if r["kind"] == "count"]
+    count_ident = {}
+    for r in counts:
+        key = (r["event_type"], entries(r["properties"]), r["start_ms"], r["end_ms"],
+               trail(r["trailing_ms"], count_trailing))
+        count_ident.setdefault(key, r)
+    count_cid = {k: i + 1 for i, k in enumerate(sorted(count_ident, key=_identity))}
+    count_atoms, count_conds = [], []
+    for r in counts:
+        t = trail(r["trailing_ms"], count_trailing)
+        key = (r["event_type"], entries(r["properties"]), r["start_ms"], r["end_ms"], t)
+        count_atoms.append((r["rule_id"], r["idx"], r["threshold"], count_cid[key], t))
+    for key, cid in count_cid.items():
+        et, props, start, end, t = key
+        count_conds.append((cid, et, dict(props), start, end, t))
+
+    per_rule = {}
+    for r in rows:
+        if r["kind"] == "step":
+            start, end = (r["start_ms"], r["end_ms"]) if use_ranges else (None, None)
+            per_rule.setdefault(r["rule_id"], []).append(
+                (r["idx"], r["event_type"], entries(r["properties"]), start, end,
+                 trail(r["trailing_ms"], step_trailing)))
+    seq_keys = {rid: tuple(s[1:] for s in sorted(steps)) for rid, steps in per_rule.items()}
+    seq_cid = {k: i + 1 for i, k in enumerate(sorted(set(seq_keys.values()), key=_identity))}
+    seq_rules, seq_conds = [], []
+
+    def shape(steps):
+        trails = [s[4] for s in steps]
+        fixed = all(t is None for t in trails)
+        if fixed:
+            width = bucket_ms
+        elif all(t is not None for t in trails):
+            width = max(bucket_ms, -(-max(trails) // bucket_ms) * bucket_ms)
+        else:
+            width = None
+        return fixed, width
+
+    for rid, key in seq_keys.items():
+        fixed, width = shape(key)
+        seq_rules.append((rid, seq_cid[key], len(key), fixed, width))
+    for key, cid in seq_cid.items():
+        fixed, width = shape(key)
+        steps = [{"event_type": et, "req": dict(props), "c_start": st, "c_end": en, "trail": t}
+                 for et, props, st, en, t in key]
+        for et in sorted({s[0] for s in key if s[0] is not None}):
+            seq_conds.append((cid, steps, len(key), fixed, width, et))
+
+    triggers = [(r["rule_id"], r["event_type"], dict(r["properties"] or {}), r["start_ms"], r["end_ms"])
+                for r in rows if r["kind"] == "trigger"]
+    rule_tags, needs = [], []
+    for r in prof_rows:
+        prof = r["profile"] or {}
+        needs.append((r["rule_id"], len(prof) > 0))
+        rule_tags.extend((r["rule_id"], len(prof), k, v) for k, v in prof.items())
+
+    n_max = max([len(k) for k in seq_cid] or [0])
+    max_props = max([len(r["properties"] or {}) for r in rows] or [0])
+    types = sorted({r["event_type"] for r in rows if r["event_type"] is not None})
+    return ConditionSet(
+        _local(spark, count_atoms, COUNT_ATOMS_SCHEMA), _local(spark, count_conds, COUNT_CONDS_SCHEMA),
+        _local(spark, seq_rules, SEQ_RULES_SCHEMA), _local(spark, seq_conds, SEQ_CONDS_SCHEMA),
+        _local(spark, triggers, TRIGGERS_SCHEMA), _local(spark, rule_tags, RULE_TAGS_SCHEMA),
+        _local(spark, needs, NEEDS_PROFILE_SCHEMA), int(n_max), int(max_props), types)

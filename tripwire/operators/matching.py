@@ -22,19 +22,19 @@ def relevant_events(events: DataFrame, cs: ConditionSet) -> DataFrame:
     return events.where(F.col("event_type").isin(cs.event_types))
 
 
-def atom_hits(events: DataFrame, count_conds: DataFrame) -> DataFrame:
+def atom_hits(events: DataFrame, count_conds: DataFrame, max_props: int | None = None) -> DataFrame:
     """One row per event and count condition it matches (type, properties, range).
 
     Output: device_id, cid, ts_ms, seq, trail.
     """
     c = small(count_conds)
     j = events.join(c, "event_type")
-    return j.where(props_match(F.col("properties"), F.col("req"))
+    return j.where(props_match(F.col("properties"), F.col("req"), max_props)
                    & in_range(F.col("ts_ms"), F.col("c_start"), F.col("c_end"))).select(
         "device_id", "cid", "ts_ms", "seq", "trail")
 
 
-def step_hits(events: DataFrame, seq_conds: DataFrame) -> DataFrame:
+def step_hits(events: DataFrame, seq_conds: DataFrame, max_props: int | None = None) -> DataFrame:
     """One row per event and sequence it can advance, with a flag per step.
 
     Output: device_id, cid, ts_ms, seq, flags, trails, n, fixed, width_ms.
@@ -43,7 +43,7 @@ def step_hits(events: DataFrame, seq_conds: DataFrame) -> DataFrame:
     j = events.join(c, "event_type")
     flags = F.transform("steps", lambda s: (
         (s["event_type"] == F.col("event_type"))
-        & props_match(F.col("properties"), s["req"])
+        & props_match(F.col("properties"), s["req"], max_props)
         & in_range(F.col("ts_ms"), s["c_start"], s["c_end"])))
     j = j.select("device_id", "cid", "ts_ms", "seq", flags.alias("flags"),
                  F.transform("steps", lambda s: s["trail"]).alias("trails"),
@@ -51,11 +51,11 @@ def step_hits(events: DataFrame, seq_conds: DataFrame) -> DataFrame:
     return j.where(F.exists("flags", lambda f: f))
 
 
-def trigger_events(events: DataFrame, triggers: DataFrame) -> DataFrame:
+def trigger_events(events: DataFrame, triggers: DataFrame, max_props: int | None = None) -> DataFrame:
     """Events matching each rule's trigger atom: rule_id, seq, device_id, ts_ms."""
     t = small(triggers)
     j = events.join(t, "event_type")
-    return j.where(props_match(F.col("properties"), F.col("req"))
+    return j.where(props_match(F.col("properties"), F.col("req"), max_props)
                    & in_range(F.col("ts_ms"), F.col("c_start"), F.col("c_end"))).select(
         "rule_id", "seq", "device_id", "ts_ms")
 
@@ -66,12 +66,13 @@ def _rule_tags(rules: DataFrame) -> DataFrame:
                         F.explode(prof).alias("tag", "value"))
 
 
-def tag_audience(profiles: DataFrame, rules: DataFrame) -> DataFrame:
+def tag_audience(profiles: DataFrame, rules: DataFrame, rule_tags: DataFrame | None = None) -> DataFrame:
     """(rule_id, device_id) for rules with required tags and devices holding all of them.
 
     Every required tag must be present with an exactly equal, non-null value.
+    ``rule_tags`` (rule_id, n_tags, tag, value) may be passed precompiled.
     """
-    req = small(_rule_tags(rules))
+    req = small(rule_tags if rule_tags is not None else _rule_tags(rules))
     held = profiles.select("device_id", F.explode("tags").alias("tag", "value")).where(
         F.col("value").isNotNull())
     return (held.join(req, ["tag", "value"])

@@ -50,11 +50,11 @@ def _literal_rows(df: DataFrame) -> Column:
     return _lit(df.collect(), T.ArrayType(df.schema))
 
 
-def _count_maps(events: DataFrame, count_conds: DataFrame) -> DataFrame:
+def _count_maps(events: DataFrame, count_conds: DataFrame, max_props: int | None = None) -> DataFrame:
     """device_id, m: map of cid to count, for every device with a clean event."""
     c = small(count_conds)
     cond = ((events["event_type"] == c["event_type"])
-            & props_match(events["properties"], c["req"])
+            & props_match(events["properties"], c["req"], max_props)
             & in_range(events["ts_ms"], c["c_start"], c["c_end"]))
     per = (events.join(c, cond, "left")
            .groupBy(events["device_id"], c["cid"]).agg(F.count(F.lit(1)).alias("n")))
@@ -69,7 +69,7 @@ def count_atoms_per_device(history: DataFrame, rules: DataFrame, events: DataFra
     """
     cs = build_conditions(rules, count_trailing=TRAILING_IGNORED)
     ev = events if events is not None else clean_events(history, columns=EVENT_COLS)
-    maps = _count_maps(ev, cs.count_conds)
+    maps = _count_maps(ev, cs.count_conds, cs.max_props)
     atoms = _literal_rows(cs.count_atoms.select("rule_id", "atom_idx", "threshold", "cid"))
     return maps.select("device_id", "m", F.explode(atoms).alias("a")).select(
         "device_id", "a.rule_id", "a.atom_idx", "a.threshold",
@@ -86,7 +86,7 @@ def count_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule, devices whose whole-archive counts reach every threshold."""
     history, rules = read_table(spark, base_dir, "event_history"), read_table(spark, base_dir, "rules")
     cs = build_conditions(rules, count_trailing=TRAILING_IGNORED)
-    maps = _count_maps(clean_events(history, columns=EVENT_COLS), cs.count_conds)
+    maps = _count_maps(clean_events(history, columns=EVENT_COLS), cs.count_conds, cs.max_props)
     per_rule = (cs.count_atoms.groupBy("rule_id").agg(
         F.collect_list(F.struct("cid", "threshold")).alias("atoms")))
     per_rule = rules.select("rule_id").join(per_rule, "rule_id", "left").select(
@@ -115,7 +115,7 @@ def sequence_steps_per_device(history: DataFrame, rules: DataFrame, use_ranges:
     """rule_id, device_id, n, max_step for every rule with steps and device with a clean event."""
     cs = build_conditions(rules, step_trailing=TRAILING_IGNORED, use_ranges=use_ranges)
     ev = events if events is not None else clean_events(history, columns=EVENT_COLS)
-    final = sequence_final(step_hits(ev, cs.seq_conds), cs.n_max)
+    final = sequence_final(step_hits(ev, cs.seq_conds, cs.max_props), cs.n_max)
     per_dev = final.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cid", "max_step"))).alias("m"))
     devices = ev.select("device_id").distinct()

@@ -51,7 +51,8 @@ def valid_events(history: DataFrame) -> DataFrame:
 
 def rule_triggers(events: DataFrame, cs: ConditionSet) -> DataFrame:
     """Distinct (rule_id, seq) triggers: rule_id, seq, device_id, ts_ms."""
-    return trigger_events(relevant_events(events, cs), cs.triggers).dropDuplicates(["rule_id", "seq"])
+    return trigger_events(relevant_events(events, cs), cs.triggers, cs.max_props).dropDuplicates(
+        ["rule_id", "seq"])
 
 
 def count_probes(triggers: DataFrame, cs: ConditionSet, min_threshold: int | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def seq_probes(triggers: DataFrame, cs: ConditionSet) -> DataFrame:
 def counts_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
               bucket_ms: int = DAY_MS, min_threshold: int | None = None) -> DataFrame:
     """Each count atom's value at each trigger: rule_id, seq, atom_idx, threshold, cnt."""
-    hits = atom_hits(relevant_events(events, cs), cs.count_conds)
+    hits = atom_hits(relevant_events(events, cs), cs.count_conds, cs.max_props)
     out = running_counts(hits, count_probes(triggers, cs, min_threshold),
                          ["rule_id", "atom_idx"], bucket_ms)
     return out.select("rule_id", "seq", "atom_idx", "threshold", "cnt", "device_id", "ts_ms")
@@ -79,7 +80,7 @@ def counts_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
 def steps_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
              bucket_ms: int = DAY_MS) -> DataFrame:
     """Sequence progress at each trigger: rule_id, seq, n, max_step."""
-    hits = step_hits(relevant_events(events, cs), cs.seq_conds)
+    hits = step_hits(relevant_events(events, cs), cs.seq_conds, cs.max_props)
     out = sequence_progress(hits, seq_probes(triggers, cs), ["rule_id"], cs.n_max, bucket_ms)
     return out.select("rule_id", "seq", "n", "max_step", "device_id", "ts_ms")
 
@@ -97,11 +98,9 @@ def trigger_verdicts(events: DataFrame, rules: DataFrame, profiles: DataFrame,
     """
     cs = build_conditions(rules, bucket_ms=bucket_ms)
     src = events if trigger_source is None else trigger_source
-    trig = trigger_events(relevant_events(src, cs), cs.triggers)
-    aud = tag_audience(profiles, rules).withColumn("in_audience", F.lit(True))
-    need = small(rules.select("rule_id", (F.size(F.coalesce(F.col("profile"), F.create_map().cast(PROPS_TYPE))) > 0)
-                              .alias("needs_profile")))
-    trig = (trig.join(need, "rule_id").join(aud, ["rule_id", "device_id"], "left")
+    trig = trigger_events(relevant_events(src, cs), cs.triggers, cs.max_props)
+    aud = tag_audience(profiles, rules, cs.rule_tags).withColumn("in_audience", F.lit(True))
+    trig = (trig.join(small(cs.needs_profile), "rule_id").join(aud, ["rule_id", "device_id"], "left")
             .withColumn("profile_ok", ~F.col("needs_profile")
                         | F.coalesce(F.col("in_audience"), F.lit(False)))
             .drop("needs_profile", "in_audience"))
@@ -184,7 +183,7 @@ def join_trigger_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each rule's triggers whose device passes the rule's profile condition."""
     history, rules, profiles = _inputs(spark, base_dir)
     cs = build_conditions(rules)
-    trig = trigger_events(relevant_events(valid_events(history), cs), cs.triggers)
+    trig = trigger_events(relevant_events(valid_events(history), cs), cs.triggers, cs.max_props)
     return gate_by_profile(trig, profiles, rules).dropDuplicates(["rule_id", "seq"]).select(
         "rule_id", "seq", "device_id", "ts_ms")
 
@@ -231,7 +230,8 @@ def join_trigger_history(spark: SparkSession, base_dir: str) -> DataFrame:
     history, rules, profiles = _inputs(spark, base_dir)
     matches = match_rules(history, rules, profiles)
     cs = build_conditions(rules)
-    hits = atom_hits(relevant_events(clean_events(history, columns=EVENT_COLS), cs), cs.count_conds)
+    hits = atom_hits(relevant_events(clean_events(history, columns=EVENT_COLS), cs), cs.count_conds,
+                     cs.max_props)
     probes = matches.join(small(cs.count_atoms), "rule_id").select(
         "rule_id", "atom_idx", "cid", "trail", "device_id",
         F.col("seq").alias("trigger_seq"), F.col("ts_ms").alias("t_ts"))

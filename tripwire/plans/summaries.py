@@ -89,14 +89,14 @@ def refresh_rows(history: DataFrame, rules: DataFrame, as_of_ms: int) -> DataFra
     cs, count_keys, seq_keys = _summary_conditions(rules, as_of_ms)
     ev = clean_events(history, where=F.col("ts_ms") < F.lit(as_of_ms), columns=EVENT_COLS)
     devices = clean_events(history, columns=["seq", "device_id"]).select("device_id").distinct()
-    maps = _count_maps(ev, cs.count_conds)
+    maps = _count_maps(ev, cs.count_conds, cs.max_props)
     counts = (devices.join(maps, "device_id", "left")
               .select("device_id", "m", F.explode(_literal_rows(count_keys)).alias("k"))
               .select("device_id", F.col("k.cond_key").alias("cond_key"),
                       F.coalesce(F.col("m")[F.col("k.cid")], F.lit(0)).cast("bigint").alias("value"),
                       F.col("k.start_ms").alias("covered_start_ms"),
                       F.col("k.end_ms").alias("covered_end_ms")))
-    final = sequence_final(step_hits(ev, cs.seq_conds), cs.n_max)
+    final = sequence_final(step_hits(ev, cs.seq_conds, cs.max_props), cs.n_max)
     per_dev = final.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cid", "max_step"))).alias("m"))
     seqs = (devices.join(per_dev, "device_id", "left")
@@ -173,7 +173,7 @@ def advance_counts(history: DataFrame, stored: DataFrame, rules: DataFrame, as_o
     ev = clean_events(history, where=F.col("ts_ms") < F.lit(as_of_ms), columns=EVENT_COLS)
     c = small(cs.count_conds)
     hits = ev.join(c, "event_type").where(
-        props_match(F.col("properties"), F.col("req"))
+        props_match(F.col("properties"), F.col("req"), cs.max_props)
         & in_range(F.col("ts_ms"), F.col("c_start"), F.col("c_end"))).select("device_id", "cid", "ts_ms")
     lower = base.select("device_id", "cid", "s_end")
     delta = (hits.join(lower, ["device_id", "cid"], "left")
@@ -189,7 +189,7 @@ def advance_sequences(history: DataFrame, stored: DataFrame, rules: DataFrame, a
     cs, _, seq_keys = _summary_conditions(rules, as_of_ms)
     base = _advance_base(history, stored, seq_keys.drop("n"), as_of_ms)
     ev = clean_events(history, where=F.col("ts_ms") < F.lit(as_of_ms), columns=EVENT_COLS)
-    hits = step_hits(ev, cs.seq_conds)
+    hits = step_hits(ev, cs.seq_conds, cs.max_props)
     ends = base.select("device_id", "cid", "s_end", "s_value")
     fresh = (hits.join(ends, ["device_id", "cid"], "left")
              .where(F.col("s_end").isNull() | (F.col("ts_ms") > F.col("s_end")))
@@ -205,7 +205,7 @@ def coverage_levels(stored: DataFrame, topic_events: DataFrame, rules: DataFrame
     """Whole / partial / none per trigger request and count atom without a trailing period."""
     cs = build_conditions(rules)
     trig = trigger_events(topic_events.where(F.col("event_type").isin(cs.event_types)),
-                          cs.triggers).dropDuplicates(["rule_id", "seq"])
+                          cs.triggers, cs.max_props).dropDuplicates(["rule_id", "seq"])
     atoms = rule_conditions(rules).where((F.col("kind") == "count") & F.col("trailing_ms").isNull()).select(
         "rule_id", F.col("idx").alias("atom_idx"), "cond_key",
         start_or_zero(F.col("start_ms")).alias("s"), F.col("end_ms").alias("end_ms"),
