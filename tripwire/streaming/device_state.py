@@ -1,0 +1,244 @@
+"""Compact per-device condition state for streams (one stateful operator).
+
+Matching runs in the JVM: every event is annotated with the count
+conditions it hits, a flag per step of every sequence, and the rules it
+triggers, by expressions over a literal copy of the (small) condition
+tables.  The stream is then grouped by device into
+``applyInPandasWithState``, whose state per device is compact:
+
+* a hit total per count condition;
+* recent hit times for conditions with a trailing period (older ones are
+  evicted as time moves on);
+* the step reached per sequence without trailing periods;
+* per trailing sequence, the latest deadline of a chain through each step;
+* the last processed ``(ts_ms, seq)``.
+
+Each micro-batch's events for a device are taken in ``(ts_ms, seq)`` order;
+an event at or before the last processed position (a replayed copy, or an
+event that arrived after later ones were processed) is left out.  With
+in-order arrival the results equal the batch answers.  Once the event-time
+watermark passes a device's last event plus the longest trailing period, its
+trailing state is dropped, and the whole device state when every condition
+is trailing.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tripwire.functions.atoms import in_range, props_match
+from tripwire.operators.conditions import ConditionSet
+from tripwire.session import ship_package
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("rule_id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("device_id", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("cond", T.StringType()), T.StructField("atom_idx", T.IntegerType()),
+    T.StructField("value", T.LongType()), T.StructField("passed", T.BooleanType()),
+])
+STATE_SCHEMA = T.StructType([T.StructField("blob", T.StringType())])
+
+
+def _literal(rows: list, dtype: T.DataType) -> Column:
+    if rows is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_literal(rows[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        if not rows:
+            return F.array().cast(dtype)
+        return F.array(*[_literal(r, dtype.elementType) for r in rows])
+    if isinstance(dtype, T.MapType):
+        if not rows:
+            return F.create_map().cast(dtype)
+        return F.create_map(*[x for k, v in rows.items() for x in (F.lit(k), F.lit(v))]).cast(dtype)
+    return F.lit(rows).cast(dtype)
+
+
+class DeviceConfig:
+    """The compiled rule set as plain values for the state function (bounded by the rules)."""
+
+    def __init__(self, cs: ConditionSet):
+        self.count_conds = [r.asDict(recursive=True) for r in cs.count_conds.orderBy("cid").collect()]
+        self.count_pos = {c["cid"]: i for i, c in enumerate(self.count_conds)}
+        seqs = {}
+        for r in cs.seq_conds.collect():
+            seqs.setdefault(r["cid"], r.asDict(recursive=True))
+        self.seq_conds = [seqs[c] for c in sorted(seqs)]
+        self.seq_pos = {c["cid"]: i for i, c in enumerate(self.seq_conds)}
+        self.triggers = [r.asDict(recursive=True) for r in cs.triggers.collect()]
+        self.rules: dict[str, dict] = {}
+        for r in cs.count_atoms.collect():
+            self.rules.setdefault(r["rule_id"], {"atoms": [], "seq": None})["atoms"].append(
+                (r["atom_idx"], self.count_pos[r["cid"]], r["threshold"]))
+        for r in cs.seq_rules.collect():
+            self.rules.setdefault(r["rule_id"], {"atoms": [], "seq": None})["seq"] = (
+                self.seq_pos[r["cid"]], r["n"])
+        for t in self.triggers:
+            self.rules.setdefault(t["rule_id"], {"atoms": [], "seq": None})
+        self.max_props = cs.max_props
+        trails = [c["trail"] for c in self.count_conds if c["trail"] is not None]
+        trails += [s["trail"] for c in self.seq_conds for s in c["steps"] if s["trail"] is not None]
+        self.longest = max(trails) if trails else None
+        self.only_trailing = (all(c["trail"] is not None for c in self.count_conds)
+                              and all(not c["fixed"] for c in self.seq_conds))
+
+    def annotate(self, events: DataFrame) -> DataFrame:
+        """Add count_hits (positions), seq_flags (per sequence, per step) and trig_rules."""
+        cc_type = T.ArrayType(T.StructType([
+            T.StructField("pos", T.IntegerType()), T.StructField("event_type", T.StringType()),
+            T.StructField("req", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("c_start", T.LongType()), T.StructField("c_end", T.LongType())]))
+        step_type = T.StructType([
+            T.StructField("event_type", T.StringType()),
+            T.StructField("req", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("c_start", T.LongType()), T.StructField("c_end", T.LongType())])
+        sc_type = T.ArrayType(T.StructType([T.StructField("steps", T.ArrayType(step_type))]))
+        tr_type = T.ArrayType(T.StructType([
+            T.StructField("rule_id", T.StringType()), T.StructField("event_type", T.StringType()),
+            T.StructField("req", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("c_start", T.LongType()), T.StructField("c_end", T.LongType())]))
+        cc = _literal([{"pos": i, **{k: c[k] for k in ("event_type", "req", "c_start", "c_end")}}
+                       for i, c in enumerate(self.count_conds)], cc_type)
+        sc = _literal([{"steps": [{k: s[k] for k in ("event_type", "req", "c_start", "c_end")}
+                                  for s in c["steps"]]} for c in self.seq_conds], sc_type)
+        tr = _literal([{k: t[k] for k in ("rule_id", "event_type", "req", "c_start", "c_end")}
+                       for t in self.triggers], tr_type)
+        props, ts, et = F.col("properties"), F.col("ts_ms"), F.col("event_type")
+
+        def hit(a):
+            return (a["event_type"] == et) & props_match(props, a["req"], self.max_props) & in_range(
+                ts, a["c_start"], a["c_end"])
+
+        return events.select(
+            "device_id", "ts_ms", "seq",
+            F.transform(F.filter(cc, hit), lambda a: a["pos"]).alias("count_hits"),
+            F.transform(sc, lambda c: F.transform(c["steps"], hit)).alias("seq_flags"),
+            F.transform(F.filter(tr, hit), lambda a: a["rule_id"]).alias("trig_rules"))
+
+
+def _fresh(cfg: DeviceConfig) -> dict:
+    return {"last": None, "counts": [0] * len(cfg.count_conds),
+            "times": [[] for _ in cfg.count_conds],
+            "step": [0] * len(cfg.seq_conds),
+            "dl": [[None] * c["n"] for c in cfg.seq_conds]}
+
+
+def make_state_function(cfg: DeviceConfig):
+    """The per-device update: advance state in (ts_ms, seq) order, emit values at triggers."""
+    count_trail = [c["trail"] for c in cfg.count_conds]
+    seq_fixed = [c["fixed"] for c in cfg.seq_conds]
+    seq_trails = [[s["trail"] for s in c["steps"]] for c in cfg.seq_conds]
+    seq_n = [c["n"] for c in cfg.seq_conds]
+    rules = cfg.rules
+    longest = cfg.longest
+    far = 1 << 62
+
+    only_trailing = cfg.only_trailing
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # Idle past the longest period: trailing state can no longer count.
+            if only_trailing:
+                state.remove()
+            else:
+                st = json.loads(state.get[0])
+                st["times"] = [[] for _ in count_trail]
+                st["dl"] = [[None] * n for n in seq_n]
+                state.update((json.dumps(st),))
+            return
+        st = json.loads(state.get[0]) if state.exists else _fresh(cfg)
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        batch = batch.drop_duplicates("seq").sort_values(["ts_ms", "seq"])
+        out = []
+        device = key[0]
+        for row in batch.itertuples(index=False):
+            ts, seq = int(row.ts_ms), int(row.seq)
+            if st["last"] is not None and (ts, seq) <= tuple(st["last"]):
+                continue
+            st["last"] = [ts, seq]
+            for p in row.count_hits:
+                st["counts"][p] += 1
+                if count_trail[p] is not None:
+                    st["times"][p].append(ts)
+            for q, flags in enumerate(row.seq_flags):
+                if seq_fixed[q]:
+                    k = st["step"][q]
+                    if k < seq_n[q] and bool(flags[k]):
+                        st["step"][q] = k + 1
+                else:
+                    old = st["dl"][q]
+                    new = list(old)
+                    for i, f in enumerate(flags):
+                        if not f:
+                            continue
+                        limit = ts + (seq_trails[q][i] if seq_trails[q][i] is not None else far)
+                        if i == 0:
+                            cand = limit
+                        else:
+                            cand = min(old[i - 1], limit) if old[i - 1] is not None else None
+                        if cand is not None and (new[i] is None or cand > new[i]):
+                            new[i] = cand
+                    st["dl"][q] = new
+            for rid in row.trig_rules:
+                spec = rules.get(rid)
+                if spec is None:
+                    continue
+                ok = True
+                for atom_idx, p, thr in spec["atoms"]:
+                    if count_trail[p] is None:
+                        value = st["counts"][p]
+                    else:
+                        value = sum(1 for t in st["times"][p] if t >= ts - count_trail[p])
+                    passed = value >= (thr if thr is not None else 0)
+                    ok = ok and passed
+                    out.append((rid, seq, device, ts, "count", atom_idx, value, passed))
+                if spec["seq"] is not None:
+                    q, n = spec["seq"]
+                    if seq_fixed[q]:
+                        value = st["step"][q]
+                    else:
+                        value = sum(1 for d in st["dl"][q] if d is not None and d >= ts)
+                    ok = ok and value >= n
+                    out.append((rid, seq, device, ts, "seq", None, value, value >= n))
+                out.append((rid, seq, device, ts, "verdict", None, int(ok), ok))
+            for p, L in enumerate(count_trail):
+                if L is not None:
+                    st["times"][p] = [t for t in st["times"][p] if t >= ts - L]
+        state.update((json.dumps(st),))
+        if longest is not None and st["last"] is not None:
+            state.setTimeoutTimestamp(st["last"][0] + longest + 1)
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+    return update
+
+
+def device_state_stream(events: DataFrame, cs: ConditionSet) -> DataFrame:
+    """Per-trigger condition values from compact per-device state.
+
+    ``events`` is a stream of valid events (seq, device_id, ts_ms,
+    event_type, properties).  Output rows: one ``count`` row per count atom,
+    one ``seq`` row per rule with steps, and one ``verdict`` row (all count and
+    sequence conditions hold), for every trigger of every rule.  When any condition has a trailing period, the
+    event-time watermark trails by the longest period and idle devices
+    expire after it.
+    """
+    ship_package(events.sparkSession)
+    cfg = DeviceConfig(cs)
+    annotated = cfg.annotate(events)
+    if cfg.longest is not None:
+        annotated = annotated.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark(
+            "event_time", f"{int(cfg.longest)} milliseconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    else:
+        timeout = GroupStateTimeout.NoTimeout
+    return annotated.groupBy("device_id").applyInPandasWithState(
+        make_state_function(cfg), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
