@@ -219,18 +219,20 @@ def _fold_buckets(state: DataFrame, n_max: int, start: DataFrame | None = None)
 
 
 def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str],
-                      n_max: int, bucket_ms: int = DAY_MS) -> DataFrame:
+                      n_max: int, bucket_ms: int = DAY_MS, start: DataFrame | None = None) -> DataFrame:
     """Longest prefix of a sequence done in order, as of each probe.
 
     hits:   device_id, cid, ts_ms, seq, flags, trails, n, fixed, width_ms
     probes: device_id, cid, ts_ms, seq, n, fixed, width_ms, plus payload.
+    start:  optional device_id, cid, start_step: resume sequences without
+            trailing periods from a stored step.
     Returns the probe rows with ``max_step``.
     """
     payload = [c for c in probes.columns
                if c not in ("device_id", "cid", "ts_ms", "seq", "n", "fixed", "width_ms")]
     rows = _shuffle_once(_seq_rows(hits, probes, bucket_ms), ["seq", "kind", *probe_keys])
     state = _step_state(rows, n_max)
-    folded = _fold_buckets(state, n_max).select(
+    folded = _fold_buckets(state, n_max, start).select(
         "device_id", "cid", F.explode("carries").alias("c")).select(
         "device_id", "cid", F.col("c.bucket").alias("bucket"), F.col("c.carry").alias("carry"))
     probes_out = state.where(F.col("kind") == PROBE).join(folded, _KEYS, "left")

@@ -68,35 +68,62 @@ def seq_probes(triggers: DataFrame, cs: ConditionSet) -> DataFrame:
         "device_id", "cid", "ts_ms", "seq", "n", "fixed", "width_ms", "rule_id")
 
 
+def _after_seed(hits: DataFrame, seed: DataFrame | None) -> DataFrame:
+    """Hits not covered by a stored seed (ts_ms after the seed's covered end)."""
+    if seed is None:
+        return hits
+    ends = seed.select("device_id", "cid", F.col("covered_end_ms").alias("_seed_end"))
+    return (hits.join(ends, ["device_id", "cid"], "left")
+            .where(F.col("_seed_end").isNull() | (F.col("ts_ms") > F.col("_seed_end")))
+            .drop("_seed_end"))
+
+
 def counts_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
-              bucket_ms: int = DAY_MS, min_threshold: int | None = None) -> DataFrame:
-    """Each count atom's value at each trigger: rule_id, seq, atom_idx, threshold, cnt."""
-    hits = atom_hits(relevant_events(events, cs), cs.count_conds, cs.max_props)
+              bucket_ms: int = DAY_MS, min_threshold: int | None = None,
+              seed: DataFrame | None = None) -> DataFrame:
+    """Each count atom's value at each trigger: rule_id, seq, atom_idx, threshold, cnt.
+
+    ``seed`` (device_id, cid, value, covered_end_ms) trusts stored counts:
+    the value is the stored count plus the hits after its covered end.
+    """
+    hits = _after_seed(atom_hits(relevant_events(events, cs), cs.count_conds, cs.max_props), seed)
     out = running_counts(hits, count_probes(triggers, cs, min_threshold),
                          ["rule_id", "atom_idx"], bucket_ms)
+    if seed is not None:
+        out = out.join(seed.select("device_id", "cid", F.col("value").alias("_seed")),
+                       ["device_id", "cid"], "left").withColumn(
+            "cnt", F.col("cnt") + F.coalesce(F.col("_seed"), F.lit(0)))
     return out.select("rule_id", "seq", "atom_idx", "threshold", "cnt", "device_id", "ts_ms")
 
 
 def steps_at(events: DataFrame, triggers: DataFrame, cs: ConditionSet,
-             bucket_ms: int = DAY_MS) -> DataFrame:
-    """Sequence progress at each trigger: rule_id, seq, n, max_step."""
-    hits = step_hits(relevant_events(events, cs), cs.seq_conds, cs.max_props)
-    out = sequence_progress(hits, seq_probes(triggers, cs), ["rule_id"], cs.n_max, bucket_ms)
+             bucket_ms: int = DAY_MS, seed: DataFrame | None = None) -> DataFrame:
+    """Sequence progress at each trigger: rule_id, seq, n, max_step.
+
+    ``seed`` (device_id, cid, value, covered_end_ms) resumes from a stored
+    step over the hits after its covered end.
+    """
+    hits = _after_seed(step_hits(relevant_events(events, cs), cs.seq_conds, cs.max_props), seed)
+    start = None if seed is None else seed.select(
+        "device_id", "cid", F.col("value").cast("int").alias("start_step"))
+    out = sequence_progress(hits, seq_probes(triggers, cs), ["rule_id"], cs.n_max, bucket_ms, start)
     return out.select("rule_id", "seq", "n", "max_step", "device_id", "ts_ms")
 
 
 def trigger_verdicts(events: DataFrame, rules: DataFrame, profiles: DataFrame,
                      gate_first: bool = True, bucket_ms: int = DAY_MS,
-                     trigger_source: DataFrame | None = None) -> DataFrame:
+                     trigger_source: DataFrame | None = None, seeds=None) -> DataFrame:
     """Every trigger with its gate results.
 
     Columns: rule_id, seq, device_id, ts_ms, profile_ok, counts_ok, seq_ok.
     With ``gate_first`` only profile-passing triggers are evaluated further
     (the profile gate is a cheap join and usually selective).  Triggers come
     from ``trigger_source`` when given (for instance one micro-batch), while
-    conditions see all of ``events``.
+    conditions see all of ``events``.  ``seeds(cs)`` may return stored
+    (count, sequence) seeds keyed by device and condition id.
     """
     cs = build_conditions(rules, bucket_ms=bucket_ms)
+    count_seed, seq_seed = seeds(cs) if seeds is not None else (None, None)
     src = events if trigger_source is None else trigger_source
     trig = trigger_events(relevant_events(src, cs), cs.triggers, cs.max_props)
     aud = tag_audience(profiles, rules, cs.rule_tags).withColumn("in_audience", F.lit(True))
@@ -107,8 +134,8 @@ def trigger_verdicts(events: DataFrame, rules: DataFrame, profiles: DataFrame,
     if gate_first:
         trig = trig.where("profile_ok")
     trig = trig.dropDuplicates(["rule_id", "seq"])
-    cnt = counts_at(events, trig, cs, bucket_ms, min_threshold=1)
-    stp = steps_at(events, trig, cs, bucket_ms)
+    cnt = counts_at(events, trig, cs, bucket_ms, min_threshold=1, seed=count_seed)
+    stp = steps_at(events, trig, cs, bucket_ms, seed=seq_seed)
     verdict = (cnt.select("rule_id", "seq", F.lit("count").alias("part"),
                           (F.col("cnt") >= F.col("threshold")).alias("ok"))
                .unionByName(stp.select("rule_id", "seq", F.lit("seq").alias("part"),

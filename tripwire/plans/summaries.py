@@ -269,3 +269,43 @@ def sequence_incremental(spark: SparkSession, base_dir: str, as_of_ms: int = AS_
     """Stored sequence steps resumed from later events only."""
     history, stored, rules = _tables(spark, base_dir)
     return advance_sequences(history, stored, rules, as_of_ms)
+
+
+def condition_seeds(stored: DataFrame, rules: DataFrame, cs, split_ms: int):
+    """Stored summaries usable as seeds for the conditions of ``cs``.
+
+    Per device and condition without a trailing period: the newest stored
+    row (greatest computed_at_ms, then covered_end_ms) whose covered start is
+    the condition's start (-1 read as 0) and whose covered end is before
+    ``split_ms``.  Returns (count seeds, sequence seeds), each device_id,
+    cid, value, covered_end_ms.
+    """
+    return _seeds_for(stored, rules, cs, split_ms)
+
+
+def summary_keys(rules: DataFrame, cs):
+    """(cid, cond_key, covered_start_ms) of the seedable count and sequence conditions of ``cs``."""
+    conds = rule_conditions(rules)
+    count_keys = (conds.where((F.col("kind") == "count") & F.col("trailing_ms").isNull())
+                  .select("rule_id", F.col("idx").alias("atom_idx"), "cond_key",
+                          start_or_zero(F.col("start_ms")).alias("covered_start_ms"))
+                  .join(cs.count_atoms.where(F.col("trail").isNull()), ["rule_id", "atom_idx"])
+                  .select("cid", "cond_key", "covered_start_ms").distinct())
+    seq_keys = (_ordered_steps(conds).select(
+        "rule_id", sequence_key(F.col("steps")).alias("cond_key"),
+        start_or_zero(F.col("steps")[0]["start_ms"]).alias("covered_start_ms"))
+        .join(cs.seq_rules.where(F.col("fixed")), "rule_id")
+        .select("cid", "cond_key", "covered_start_ms").distinct())
+    return count_keys, seq_keys
+
+
+def _seeds_for(stored: DataFrame, rules: DataFrame, cs, split_ms: int):
+    count_keys, seq_keys = summary_keys(rules, cs)
+    latest = _latest(stored.where(F.col("covered_end_ms") < F.lit(split_ms)),
+                     ["device_id", "cond_key", "covered_start_ms"])
+
+    def seeds(keys: DataFrame) -> DataFrame:
+        return latest.join(small(keys), ["cond_key", "covered_start_ms"]).select(
+            "device_id", "cid", "value", "covered_end_ms")
+
+    return seeds(count_keys), seeds(seq_keys)
