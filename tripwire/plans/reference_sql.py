@@ -33,4 +33,9 @@ def reference_sql() -> dict[str, str]:
         "profile_tag_distribution": reports.PROFILE_TAG_DISTRIBUTION_SQL,
         "profile_lookup": reports.PROFILE_LOOKUP_SQL,
         "scan_history": reports.SCAN_HISTORY_SQL,
+        "ingest_json_events": reports.INGEST_JSON_EVENTS_SQL,
+        "history_topic_reconcile": reports.HISTORY_TOPIC_RECONCILE_SQL,
+        "late_event_report": reports.LATE_EVENT_REPORT_SQL,
+        "reject_report": reports.REJECT_REPORT_SQL,
+        "summary_expire": reports.SUMMARY_EXPIRE_SQL,
     }

@@ -15,7 +15,7 @@ from tripwire.operators.conditions import condition_catalog as _condition_catalo
 from tripwire.operators.conditions import rule_conditions as _rule_conditions
 from tripwire.session import new_run_dir
 from tripwire.sources import archive, topic
-from tripwire.plans.sql_parts import CLEAN_EVENTS
+from tripwire.plans.sql_parts import CLEAN_EVENTS, TOPIC_EVENTS, TOPIC_RECORDS, parsed_record
 from tripwire.sources.archive import clean_events, read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
@@ -330,3 +330,46 @@ SELECT seq, device_id, ts_ms, event_type, properties FROM ({CLEAN_EVENTS})
 WHERE device_id IN ('0000000042', '0000001000', '0000001001')
   AND ts_ms BETWEEN 1779321600000 AND 1779926399999
 """
+
+INGEST_JSON_EVENTS_SQL = f"""
+SELECT seq, account, app_id, app_version, carrier, device_id, device_type, ip, latitude, longitude,
+       net_type, os_name, os_version, release_channel, resolution, session_id, ts_ms, event_type,
+       properties
+FROM ({TOPIC_EVENTS})
+"""
+
+HISTORY_TOPIC_RECONCILE_SQL = f"""
+SELECT r.msg_id, r.reason IS NULL AS valid,
+       r.msg_id IN (SELECT seq FROM event_history) AS in_archive
+FROM ({TOPIC_RECORDS}) r
+WHERE epoch_ms(r.received_at) < 1780012800000
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE epoch_ms(received_at) - ts_ms > 3600000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE epoch_ms(received_at) - ts_ms > 86400000)::BIGINT AS late_1d,
+       count(*) FILTER (WHERE epoch_ms(received_at) - ts_ms < 0)::BIGINT AS ahead,
+       max(epoch_ms(received_at) - ts_ms)::BIGINT AS max_lag_ms
+FROM ({TOPIC_EVENTS}) GROUP BY ALL
+"""
+
+REJECT_REPORT_SQL = f"""
+WITH single AS (SELECT 'action_log' AS topic, reason FROM ({TOPIC_RECORDS}) WHERE reason IS NOT NULL),
+b AS (SELECT DISTINCT ON (msg_id) msg_id, value FROM event_messages WHERE topic = 'action_log_batch'),
+arr AS (SELECT msg_id, value,
+               coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'ARRAY', false) AS ok FROM b),
+elems AS (SELECT msg_id, unnest(json_extract(CASE WHEN ok THEN value END, '$[*]'))::VARCHAR AS e FROM arr),
+batch AS (
+  SELECT 'action_log_batch' AS topic, 'not_array' AS reason FROM arr WHERE NOT ok
+  UNION ALL
+  SELECT 'action_log_batch', CASE WHEN x.reason = 'bad_json' THEN 'missing_device' ELSE x.reason END
+  FROM (SELECT {parsed_record('e')} FROM elems) x WHERE x.reason IS NOT NULL)
+SELECT topic, reason, count(*)::BIGINT AS rejects FROM (SELECT * FROM single UNION ALL SELECT * FROM batch)
+GROUP BY ALL
+"""
+
+SUMMARY_EXPIRE_SQL = """
+SELECT DISTINCT device_id, cond_key, value, covered_start_ms, covered_end_ms, computed_at_ms
+FROM condition_summaries WHERE computed_at_ms > 1780012800000 - 14400000
+"""

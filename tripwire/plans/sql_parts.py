@@ -22,3 +22,44 @@ def in_range(ts: str, atom: str) -> str:
     """Inclusive range of an atom, sentinels read as open bounds."""
     return (f"({atom}.start_ms IS NULL OR {atom}.start_ms IN (-1, 0) OR {ts} >= {atom}.start_ms) AND "
             f"({atom}.end_ms IS NULL OR {atom}.end_ms IN (-1, 9223372036854775807) OR {ts} <= {atom}.end_ms)")
+
+
+def parsed_record(value: str) -> str:
+    """Typed fields and the reject reason of one JSON event record (DuckDB JSON functions)."""
+    raw = value
+    checked = f"(CASE WHEN json_valid({raw}) THEN {raw} END)"
+    value = f"(CASE WHEN json_type({checked}) = 'OBJECT' THEN {checked} END)"
+    ts_text = f"({value} ->> '$.timeStamp')"
+    ok_json = f"({value} IS NOT NULL)"
+    device = f"({value} ->> '$.deviceId')"
+    etype = f"({value} ->> '$.eventId')"
+    ts_ok = f"coalesce(regexp_full_match({ts_text}, '[0-9]{{1,18}}'), false)"
+    return f"""
+      CASE WHEN NOT coalesce({ok_json}, false) THEN 'bad_json'
+           WHEN {device} IS NULL OR {device} = '' THEN 'missing_device'
+           WHEN {etype} IS NULL OR {etype} = '' THEN 'missing_type'
+           WHEN NOT {ts_ok} THEN 'missing_time' END AS reason,
+      {device} AS device_id, {etype} AS event_type,
+      CASE WHEN {ts_ok} THEN CAST({ts_text} AS BIGINT) END AS ts_ms,
+      {value} ->> '$.account' AS account, {value} ->> '$.appId' AS app_id,
+      {value} ->> '$.appVersion' AS app_version, {value} ->> '$.carrier' AS carrier,
+      {value} ->> '$.deviceType' AS device_type, {value} ->> '$.ip' AS ip,
+      TRY_CAST({value} ->> '$.latitude' AS DOUBLE) AS latitude,
+      TRY_CAST({value} ->> '$.longitude' AS DOUBLE) AS longitude,
+      {value} ->> '$.netType' AS net_type, {value} ->> '$.osName' AS os_name,
+      {value} ->> '$.osVersion' AS os_version, {value} ->> '$.releaseChannel' AS release_channel,
+      {value} ->> '$.resolution' AS resolution, {value} ->> '$.sessionId' AS session_id,
+      json_transform({value} -> '$.properties', '"MAP(VARCHAR, VARCHAR)"') AS properties
+"""
+
+
+# Records of the single-event topic, one per msg_id, with parsed fields and reason.
+TOPIC_RECORDS = f"""
+  SELECT msg_id, received_at, value, {parsed_record('value')}
+  FROM (SELECT DISTINCT ON (msg_id) * FROM event_messages WHERE topic = 'action_log')
+"""
+
+# Valid events of the single-event topic (seq = msg_id), without properties.
+TOPIC_EVENTS = f"""
+  SELECT msg_id AS seq, * EXCLUDE (msg_id, reason, value) FROM ({TOPIC_RECORDS}) WHERE reason IS NULL
+"""
