@@ -241,8 +241,9 @@ def audience_size(spark: SparkSession, base_dir: str) -> DataFrame:
 # reference SQL (DuckDB) for tests
 
 
-COUNT_ATOMS_SQL = f"""
-WITH e AS ({CLEAN_EVENTS}),
+def _count_atoms_sql(events_sql: str) -> str:
+    return f"""
+WITH e AS ({events_sql}),
 a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules),
 d AS (SELECT DISTINCT device_id FROM e)
 SELECT d.device_id, a.rule_id, a.atom_idx::INT AS atom_idx,
@@ -251,6 +252,9 @@ SELECT d.device_id, a.rule_id, a.atom_idx::INT AS atom_idx,
 FROM d, a
 """
 
+
+COUNT_ATOMS_SQL = _count_atoms_sql(CLEAN_EVENTS)
+
 COUNT_THRESHOLDS_SQL = f"""
 WITH c AS ({COUNT_ATOMS_SQL}),
 t AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules),
@@ -267,10 +271,10 @@ FROM e GROUP BY device_id
 """
 
 
-def _sequence_steps_sql(use_ranges: bool) -> str:
+def _sequence_steps_sql(use_ranges: bool, events_sql: str = CLEAN_EVENTS) -> str:
     rng = (lambda ts, a: _sql_range(ts, a)) if use_ranges else (lambda ts, a: "true")
     return f"""
-WITH e AS ({CLEAN_EVENTS}),
+WITH e AS ({events_sql}),
 st AS (SELECT rule_id, unnest(sequence) AS s, generate_subscripts(sequence, 1) AS i FROM rules
        WHERE len(sequence) > 0),
 hs AS (SELECT st.rule_id, st.i, e.device_id, e.ts_ms, e.seq FROM st JOIN e ON e.event_type = st.s.event_type

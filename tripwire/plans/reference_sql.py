@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripwire.plans import per_device, reports, rule_eval
+from tripwire.plans import per_device, reports, rule_eval, split
 
 
 def reference_sql() -> dict[str, str]:
@@ -38,4 +38,7 @@ def reference_sql() -> dict[str, str]:
         "late_event_report": reports.LATE_EVENT_REPORT_SQL,
         "reject_report": reports.REJECT_REPORT_SQL,
         "summary_expire": reports.SUMMARY_EXPIRE_SQL,
+        "profile_upsert": reports.PROFILE_UPSERT_SQL,
+        "counts_history_plus_recent": split.COUNTS_HISTORY_PLUS_RECENT_SQL,
+        "sequence_history_plus_recent": split.SEQUENCE_HISTORY_PLUS_RECENT_SQL,
     }

@@ -373,3 +373,21 @@ SUMMARY_EXPIRE_SQL = """
 SELECT DISTINCT device_id, cond_key, value, covered_start_ms, covered_end_ms, computed_at_ms
 FROM condition_summaries WHERE computed_at_ms > 1780012800000 - 14400000
 """
+
+PROFILE_UPSERT_SQL = """
+WITH w AS (
+  SELECT device_id, e.key AS tag, e.value AS value, updated_ms AS version
+  FROM (SELECT device_id, updated_ms, unnest(map_entries(tags)) AS e FROM device_profiles)
+  UNION ALL
+  SELECT device_id, tag, value, version FROM profile_updates WHERE value IS NOT NULL),
+win AS (SELECT device_id, tag, value, version FROM (
+          SELECT *, row_number() OVER (PARTITION BY device_id, tag
+                                       ORDER BY version DESC, value DESC NULLS LAST) AS rn FROM w)
+        WHERE rn = 1),
+d AS (SELECT device_id FROM device_profiles UNION SELECT device_id FROM profile_updates)
+SELECT d.device_id, coalesce(map_from_entries(list({'k': win.tag, 'v': win.value}) FILTER (WHERE win.tag IS NOT NULL)),
+                             MAP{}::MAP(VARCHAR, VARCHAR)) AS tags,
+       greatest(max(win.version), max(p.updated_ms))::BIGINT AS updated_ms
+FROM d LEFT JOIN win USING (device_id) LEFT JOIN device_profiles p USING (device_id)
+GROUP BY d.device_id
+"""

@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.plans.per_device import count_atoms_per_device, sequence_steps_per_device
+from tripwire.plans.per_device import (
+    _count_atoms_sql,
+    _sequence_steps_sql,
+    count_atoms_per_device,
+    sequence_steps_per_device,
+)
+from tripwire.plans.sql_parts import CLEAN_EVENTS, TOPIC_EVENTS
 from tripwire.sources import topic
 from tripwire.sources.archive import clean_events, read_table
 
@@ -49,3 +55,19 @@ def sequence_history_plus_recent(spark: SparkSession, base_dir: str, split_ms: i
     ev = _combined(spark, base_dir, split_ms)
     return sequence_steps_per_device(None, read_table(spark, base_dir, "rules"), events=ev).select(
         "rule_id", "device_id", "max_step")
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB) for tests
+
+COMBINED_EVENTS_SQL = f"""
+  SELECT DISTINCT ON (seq) * FROM (
+    SELECT seq, device_id, ts_ms, event_type, properties FROM ({CLEAN_EVENTS}) WHERE ts_ms < {SPLIT_MS}
+    UNION ALL
+    SELECT seq, device_id, ts_ms, event_type,
+           coalesce(properties, MAP{{}}::MAP(VARCHAR, VARCHAR)) AS properties
+    FROM ({TOPIC_EVENTS}) WHERE ts_ms >= {SPLIT_MS})
+"""
+
+COUNTS_HISTORY_PLUS_RECENT_SQL = _count_atoms_sql(COMBINED_EVENTS_SQL)
+SEQUENCE_HISTORY_PLUS_RECENT_SQL = _sequence_steps_sql(True, COMBINED_EVENTS_SQL)
