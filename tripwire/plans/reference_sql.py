@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripwire.plans import per_device, reports, rule_eval, split
+from tripwire.plans import per_device, reports, rule_eval, split, summaries
 
 
 def reference_sql() -> dict[str, str]:
@@ -39,6 +39,11 @@ def reference_sql() -> dict[str, str]:
         "reject_report": reports.REJECT_REPORT_SQL,
         "summary_expire": reports.SUMMARY_EXPIRE_SQL,
         "profile_upsert": reports.PROFILE_UPSERT_SQL,
+        "rule_conditions": reports.RULE_CONDITIONS_SQL,
+        "summary_refresh": summaries.SUMMARY_REFRESH_SQL,
+        "counts_incremental": summaries.COUNTS_INCREMENTAL_SQL,
+        "summary_coverage": summaries.SUMMARY_COVERAGE_SQL,
+        "condition_catalog": reports.CONDITION_CATALOG_SQL,
         "counts_history_plus_recent": split.COUNTS_HISTORY_PLUS_RECENT_SQL,
         "sequence_history_plus_recent": split.SEQUENCE_HISTORY_PLUS_RECENT_SQL,
     }

@@ -15,7 +15,8 @@ from tripwire.operators.conditions import condition_catalog as _condition_catalo
 from tripwire.operators.conditions import rule_conditions as _rule_conditions
 from tripwire.session import new_run_dir
 from tripwire.sources import archive, topic
-from tripwire.plans.sql_parts import CLEAN_EVENTS, TOPIC_EVENTS, TOPIC_RECORDS, parsed_record
+from tripwire.plans.sql_parts import CLEAN_EVENTS, RULE_ATOMS, TOPIC_EVENTS, TOPIC_RECORDS, parsed_record
+from tripwire.plans.sql_parts import atom_text as sql_atom_text
 from tripwire.sources.archive import clean_events, read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
@@ -391,3 +392,28 @@ SELECT d.device_id, coalesce(map_from_entries(list({'k': win.tag, 'v': win.value
 FROM d LEFT JOIN win USING (device_id) LEFT JOIN device_profiles p USING (device_id)
 GROUP BY d.device_id
 """
+
+RULE_CONDITIONS_SQL = f"""
+WITH x AS ({RULE_ATOMS}),
+y AS (SELECT *, coalesce(properties, MAP{{}}::MAP(VARCHAR, VARCHAR)) AS p,
+             CASE WHEN s IS NULL OR s IN (-1, 0) THEN NULL ELSE s END AS s2,
+             CASE WHEN e IS NULL OR e IN (-1, 9223372036854775807) THEN NULL ELSE e END AS e2 FROM x)
+SELECT rule_id, kind, idx::INT AS idx, event_type, p AS properties, threshold, s2 AS start_ms,
+       e2 AS end_ms, trailing_ms, 'count:' || {sql_atom_text('event_type', 'p')} AS cond_key,
+       (event_type IS NOT NULL AND event_type <> '' AND (threshold IS NULL OR threshold >= 0)
+        AND NOT coalesce(s2 > e2, false)) AS valid
+FROM y
+"""
+
+CONDITION_CATALOG_SQL = f"""
+WITH x AS (SELECT *, coalesce(properties, MAP{{}}::MAP(VARCHAR, VARCHAR)) AS p FROM ({RULE_ATOMS})),
+c AS (SELECT 'count:' || {sql_atom_text('event_type', 'p')} AS cond_key,
+             CASE WHEN s IS NULL OR s = -1 THEN 0 ELSE s END AS start_ms, 'count' AS kind, rule_id
+      FROM x WHERE kind = 'count'),
+q AS (SELECT 'seq:' || string_agg({sql_atom_text('event_type', 'p')}, '>' ORDER BY idx) AS cond_key,
+             CASE WHEN arg_min(s, idx) IS NULL OR arg_min(s, idx) = -1 THEN 0 ELSE arg_min(s, idx) END
+               AS start_ms, 'seq' AS kind, rule_id
+      FROM x WHERE kind = 'step' GROUP BY rule_id)
+SELECT cond_key, start_ms, kind, list_sort(list_distinct(list(rule_id))) AS rule_ids
+FROM (SELECT * FROM c UNION ALL SELECT * FROM q) GROUP BY cond_key, start_ms, kind
+"""

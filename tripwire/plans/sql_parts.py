@@ -63,3 +63,24 @@ TOPIC_RECORDS = f"""
 TOPIC_EVENTS = f"""
   SELECT msg_id AS seq, * EXCLUDE (msg_id, reason, value) FROM ({TOPIC_RECORDS}) WHERE reason IS NULL
 """
+
+
+def atom_text(event_type: str, props: str) -> str:
+    """``type{k=v,...}`` with keys in binary order."""
+    return (f"coalesce({event_type}, '') || '{{' || coalesce(array_to_string(list_transform("
+            f"list_sort(map_keys({props})), lambda k: k || '=' || coalesce({props}[k], '')), ','), '') || '}}'")
+
+
+# Every rule condition as one row (trigger, count atoms, steps) with raw bounds.
+RULE_ATOMS = """
+  SELECT rule_id, 'trigger' AS kind, 0 AS idx, "trigger".event_type AS event_type,
+         "trigger".properties AS properties, NULL::INT AS threshold, "trigger".start_ms AS s,
+         "trigger".end_ms AS e, NULL::BIGINT AS trailing_ms FROM rules
+  UNION ALL
+  SELECT rule_id, 'count', i - 1, a.event_type, a.properties, a.threshold, a.start_ms, a.end_ms, a.trailing_ms
+  FROM (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) AS i FROM rules)
+  UNION ALL
+  SELECT rule_id, 'step', i - 1, a.event_type, a.properties, NULL, a.start_ms, a.end_ms, a.trailing_ms
+  FROM (SELECT rule_id, unnest(sequence) AS a, generate_subscripts(sequence, 1) AS i FROM rules
+        WHERE sequence IS NOT NULL)
+"""

@@ -25,6 +25,10 @@ from tripwire.operators.conditions import (
 from tripwire.operators.matching import step_hits, trigger_events
 from tripwire.operators.progress import sequence_final
 from tripwire.plans.per_device import _count_maps, _literal_rows
+from tripwire.plans.sql_parts import CLEAN_EVENTS, RULE_ATOMS, TOPIC_EVENTS
+from tripwire.plans.sql_parts import atom_text as sql_atom_text
+from tripwire.plans.sql_parts import in_range as sql_range
+from tripwire.plans.sql_parts import props_ok as sql_props
 from tripwire.session import new_run_dir
 from tripwire.sources import archive, topic
 from tripwire.sources.archive import clean_events, read_table
@@ -309,3 +313,103 @@ def _seeds_for(stored: DataFrame, rules: DataFrame, cs, split_ms: int):
             "device_id", "cid", "value", "covered_end_ms")
 
     return seeds(count_keys), seeds(seq_keys)
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB) for tests
+
+_X = f"SELECT *, coalesce(properties, MAP{{}}::MAP(VARCHAR, VARCHAR)) AS p FROM ({RULE_ATOMS})"
+_LAST = AS_OF_MS - 1
+
+# Count conditions without trailing periods: key, start, capped end, atom.
+_COUNT_KEYS_SQL = f"""
+  SELECT DISTINCT 'count:' || {sql_atom_text('event_type', 'p')} AS cond_key,
+         CASE WHEN s IS NULL OR s = -1 THEN 0 ELSE s END AS start_ms,
+         least(CASE WHEN e IS NULL OR e IN (-1, 9223372036854775807) THEN {_LAST} ELSE e END, {_LAST}) AS end_ms,
+         event_type, p
+  FROM ({_X}) WHERE kind = 'count' AND trailing_ms IS NULL
+"""
+
+SUMMARY_REFRESH_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+d AS (SELECT DISTINCT device_id FROM e),
+k AS ({_COUNT_KEYS_SQL}),
+counts AS (
+  SELECT d.device_id, k.cond_key,
+         (SELECT count(*) FROM e WHERE e.device_id = d.device_id AND e.event_type = k.event_type
+            AND {sql_props('e.properties', 'k.p')} AND e.ts_ms BETWEEN k.start_ms AND k.end_ms)::BIGINT AS value,
+         k.start_ms AS covered_start_ms, k.end_ms AS covered_end_ms
+  FROM d, k),
+st AS (SELECT x.rule_id, x.idx + 1 AS i, x.event_type, x.p,
+              CASE WHEN x.s IS NULL OR x.s IN (-1, 0) THEN 0 ELSE x.s END AS s0,
+              CASE WHEN x.e IS NULL OR x.e IN (-1, 9223372036854775807) THEN {_LAST} ELSE least(x.e, {_LAST}) END AS e0
+       FROM ({_X}) x WHERE kind = 'step'
+         AND rule_id NOT IN (SELECT rule_id FROM ({_X}) WHERE kind = 'step' AND trailing_ms IS NOT NULL)),
+sk AS (SELECT rule_id, 'seq:' || string_agg({sql_atom_text('event_type', 'p')}, '>' ORDER BY i) AS cond_key,
+              arg_min(s0, i) AS start_ms, arg_min(e0, i) AS end_ms FROM st GROUP BY rule_id),
+hs AS (SELECT st.rule_id, st.i, e.device_id, e.ts_ms, e.seq
+       FROM st JOIN sk USING (rule_id) JOIN e ON e.event_type = st.event_type
+       WHERE {sql_props('e.properties', 'st.p')}
+         AND e.ts_ms BETWEEN greatest(st.s0, sk.start_ms) AND least(st.e0, sk.end_ms)),
+g1 AS (SELECT rule_id, device_id, min({{'t': ts_ms, 's': seq}}) AS p FROM hs WHERE i = 1 GROUP BY ALL),
+g2 AS (SELECT hs.rule_id, hs.device_id, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g1 USING (rule_id, device_id)
+       WHERE hs.i = 2 AND {{'t': hs.ts_ms, 's': hs.seq}} > g1.p GROUP BY ALL),
+g3 AS (SELECT hs.rule_id, hs.device_id, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g2 USING (rule_id, device_id)
+       WHERE hs.i = 3 AND {{'t': hs.ts_ms, 's': hs.seq}} > g2.p GROUP BY ALL),
+seqs AS (
+  SELECT DISTINCT d.device_id, sk.cond_key,
+         ((g1.p IS NOT NULL)::INT + (g2.p IS NOT NULL)::INT + (g3.p IS NOT NULL)::INT)::BIGINT AS value,
+         sk.start_ms AS covered_start_ms, sk.end_ms AS covered_end_ms
+  FROM d CROSS JOIN sk
+  LEFT JOIN g1 ON g1.rule_id = sk.rule_id AND g1.device_id = d.device_id
+  LEFT JOIN g2 ON g2.rule_id = sk.rule_id AND g2.device_id = d.device_id
+  LEFT JOIN g3 ON g3.rule_id = sk.rule_id AND g3.device_id = d.device_id)
+SELECT *, {AS_OF_MS}::BIGINT AS computed_at_ms FROM (SELECT * FROM counts UNION ALL SELECT * FROM seqs)
+"""
+
+COUNTS_INCREMENTAL_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+k AS ({_COUNT_KEYS_SQL}),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id, cond_key, covered_start_ms
+                                                  ORDER BY computed_at_ms DESC, covered_end_ms DESC) AS rn
+                     FROM condition_summaries) WHERE rn = 1),
+keys AS (SELECT DISTINCT e.device_id, k.cond_key, k.start_ms FROM e, k
+         UNION SELECT s.device_id, s.cond_key, s.covered_start_ms FROM s JOIN k
+               ON s.cond_key = k.cond_key AND s.covered_start_ms = k.start_ms),
+j AS (SELECT keys.device_id, k.*, s.value AS s_value, s.covered_end_ms AS s_end, s.computed_at_ms AS s_at
+      FROM keys JOIN k ON keys.cond_key = k.cond_key AND keys.start_ms = k.start_ms
+      LEFT JOIN s ON s.device_id = keys.device_id AND s.cond_key = k.cond_key AND s.covered_start_ms = k.start_ms)
+SELECT device_id, cond_key,
+       CASE WHEN s_end >= end_ms THEN s_value
+            ELSE coalesce(s_value, 0) + (SELECT count(*) FROM e WHERE e.device_id = j.device_id
+                   AND e.event_type = j.event_type AND {sql_props('e.properties', 'j.p')}
+                   AND e.ts_ms BETWEEN j.start_ms AND j.end_ms
+                   AND (j.s_end IS NULL OR e.ts_ms > j.s_end)) END::BIGINT AS value,
+       start_ms AS covered_start_ms,
+       CASE WHEN s_end >= end_ms THEN s_end ELSE end_ms END AS covered_end_ms,
+       CASE WHEN s_end >= end_ms THEN s_at ELSE {AS_OF_MS} END::BIGINT AS computed_at_ms
+FROM j
+"""
+
+SUMMARY_COVERAGE_SQL = f"""
+WITH t AS (SELECT * FROM ({TOPIC_EVENTS})),
+trig AS (SELECT DISTINCT r.rule_id, t.seq, t.device_id, t.ts_ms
+         FROM rules r JOIN t ON t.event_type = r."trigger".event_type
+         WHERE {sql_props('coalesce(t.properties, MAP{}::MAP(VARCHAR, VARCHAR))', 'r."trigger".properties')}
+           AND {sql_range('t.ts_ms', 'r."trigger"')}),
+a AS (SELECT rule_id, idx AS atom_idx, 'count:' || {sql_atom_text('event_type', 'p')} AS cond_key,
+             CASE WHEN s IS NULL OR s = -1 THEN 0 ELSE s END AS s0,
+             CASE WHEN e IS NULL OR e IN (-1, 9223372036854775807) THEN NULL ELSE e END AS e0, threshold AS h
+      FROM ({_X}) WHERE kind = 'count' AND trailing_ms IS NULL),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id, cond_key
+                                                   ORDER BY computed_at_ms DESC, covered_end_ms DESC) AS rn
+                      FROM condition_summaries) WHERE rn = 1)
+SELECT trig.rule_id, trig.seq, a.atom_idx::INT AS atom_idx, trig.device_id,
+       CASE WHEN st.covered_start_ms >= a.s0 AND st.covered_end_ms <= least(coalesce(a.e0, trig.ts_ms), trig.ts_ms)
+                 AND st.value >= a.h THEN 'whole'
+            WHEN st.covered_start_ms = a.s0 AND st.covered_end_ms <= least(coalesce(a.e0, trig.ts_ms), trig.ts_ms)
+                 THEN 'partial'
+            ELSE 'none' END AS level
+FROM trig JOIN a USING (rule_id)
+LEFT JOIN st ON st.device_id = trig.device_id AND st.cond_key = a.cond_key
+"""
