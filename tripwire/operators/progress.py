@@ -37,7 +37,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripwire.functions.atoms import DAY_MS, NO_TRAILING
 
@@ -55,6 +54,10 @@ def _ordered() -> Window:
     return Window.partitionBy(*_KEYS).orderBy("ts_ms", "sort_seq", "kind")
 
 
+def _bucket_all() -> Window:
+    return Window.partitionBy(*_KEYS)
+
+
 def _shuffle_once(rows: DataFrame, dedupe_keys: Sequence[str]) -> DataFrame:
     """One exchange on (device_id, cid, bucket); copies collapse inside it.
 
@@ -109,18 +112,22 @@ def running_counts(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str]
         F.col("seq").alias("sort_seq"), F.lit(PROBE).alias("kind"), F.lit(0).alias("weight"))
     rows = hit_rows.unionByName(probe_rows, allowMissingColumns=True)
     rows = _shuffle_once(rows, ["seq", "kind", *probe_keys])
-    rows = rows.withColumn("within", F.sum("weight").over(_running()))
-
-    # Hits of earlier buckets, for conditions without a trailing period.
-    per_bucket = rows.groupBy(*_KEYS).agg(F.sum(F.when(
-        (F.col("kind") == HIT) & F.col("trail").isNull(), 1).otherwise(0)).alias("n"))
-    carry = per_bucket.select(*_KEYS, F.coalesce(F.sum("n").over(
-        Window.partitionBy("device_id", "cid").orderBy("bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carry"))
-    out = rows.where(F.col("kind") == PROBE).join(carry, _KEYS, "left")
-    return out.select("device_id", "cid", "ts_ms", "seq", "trail", *payload,
-                      (F.col("within") + F.coalesce(F.col("carry"), F.lit(0))).cast("bigint")
-                      .alias("cnt"))
+    fixed_hit = ((F.col("kind") == HIT) & F.col("trail").isNull()).cast("long")
+    rows = rows.select("*", F.sum("weight").over(_running()).alias("within"),
+                       F.sum(fixed_hit).over(_bucket_all()).alias("btotal"),
+                       (F.row_number().over(_ordered()) == 1).alias("first"))
+    # Probes plus one summary row per bucket: small, and keyed by (device, cid).
+    parts = F.array_compact(F.array(F.when(F.col("kind") == PROBE, F.lit(0)),
+                                    F.when(F.col("first"), F.lit(1))))
+    small = rows.select("device_id", "cid", "bucket", "ts_ms", "seq", "trail", *payload,
+                        "within", "btotal", F.explode(parts).alias("part"))
+    earlier = (Window.partitionBy("device_id", "cid").orderBy("bucket", "part")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    small = small.withColumn("carry", F.sum(F.when(F.col("part") == 1, F.col("btotal"))
+                                            .otherwise(F.lit(0))).over(earlier))
+    return small.where(F.col("part") == 0).select(
+        "device_id", "cid", "ts_ms", "seq", "trail", *payload,
+        (F.col("within") + F.col("carry")).cast("bigint").alias("cnt"))
 
 
 # ---------------------------------------------------------------------------
@@ -189,33 +196,49 @@ def _step_state(rows: DataFrame, n_max: int) -> DataFrame:
     return df
 
 
-_CARRY_T = T.ArrayType(T.StructType([T.StructField("bucket", T.LongType()),
-                                     T.StructField("carry", T.IntegerType())]))
-
+def _with_bucket_summaries(state: DataFrame, n_max: int, keep: Sequence[str]) -> DataFrame:
+    """Probe rows plus one summary row per bucket of each sequence without trailing periods.
 
-def _fold_buckets(state: DataFrame, n_max: int, start: DataFrame | None = None) -> DataFrame:
-    """Fold per-bucket transition functions in bucket order.
-
-    Returns device_id, cid, carries (step reached at each bucket's start),
-    final (step reached after the last bucket).
+    A summary row carries the bucket's transition: ``tr{s}`` is the step
+    reached at the bucket's end when it starts at step ``s``.  Output is
+    small (probes and buckets) and is keyed by (device_id, cid).
+    """
+    trs = [(F.lit(s) + F.max(f"p{s}").over(_bucket_all())).cast("int").alias(f"tr{s}")
+           for s in range(n_max)]
+    state = state.select("*", *trs, (F.row_number().over(_ordered()) == 1).alias("first"))
+    parts = F.array_compact(F.array(F.when(F.col("kind") == PROBE, F.lit(0)),
+                                    F.when(F.col("first") & F.col("fixed"), F.lit(1))))
+    return state.select(*keep, *[f"p{s}" for s in range(n_max)], *[f"tr{s}" for s in range(n_max)],
+                        F.explode(parts).alias("part"))
+
+
+def _carry_steps(small: DataFrame, n_max: int, start: DataFrame | None) -> DataFrame:
+    """Step reached at each row from the bucket summaries before it (``carry``).
+
+    ``r{i}`` (step ``i`` reached) turns on at the first bucket whose
+    transition takes some reached step ``s < i`` to ``i`` or beyond; since a
+    bucket's transition never lowers a higher starting step, this equals
+    composing the transitions in bucket order.  ``start`` seeds reached steps.
     """
-    trans = F.array(*[(F.lit(s) + F.max(f"p{s}")).cast("int") for s in range(n_max)],
-                    F.lit(n_max).cast("int"))
-    per_bucket = (state.where(F.col("fixed")).groupBy(*_KEYS)
-                  .agg(trans.alias("tr")))
-    listed = per_bucket.groupBy("device_id", "cid").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "tr"))).alias("bs"))
-    first = F.lit(0).cast("int")
     if start is not None:
-        listed = listed.join(start.select("device_id", "cid", "start_step"), ["device_id", "cid"], "left")
-        first = F.least(F.coalesce(F.col("start_step").cast("int"), first), F.lit(n_max))
-    init = F.struct(first.alias("state"), F.array().cast(_CARRY_T).alias("carries"))
-    folded = F.aggregate("bs", init, lambda acc, x: F.struct(
-        F.get(x["tr"], acc["state"]).alias("state"),
-        F.array_append(acc["carries"], F.struct(x["bucket"].alias("bucket"),
-                                                acc["state"].alias("carry"))).alias("carries")))
-    return listed.select("device_id", "cid", folded["carries"].alias("carries"),
-                         folded["state"].alias("final"))
+        small = small.join(start.select("device_id", "cid", "start_step"), ["device_id", "cid"], "left")
+        seed = F.coalesce(F.col("start_step").cast("int"), F.lit(0))
+    else:
+        seed = F.lit(0)
+    order = Window.partitionBy("device_id", "cid").orderBy("bucket", "part")
+    run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = small.withColumn("seed", seed)
+    for i in range(1, n_max + 1):
+        if i > 1:
+            df = df.select("*", F.lag(f"r{i - 1}", 1).over(order).alias(f"lr{i - 1}"))
+        prev = [F.lit(True)] + [F.coalesce(F.col(f"lr{k}") == 1, F.col("seed") >= k) for k in range(1, i)]
+        moves = F.lit(False)
+        for k in range(i):
+            moves = moves | (prev[k] & (F.col(f"tr{k}") >= i))
+        hit = ((F.col("part") == 1) & moves).cast("int")
+        df = df.withColumn(f"r{i}", F.greatest((F.col("seed") >= i).cast("int"),
+                                                F.coalesce(F.max(hit).over(run), F.lit(0))))
+    return df.withColumn("carry", sum((F.col(f"r{i}") for i in range(1, n_max + 1)), F.lit(0)))
 
 
 def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str],
@@ -232,16 +255,14 @@ def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[s
                if c not in ("device_id", "cid", "ts_ms", "seq", "n", "fixed", "width_ms")]
     rows = _shuffle_once(_seq_rows(hits, probes, bucket_ms), ["seq", "kind", *probe_keys])
     state = _step_state(rows, n_max)
-    folded = _fold_buckets(state, n_max, start).select(
-        "device_id", "cid", F.explode("carries").alias("c")).select(
-        "device_id", "cid", F.col("c.bucket").alias("bucket"), F.col("c.carry").alias("carry"))
-    probes_out = state.where(F.col("kind") == PROBE).join(folded, _KEYS, "left")
+    keep = ["device_id", "cid", "bucket", "ts_ms", "seq", "n", "fixed", "trail_step", *payload]
+    small = _carry_steps(_with_bucket_summaries(state, n_max, keep), n_max, start)
+    out = small.where(F.col("part") == 0)
     parr = F.array(*[F.col(f"p{s}") for s in range(n_max)], F.lit(0))
-    carry = F.coalesce(F.col("carry"), F.lit(0))
-    fixed_step = carry + F.get(parr, carry)
+    fixed_step = F.col("carry") + F.get(parr, F.col("carry"))
     step = F.when(F.col("fixed"), fixed_step).otherwise(F.col("trail_step"))
-    return probes_out.select("device_id", "cid", "ts_ms", "seq", "n", *payload,
-                             F.least(step, F.col("n")).cast("int").alias("max_step"))
+    return out.select("device_id", "cid", "ts_ms", "seq", "n", *payload,
+                      F.least(step, F.col("n")).cast("int").alias("max_step"))
 
 
 def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS,
@@ -252,8 +273,8 @@ def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS,
     instead of 0.  Returns device_id, cid, max_step for every (device,
     sequence) with a hit.
     """
-    rows = _shuffle_once(_seq_rows(hits.where(F.col("fixed")), None, bucket_ms),
-                         ["seq", "kind"])
+    rows = _shuffle_once(_seq_rows(hits.where(F.col("fixed")), None, bucket_ms), ["seq", "kind"])
     state = _step_state(rows, n_max)
-    return _fold_buckets(state, n_max, start).select(
-        "device_id", "cid", F.col("final").cast("int").alias("max_step"))
+    small = _carry_steps(_with_bucket_summaries(state, n_max, ["device_id", "cid", "bucket"]),
+                         n_max, start)
+    return small.groupBy("device_id", "cid").agg(F.max("carry").cast("int").alias("max_step"))
