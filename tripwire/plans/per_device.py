@@ -327,3 +327,21 @@ SELECT r.rule_id, count(f.device_id)::BIGINT AS profiled,
        count(f.device_id) FILTER (WHERE f.device_id IN (SELECT device_id FROM e))::BIGINT AS active
 FROM rules r LEFT JOIN f USING (rule_id) GROUP BY r.rule_id
 """
+
+SEQUENCE_MATCH_SQL = f"""
+WITH m AS ({SEQUENCE_MAX_STEP_SQL}),
+d AS (SELECT DISTINCT device_id FROM ({CLEAN_EVENTS}))
+SELECT m.rule_id, m.device_id FROM m JOIN rules r USING (rule_id) WHERE m.max_step >= len(r.sequence)
+UNION ALL
+SELECT r.rule_id, d.device_id FROM rules r, d WHERE coalesce(len(r.sequence), 0) = 0
+"""
+
+SEQUENCE_PREFIX_FLAGS_SQL = f"""
+WITH m AS ({SEQUENCE_MAX_STEP_SQL})
+SELECT m.rule_id, m.device_id, s.step::INT AS step, (m.max_step >= s.step)::INT AS reached
+FROM m JOIN rules r USING (rule_id), LATERAL (SELECT unnest(range(1, len(r.sequence) + 1)) AS step) s
+"""
+
+SEQUENCE_FUNNEL_REPORT_SQL = f"""
+SELECT rule_id, step, sum(reached)::BIGINT AS devices FROM ({SEQUENCE_PREFIX_FLAGS_SQL}) GROUP BY ALL
+"""

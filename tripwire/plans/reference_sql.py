@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tripwire.plans import per_device, reports, rule_eval, split, summaries
+from tripwire.streaming import jobs
 
 
 def reference_sql() -> dict[str, str]:
@@ -43,6 +44,25 @@ def reference_sql() -> dict[str, str]:
         "summary_refresh": summaries.SUMMARY_REFRESH_SQL,
         "counts_incremental": summaries.COUNTS_INCREMENTAL_SQL,
         "summary_coverage": summaries.SUMMARY_COVERAGE_SQL,
+        "rule_match_multi_property": rule_eval.RULE_MATCH_MULTI_PROPERTY_SQL,
+        "rule_gate_funnel": rule_eval.RULE_GATE_FUNNEL_SQL,
+        "join_trigger_history": rule_eval.JOIN_TRIGGER_HISTORY_SQL,
+        "sequence_match": per_device.SEQUENCE_MATCH_SQL,
+        "sequence_prefix_flags": per_device.SEQUENCE_PREFIX_FLAGS_SQL,
+        "sequence_funnel_report": per_device.SEQUENCE_FUNNEL_REPORT_SQL,
+        "cluster_history": reports.CLUSTER_HISTORY_SQL,
+        "history_merge_topic": reports.HISTORY_MERGE_TOPIC_SQL,
+        "source_jdbc_table": reports.SOURCE_JDBC_TABLE_SQL,
+        "ingest_json_batches": reports.INGEST_JSON_BATCHES_SQL,
+        "source_event_stream": jobs.SOURCE_EVENT_STREAM_SQL,
+        "stream_to_history": jobs.STREAM_TO_HISTORY_SQL,
+        "stream_rule_match": jobs.STREAM_RULE_MATCH_SQL,
+        "sink_matches": jobs.STREAM_RULE_MATCH_SQL,
+        "stream_match_totals": jobs.STREAM_MATCH_TOTALS_SQL,
+        "stream_device_counts": jobs.STREAM_DEVICE_COUNTS_SQL,
+        "stream_sequence_progress": jobs.STREAM_SEQUENCE_PROGRESS_SQL,
+        "stream_recent_activity": jobs.STREAM_RECENT_ACTIVITY_SQL,
+        "stream_rule_match_with_history": jobs.STREAM_RULE_MATCH_WITH_HISTORY_SQL,
         "condition_catalog": reports.CONDITION_CATALOG_SQL,
         "counts_history_plus_recent": split.COUNTS_HISTORY_PLUS_RECENT_SQL,
         "sequence_history_plus_recent": split.SEQUENCE_HISTORY_PLUS_RECENT_SQL,

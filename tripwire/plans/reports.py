@@ -417,3 +417,32 @@ q AS (SELECT 'seq:' || string_agg({sql_atom_text('event_type', 'p')}, '>' ORDER
 SELECT cond_key, start_ms, kind, list_sort(list_distinct(list(rule_id))) AS rule_ids
 FROM (SELECT * FROM c UNION ALL SELECT * FROM q) GROUP BY cond_key, start_ms, kind
 """
+
+CLUSTER_HISTORY_SQL = """
+SELECT DISTINCT ON (seq) * REPLACE (coalesce(properties, MAP{}::MAP(VARCHAR, VARCHAR)) AS properties),
+       CAST(make_timestamp(ts_ms * 1000) AS DATE) AS event_date
+FROM event_history WHERE device_id <> '' AND event_type <> '' AND ts_ms > 0
+"""
+
+HISTORY_MERGE_TOPIC_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (seq) * REPLACE (latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude)
+           FROM event_history)
+SELECT * FROM a
+UNION ALL
+SELECT seq, account, app_id, app_version, carrier, device_id, device_type, ip, latitude, longitude, net_type,
+       os_name, os_version, release_channel, resolution, session_id, ts_ms, event_type, properties
+FROM ({TOPIC_EVENTS}) WHERE seq NOT IN (SELECT seq FROM a)
+"""
+
+SOURCE_JDBC_TABLE_SQL = "SELECT * FROM stations"
+
+INGEST_JSON_BATCHES_SQL = f"""
+WITH b AS (SELECT DISTINCT ON (msg_id) msg_id, value FROM event_messages WHERE topic = 'action_log_batch'),
+arr AS (SELECT msg_id, CASE WHEN json_type(CASE WHEN json_valid(value) THEN value END) = 'ARRAY'
+                            THEN value END AS value FROM b),
+el AS (SELECT msg_id, unnest(json_extract(value, '$[*]'))::VARCHAR AS e,
+              unnest(range(json_array_length(value)::BIGINT)) AS pos FROM arr WHERE value IS NOT NULL),
+p AS (SELECT msg_id, pos, {parsed_record('e')} FROM el)
+SELECT msg_id, pos::INT AS pos, device_id, ts_ms, event_type, session_id, net_type, properties
+FROM p WHERE reason IS NULL
+"""

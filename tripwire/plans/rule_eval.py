@@ -15,8 +15,6 @@ on device, condition and time bucket each); verdicts are re-aggregated on
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -345,7 +343,71 @@ def rule_match_multi_property(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # reference SQL (DuckDB) for tests
 
-RULE_MATCH_SQL = (Path(__file__).parent / "rule_match.sql").read_text()
+def rule_match_sql(events_sql: str = CLEAN_EVENTS, trigger_where: str = "true",
+                   rules_sql: str = "rules") -> str:
+    """Rule matching as brute force over each trigger's whole history (DuckDB).
+
+    Self-joins, correlated counts and greedy step chains: no technique shared
+    with the windowed Spark plan.  ``events_sql`` gives the event set,
+    ``trigger_where`` restricts which of its events may trigger (over alias
+    ``e``), ``rules_sql`` the rule set.  Handles sequences of up to three steps.
+    """
+    return f"""
+WITH rs AS (SELECT * FROM {rules_sql}),
+e AS ({events_sql}),
+t AS (
+  SELECT r.rule_id, e.seq, e.device_id, e.ts_ms
+  FROM rs r JOIN e ON e.event_type = r."trigger".event_type
+  WHERE {props_ok('e.properties', 'r."trigger".properties')} AND {in_range('e.ts_ms', 'r."trigger"')}
+    AND ({trigger_where})
+),
+tp AS (
+  SELECT t.* FROM t JOIN rs r USING (rule_id) LEFT JOIN device_profiles p USING (device_id)
+  WHERE {props_ok('p.tags', 'r.profile')}
+),
+ca AS (SELECT rule_id, unnest(counts) AS a FROM rs),
+h AS (
+  SELECT tp.rule_id, tp.seq AS trig, tp.ts_ms AS trig_ts, x.seq, x.ts_ms, x.event_type, x.properties
+  FROM tp JOIN e x ON x.device_id = tp.device_id
+   AND (x.ts_ms < tp.ts_ms OR (x.ts_ms = tp.ts_ms AND x.seq <= tp.seq))
+),
+count_fail AS (
+  SELECT DISTINCT tp.rule_id, tp.seq
+  FROM tp JOIN ca USING (rule_id)
+  WHERE (SELECT count(*) FROM h
+         WHERE h.rule_id = tp.rule_id AND h.trig = tp.seq AND h.event_type = ca.a.event_type
+           AND {props_ok('h.properties', 'ca.a.properties')} AND {in_range('h.ts_ms', 'ca.a')}
+           AND (ca.a.trailing_ms IS NULL OR h.ts_ms >= h.trig_ts - ca.a.trailing_ms)
+        ) < ca.a.threshold
+),
+hs AS (
+  SELECT h.*, s.i, s.st
+  FROM h JOIN (SELECT rule_id, unnest(sequence) AS st, generate_subscripts(sequence, 1) AS i
+               FROM rs) s USING (rule_id)
+  WHERE h.event_type = s.st.event_type AND {props_ok('h.properties', 's.st.properties')}
+    AND {in_range('h.ts_ms', 's.st')}
+    AND (s.st.trailing_ms IS NULL OR h.ts_ms >= h.trig_ts - s.st.trailing_ms)
+),
+g1 AS (SELECT rule_id, trig, min({{'t': ts_ms, 's': seq}}) AS p FROM hs WHERE i = 1 GROUP BY ALL),
+g2 AS (SELECT hs.rule_id, hs.trig, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g1 USING (rule_id, trig)
+       WHERE hs.i = 2 AND {{'t': hs.ts_ms, 's': hs.seq}} > g1.p GROUP BY ALL),
+g3 AS (SELECT hs.rule_id, hs.trig, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p FROM hs JOIN g2 USING (rule_id, trig)
+       WHERE hs.i = 3 AND {{'t': hs.ts_ms, 's': hs.seq}} > g2.p GROUP BY ALL),
+verdict AS (
+  SELECT tp.*,
+         (tp.rule_id, tp.seq) NOT IN (SELECT (rule_id, seq) FROM count_fail) AS counts_ok,
+         (g1.p IS NOT NULL)::INT + (g2.p IS NOT NULL)::INT + (g3.p IS NOT NULL)::INT
+           >= coalesce(len(r.sequence), 0) AS seq_ok
+  FROM tp JOIN rs r USING (rule_id)
+  LEFT JOIN g1 ON g1.rule_id = tp.rule_id AND g1.trig = tp.seq
+  LEFT JOIN g2 ON g2.rule_id = tp.rule_id AND g2.trig = tp.seq
+  LEFT JOIN g3 ON g3.rule_id = tp.rule_id AND g3.trig = tp.seq
+)
+SELECT rule_id, device_id, ts_ms, seq FROM verdict WHERE counts_ok AND seq_ok
+"""
+
+
+RULE_MATCH_SQL = rule_match_sql()
 
 PROJECT_MATCH_SQL = f"SELECT rule_id, device_id, ts_ms FROM ({RULE_MATCH_SQL})"
 
@@ -355,50 +417,48 @@ SELECT rule_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*)::BIG
 FROM ({RULE_MATCH_SQL}) GROUP BY ALL
 """
 
-FILTER_TRIGGER_SQL = f"""
-WITH e AS ({CLEAN_EVENTS})
+def _filter_trigger_sql(events_sql: str = CLEAN_EVENTS) -> str:
+    return f"""
+WITH e AS ({events_sql})
 SELECT r.rule_id, e.seq, e.device_id, e.ts_ms
 FROM rules r JOIN e ON e.event_type = r.trigger.event_type
 WHERE {props_ok('e.properties', 'r.trigger.properties')} AND {in_range('e.ts_ms', 'r.trigger')}
 """
 
+
+FILTER_TRIGGER_SQL = _filter_trigger_sql()
+
 JOIN_TRIGGER_PROFILE_SQL = f"""
 SELECT t.* FROM ({FILTER_TRIGGER_SQL}) t JOIN rules r USING (rule_id)
 LEFT JOIN device_profiles p USING (device_id)
 WHERE {props_ok('p.tags', 'r.profile')}
 """
 
-COUNTS_AT_TRIGGER_SQL = f"""
-WITH e AS ({CLEAN_EVENTS}),
-t AS ({FILTER_TRIGGER_SQL}),
+def _counts_at_sql(events_sql: str = CLEAN_EVENTS, default_trailing: int | None = None) -> str:
+    recent = ("" if default_trailing is None else
+              f"AND x.ts_ms >= t.ts_ms - coalesce(a.a.trailing_ms, {default_trailing})")
+    return f"""
+WITH e AS ({events_sql}),
+t AS ({_filter_trigger_sql(events_sql)}),
 a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
 SELECT t.rule_id, t.seq, a.atom_idx::INT AS atom_idx,
        (SELECT count(*) FROM e x WHERE x.device_id = t.device_id
-          AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))
+          AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq)) {recent}
           AND x.event_type = a.a.event_type AND {props_ok('x.properties', 'a.a.properties')}
           AND {in_range('x.ts_ms', 'a.a')})::BIGINT AS cnt
 FROM t JOIN a USING (rule_id)
 """
 
-COUNTS_TRAILING_SQL = f"""
-WITH e AS ({CLEAN_EVENTS}),
-t AS ({FILTER_TRIGGER_SQL}),
-a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
-SELECT t.rule_id, t.seq, a.atom_idx::INT AS atom_idx,
-       (SELECT count(*) FROM e x WHERE x.device_id = t.device_id
-          AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))
-          AND x.ts_ms >= t.ts_ms - coalesce(a.a.trailing_ms, 259200000)
-          AND x.event_type = a.a.event_type AND {props_ok('x.properties', 'a.a.properties')}
-          AND {in_range('x.ts_ms', 'a.a')})::BIGINT AS cnt
-FROM t JOIN a USING (rule_id)
-"""
 
+COUNTS_AT_TRIGGER_SQL = _counts_at_sql()
+COUNTS_TRAILING_SQL = _counts_at_sql(default_trailing=259200000)
 
-def _steps_at_trigger_sql(trailing: bool) -> str:
+
+def _steps_at_trigger_sql(trailing: bool, events_sql: str = CLEAN_EVENTS) -> str:
     recent = "AND h.ts_ms >= h.trig_ts - coalesce(s.st.trailing_ms, 259200000)" if trailing else ""
     return f"""
-WITH e AS ({CLEAN_EVENTS}),
-t AS ({FILTER_TRIGGER_SQL}),
+WITH e AS ({events_sql}),
+t AS ({_filter_trigger_sql(events_sql)}),
 h AS (SELECT t.rule_id, t.seq AS trig, t.ts_ms AS trig_ts, x.seq, x.ts_ms, x.event_type, x.properties
       FROM t JOIN e x ON x.device_id = t.device_id
        AND (x.ts_ms < t.ts_ms OR (x.ts_ms = t.ts_ms AND x.seq <= t.seq))),
@@ -423,3 +483,66 @@ WHERE len(r.sequence) > 0
 
 SEQUENCE_AT_TRIGGER_SQL = _steps_at_trigger_sql(False)
 SEQUENCE_TRAILING_SQL = _steps_at_trigger_sql(True)
+
+
+def _sql_literal(value) -> str:
+    """A Python rule value as a DuckDB literal (maps of strings, lists, structs)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}::BIGINT"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    if isinstance(value, list):
+        return "[" + ", ".join(_sql_literal(v) for v in value) + "]"
+    raise TypeError(type(value))
+
+
+def _atom_literal(a: dict, with_threshold: bool, with_trailing: bool = True) -> str:
+    props = ", ".join(f"{_sql_literal(k)}: {_sql_literal(v)}" for k, v in a["properties"].items())
+    parts = [f"'event_type': {_sql_literal(a['event_type'])}",
+             f"'properties': MAP {{{props}}}::MAP(VARCHAR, VARCHAR)"]
+    if with_threshold:
+        parts.append(f"'threshold': {a['threshold']}::INT")
+    parts += [f"'start_ms': {a['start_ms']}::BIGINT", f"'end_ms': {a['end_ms']}::BIGINT"]
+    if with_trailing:
+        parts.append(f"'trailing_ms': {_sql_literal(a['trailing_ms'])}::BIGINT")
+    return "{" + ", ".join(parts) + "}"
+
+
+def rule_literal_sql(rule: dict) -> str:
+    """A one-row rules table for a rule defined in code."""
+    prof = ", ".join(f"{_sql_literal(k)}: {_sql_literal(v)}" for k, v in rule["profile"].items())
+    counts = "[" + ", ".join(_atom_literal(a, True) for a in rule["counts"]) + "]"
+    seq = "[" + ", ".join(_atom_literal(a, False) for a in rule["sequence"]) + "]"
+    return (f"(SELECT {_sql_literal(rule['rule_id'])} AS rule_id, "
+            f"{_atom_literal(rule['trigger'], False, False)} AS \"trigger\", "
+            f"MAP {{{prof}}}::MAP(VARCHAR, VARCHAR) AS profile, {counts} AS counts, {seq} AS sequence)")
+
+
+RULE_MATCH_MULTI_PROPERTY_SQL = rule_match_sql(rules_sql=rule_literal_sql(DEMO_RULE))
+
+RULE_GATE_FUNNEL_SQL = rule_match_sql().replace(
+    "SELECT rule_id, device_id, ts_ms, seq FROM verdict WHERE counts_ok AND seq_ok", """
+SELECT r.rule_id,
+       (SELECT count(*) FROM t WHERE t.rule_id = r.rule_id)::BIGINT AS triggers,
+       (SELECT count(*) FROM tp WHERE tp.rule_id = r.rule_id)::BIGINT AS after_profile,
+       (SELECT count(*) FROM verdict v WHERE v.rule_id = r.rule_id AND v.counts_ok)::BIGINT AS after_counts,
+       (SELECT count(*) FROM verdict v WHERE v.rule_id = r.rule_id AND v.counts_ok AND v.seq_ok)::BIGINT
+         AS matches
+FROM rs r""")
+
+JOIN_TRIGGER_HISTORY_SQL = f"""
+WITH m AS ({RULE_MATCH_SQL}),
+e AS ({CLEAN_EVENTS}),
+a AS (SELECT rule_id, unnest(counts) AS a, generate_subscripts(counts, 1) - 1 AS atom_idx FROM rules)
+SELECT m.rule_id, m.seq AS trigger_seq, a.atom_idx::INT AS atom_idx, x.seq AS event_seq,
+       x.ts_ms AS event_ts_ms
+FROM m JOIN a USING (rule_id) JOIN e x ON x.device_id = m.device_id
+WHERE (x.ts_ms < m.ts_ms OR (x.ts_ms = m.ts_ms AND x.seq <= m.seq))
+  AND x.event_type = a.a.event_type AND {props_ok('x.properties', 'a.a.properties')}
+  AND {in_range('x.ts_ms', 'a.a')}
+  AND (a.a.trailing_ms IS NULL OR x.ts_ms >= m.ts_ms - a.a.trailing_ms)
+"""
