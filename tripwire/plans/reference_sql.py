@@ -44,6 +44,8 @@ def reference_sql() -> dict[str, str]:
         "summary_refresh": summaries.SUMMARY_REFRESH_SQL,
         "counts_incremental": summaries.COUNTS_INCREMENTAL_SQL,
         "summary_coverage": summaries.SUMMARY_COVERAGE_SQL,
+        "summary_upsert": summaries.SUMMARY_UPSERT_SQL,
+        "sequence_incremental": summaries.SEQUENCE_INCREMENTAL_SQL,
         "rule_match_multi_property": rule_eval.RULE_MATCH_MULTI_PROPERTY_SQL,
         "rule_gate_funnel": rule_eval.RULE_GATE_FUNNEL_SQL,
         "join_trigger_history": rule_eval.JOIN_TRIGGER_HISTORY_SQL,

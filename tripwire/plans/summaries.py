@@ -413,3 +413,58 @@ SELECT trig.rule_id, trig.seq, a.atom_idx::INT AS atom_idx, trig.device_id,
 FROM trig JOIN a USING (rule_id)
 LEFT JOIN st ON st.device_id = trig.device_id AND st.cond_key = a.cond_key
 """
+
+SUMMARY_UPSERT_SQL = f"""
+WITH r AS (SELECT *, 1 AS is_new FROM ({SUMMARY_REFRESH_SQL})
+           UNION ALL SELECT *, 0 AS is_new FROM condition_summaries)
+SELECT device_id, cond_key, value, covered_start_ms, covered_end_ms, computed_at_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id, cond_key, covered_start_ms
+                               ORDER BY computed_at_ms DESC, is_new DESC, covered_end_ms DESC, value DESC) AS rn
+  FROM r) WHERE rn = 1
+"""
+
+SEQUENCE_INCREMENTAL_SQL = f"""
+WITH e AS ({CLEAN_EVENTS}),
+st AS (SELECT x.rule_id, x.idx + 1 AS i, x.event_type, x.p,
+              CASE WHEN x.s IS NULL OR x.s IN (-1, 0) THEN 0 ELSE x.s END AS s0,
+              CASE WHEN x.e IS NULL OR x.e IN (-1, 9223372036854775807) THEN {_LAST} ELSE least(x.e, {_LAST}) END AS e0
+       FROM ({_X}) x WHERE kind = 'step'
+         AND rule_id NOT IN (SELECT rule_id FROM ({_X}) WHERE kind = 'step' AND trailing_ms IS NOT NULL)),
+sk AS (SELECT rule_id, 'seq:' || string_agg({sql_atom_text('event_type', 'p')}, '>' ORDER BY i) AS cond_key,
+              arg_min(s0, i) AS start_ms, arg_min(e0, i) AS end_ms, count(*) AS n FROM st GROUP BY rule_id),
+k AS (SELECT DISTINCT ON (cond_key, start_ms) * FROM sk ORDER BY cond_key, start_ms, rule_id),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id, cond_key, covered_start_ms
+                                                  ORDER BY computed_at_ms DESC, covered_end_ms DESC) AS rn
+                     FROM condition_summaries) WHERE rn = 1),
+keys AS (SELECT DISTINCT e.device_id, k.cond_key, k.start_ms FROM e, k
+         UNION SELECT s.device_id, s.cond_key, s.covered_start_ms FROM s JOIN k
+               ON s.cond_key = k.cond_key AND s.covered_start_ms = k.start_ms),
+b AS (SELECT keys.device_id, k.rule_id, k.cond_key, k.start_ms, k.end_ms, k.n,
+             s.value AS s_value, s.covered_end_ms AS s_end, s.computed_at_ms AS s_at,
+             coalesce(s.value, 0) AS s0v, coalesce(s.covered_end_ms, k.start_ms - 1) AS lb
+      FROM keys JOIN k ON keys.cond_key = k.cond_key AND keys.start_ms = k.start_ms
+      LEFT JOIN s ON s.device_id = keys.device_id AND s.cond_key = k.cond_key AND s.covered_start_ms = k.start_ms),
+hs AS (SELECT b.device_id, b.cond_key, b.start_ms, st.i - b.s0v AS c, e.ts_ms, e.seq
+       FROM b JOIN st ON st.rule_id = b.rule_id JOIN e ON e.device_id = b.device_id AND e.event_type = st.event_type
+       WHERE {sql_props('e.properties', 'st.p')} AND e.ts_ms > b.lb AND e.ts_ms <= b.end_ms
+         AND e.ts_ms BETWEEN greatest(st.s0, b.start_ms) AND least(st.e0, b.end_ms) AND st.i > b.s0v),
+c1 AS (SELECT device_id, cond_key, start_ms, min({{'t': ts_ms, 's': seq}}) AS p FROM hs WHERE c = 1 GROUP BY ALL),
+c2 AS (SELECT hs.device_id, hs.cond_key, hs.start_ms, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p
+       FROM hs JOIN c1 USING (device_id, cond_key, start_ms)
+       WHERE hs.c = 2 AND {{'t': hs.ts_ms, 's': hs.seq}} > c1.p GROUP BY ALL),
+c3 AS (SELECT hs.device_id, hs.cond_key, hs.start_ms, min({{'t': hs.ts_ms, 's': hs.seq}}) AS p
+       FROM hs JOIN c2 USING (device_id, cond_key, start_ms)
+       WHERE hs.c = 3 AND {{'t': hs.ts_ms, 's': hs.seq}} > c2.p GROUP BY ALL)
+SELECT b.device_id, b.cond_key,
+       CASE WHEN b.s_end >= b.end_ms THEN b.s_value
+            WHEN b.s0v >= b.n THEN b.s0v
+            ELSE least(b.n, b.s0v + (c1.p IS NOT NULL)::INT + (c2.p IS NOT NULL)::INT + (c3.p IS NOT NULL)::INT)
+       END::BIGINT AS value,
+       b.start_ms AS covered_start_ms,
+       CASE WHEN b.s_end >= b.end_ms THEN b.s_end ELSE b.end_ms END AS covered_end_ms,
+       CASE WHEN b.s_end >= b.end_ms THEN b.s_at ELSE {AS_OF_MS} END::BIGINT AS computed_at_ms
+FROM b
+LEFT JOIN c1 ON c1.device_id = b.device_id AND c1.cond_key = b.cond_key AND c1.start_ms = b.start_ms
+LEFT JOIN c2 ON c2.device_id = b.device_id AND c2.cond_key = b.cond_key AND c2.start_ms = b.start_ms
+LEFT JOIN c3 ON c3.device_id = b.device_id AND c3.cond_key = b.cond_key AND c3.start_ms = b.start_ms
+"""
