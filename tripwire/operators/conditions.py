@@ -46,11 +46,10 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
 
 def local_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a small rule-derived table once as a local relation.
+    """Materialise a small rule-derived table once from its fetched rows.
 
     The rows are fetched once (the table is bounded by the rule set, and the
-    limit is checked); later plans see its exact size, and filters and
-    projections on it are folded at planning time instead of running jobs.
+    limit is checked) and the table carries its checked size for ``small``.
     A table above the limit stays distributed.
     """
     rows = df.limit(limit + 1).collect()
@@ -200,8 +199,8 @@ def build_conditions(rules: DataFrame, count_trailing: str = TRAILING_AS_STORED,
 
     The normalised condition rows (``rule_conditions``) and the profile
     requirements are fetched once, after a row-limit check; the condition
-    tables are then local relations of known size, so later plans broadcast
-    them without further jobs.  ``count_trailing`` / ``step_trailing`` choose
+    tables are built from those rows and carry their checked size, so later
+    plans broadcast them without further jobs.  ``count_trailing`` / ``step_trailing`` choose
     how ``trailing_ms`` is read; ``use_ranges=False`` drops step ranges.
     """
     spark = rules.sparkSession
