@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.functions.atoms import DAY_MS, PROPS_TYPE
+from tripwire.functions.atoms import DAY_MS
 from tripwire.operators.conditions import (
-    TRAILING_AS_STORED,
     TRAILING_DEFAULTED,
     TRAILING_IGNORED,
     ConditionSet,
