@@ -83,8 +83,8 @@ def sorted_entries(props: Column) -> Column:
 
 
 def utc_day(ts_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.to_date(F.timestamp_millis(ts_ms))
+    """UTC calendar date of an epoch-millisecond time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ts_ms / F.lit(DAY_MS)).cast("int"))
 
 
 def bucket_of(ts_ms: Column, width_ms: Column) -> Column:

@@ -201,7 +201,7 @@ def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = topic.distinct_records(_messages(spark, base_dir), topic.RECORD_TOPIC)
     parsed = topic.parsed_records(recs).where(F.col("ev.reason").isNull())
     lag = (F.unix_millis("received_at") - F.col("ev.ts_ms"))
-    x = parsed.select(F.to_date("received_at").alias("day"), lag.alias("lag"))
+    x = parsed.select(utc_day(F.unix_millis("received_at")).alias("day"), lag.alias("lag"))
     return x.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("lag") > 3600000).alias("late_1h"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.functions.atoms import DAY_MS
+from tripwire.functions.atoms import DAY_MS, utc_day
 from tripwire.operators.conditions import (
     TRAILING_DEFAULTED,
     TRAILING_IGNORED,
@@ -272,7 +272,7 @@ def join_trigger_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches and distinct matching devices per rule and UTC day."""
     m = rule_match(spark, base_dir)
-    return (m.groupBy("rule_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day"))
+    return (m.groupBy("rule_id", utc_day(F.col("ts_ms")).alias("day"))
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.count_distinct("device_id").alias("devices")))
 
