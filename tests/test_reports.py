@@ -59,3 +59,19 @@ def test_export_matches_round_trip(spark, data_dir):
     want = sorted((r["rule_id"], r["rule_id"], r["device_id"], r["device_id"], r["ts_ms"], r["seq"])
                   for r in rule_eval.rule_match(spark, base).collect())
     assert back == want and back
+
+
+def test_clean_stations(spark):
+    # Made-up station rows with the defects the cleaner handles.
+    schema = ("id bigint, gd_id string, name string, type string, type_code string, province_name string, "
+              "city_name string, adname string, address string, lng double, lat double, tel string, "
+              "create_time string, update_time string, location string")
+    rows = [(1, "g1", "  North Hub ", "t", "c", "p", "c", "a", "addr", 120.5, 30.25, "111;222",
+             "2024/01/02 03:04:05", None, "30.25,120.5"),
+            (2, "g2", "South", "t", "c", "p", "c", "a", "addr", 121.0, 31.0, None,
+             "2024-01-02 03:04:05", "2024-02-01 00:00:00", "121.0,31.0")]
+    out = {r["id"]: r for r in reports.clean_stations(spark.createDataFrame(rows, schema)).collect()}
+    assert out[1]["name"] == "North Hub" and out[1]["tels"] == ["111", "222"]
+    assert out[1]["location_swapped"] and (out[1]["location_lng"], out[1]["location_lat"]) == (120.5, 30.25)
+    assert out[1]["created_at"] == out[2]["created_at"] and out[1]["updated_at"] is None
+    assert not out[2]["location_swapped"] and out[2]["tels"] == []
