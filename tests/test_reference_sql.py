@@ -45,3 +45,20 @@ def test_matches_reference(spark, data_dir, name):
     names = [d[0] for d in rel.description]
     exp = Counter(tuple(_norm(r[names.index(c)]) for c in cols) for r in rel.fetchall())
     assert got == exp
+
+
+def test_rules_do_not_depend_on_each_other(spark, data_dir):
+    """Evaluating rules together gives each rule exactly the rows it gets alone."""
+    from pyspark.sql import functions as F
+
+    from tripwire.sources.archive import read_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    history = read_table(spark, base, "event_history")
+    rules = read_table(spark, base, "rules")
+    profiles = read_table(spark, base, "device_profiles")
+    together = rule_eval.match_rules(history, rules, profiles).collect()
+    ids = [r["rule_id"] for r in rules.select("rule_id").collect()]
+    for rid in ids:
+        alone = rule_eval.match_rules(history, rules.where(F.col("rule_id") == rid), profiles).collect()
+        assert sorted(r["seq"] for r in alone) == sorted(r["seq"] for r in together if r["rule_id"] == rid)
