@@ -185,7 +185,7 @@ def _identity(value):
 
 
 def _local(spark, rows: list, schema: str) -> DataFrame:
-    df = spark.createDataFrame(rows, schema)
+    df = spark.createDataFrame(rows, schema, verifySchema=False)
     df._checked_rows = len(rows)
     return df
 

@@ -187,13 +187,11 @@ def _step_state(rows: DataFrame, n_max: int) -> DataFrame:
             prev = F.col(f"ld{i - 1}")
             dl = F.max(F.when(flag[i] & prev.isNotNull(), F.least(prev, limit[i]))).over(run)
         df = df.select("*", *reach, dl.alias(f"d{i}"))
-    for s in range(n_max):
-        df = df.withColumn(f"p{s}", sum((F.col(f"r{s}_{i}") for i in range(s + 1, n_max + 1)),
-                                        F.lit(0)))
-    df = df.withColumn("trail_step", sum(
-        (F.coalesce((F.col(f"d{i}") >= F.col("ts_ms")).cast("int"), F.lit(0))
-         for i in range(1, n_max + 1)), F.lit(0)))
-    return df
+    progress = [sum((F.col(f"r{s}_{i}") for i in range(s + 1, n_max + 1)), F.lit(0)).alias(f"p{s}")
+                for s in range(n_max)]
+    trail_step = sum((F.coalesce((F.col(f"d{i}") >= F.col("ts_ms")).cast("int"), F.lit(0))
+                      for i in range(1, n_max + 1)), F.lit(0)).alias("trail_step")
+    return df.select("*", *progress, trail_step)
 
 
 def _with_bucket_summaries(state: DataFrame, n_max: int, keep: Sequence[str]) -> DataFrame:
@@ -227,7 +225,7 @@ def _carry_steps(small: DataFrame, n_max: int, start: DataFrame | None) -> DataF
         seed = F.lit(0)
     order = Window.partitionBy("device_id", "cid").orderBy("bucket", "part")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = small.withColumn("seed", seed)
+    df = small.select("*", seed.alias("seed"))
     for i in range(1, n_max + 1):
         if i > 1:
             df = df.select("*", F.lag(f"r{i - 1}", 1).over(order).alias(f"lr{i - 1}"))
@@ -236,9 +234,9 @@ def _carry_steps(small: DataFrame, n_max: int, start: DataFrame | None) -> DataF
         for k in range(i):
             moves = moves | (prev[k] & (F.col(f"tr{k}") >= i))
         hit = ((F.col("part") == 1) & moves).cast("int")
-        df = df.withColumn(f"r{i}", F.greatest((F.col("seed") >= i).cast("int"),
-                                                F.coalesce(F.max(hit).over(run), F.lit(0))))
-    return df.withColumn("carry", sum((F.col(f"r{i}") for i in range(1, n_max + 1)), F.lit(0)))
+        df = df.select("*", F.greatest((F.col("seed") >= i).cast("int"),
+                                       F.coalesce(F.max(hit).over(run), F.lit(0))).alias(f"r{i}"))
+    return df.select("*", sum((F.col(f"r{i}") for i in range(1, n_max + 1)), F.lit(0)).alias("carry"))
 
 
 def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str],
