@@ -22,13 +22,16 @@ explicitly:
   each hit is also placed in the next bucket, with an expiry row at
   ``ts_ms + L + 1`` that cancels it, so one running sum is exact;
 * sequences without trailing periods: each bucket's effect is a transition
-  function on the step reached (an array of ``n + 1`` ints), folded in
-  bucket order from a per-bucket summary;
+  function on the step reached (``tr{s}``: the step at the bucket's end when
+  it starts at step ``s``), composed in bucket order;
 * sequences with trailing periods: the same halo as trailing counts; each
   step keeps the latest deadline by which a chain through it stays valid.
 
-Per-bucket summaries hold one row per device, condition and bucket, so they
-are bounded by the time span, not by the events of a hot device.
+The summaries travel as one row per device, condition and bucket together
+with the probes, through a second, small shuffle on ``(device_id, cid)``
+where running windows turn them into each probe's carry.  No branch reads
+the hits twice, and the second shuffle is bounded by probes plus buckets
+(the time span), not by the events of a hot device.
 """
 
 from __future__ import annotations
