@@ -185,12 +185,16 @@ def project_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_gate_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule, how many triggers survive the profile, count and sequence gates."""
     history, rules, profiles = _inputs(spark, base_dir)
-    v = trigger_verdicts(valid_events(history), rules, profiles, gate_first=False)
-    agg = v.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("triggers"),
-        F.count_if("profile_ok").alias("after_profile"),
-        F.count_if(F.col("profile_ok") & F.col("counts_ok")).alias("after_counts"),
-        F.count_if(F.col("profile_ok") & F.col("counts_ok") & F.col("seq_ok")).alias("matches"))
+    events = valid_events(history)
+    # Later gates only count profile-passing triggers, so only those are evaluated.
+    v = trigger_verdicts(events, rules, profiles, gate_first=True)
+    gated = v.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("after_profile"),
+        F.count_if(F.col("counts_ok")).alias("after_counts"),
+        F.count_if(F.col("counts_ok") & F.col("seq_ok")).alias("matches"))
+    total = rule_triggers(events, build_conditions(rules)).groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("triggers"))
+    agg = total.join(gated, "rule_id", "left")
     return rules.select("rule_id").join(agg, "rule_id", "left").select(
         "rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                      for c in ("triggers", "after_profile", "after_counts", "matches")])
