@@ -53,11 +53,10 @@ def rule_triggers(events: DataFrame, cs: ConditionSet) -> DataFrame:
 
 
 def count_probes(triggers: DataFrame, cs: ConditionSet, min_threshold: int | None = None) -> DataFrame:
-    atoms = cs.count_atoms
+    probes = triggers.join(small(cs.count_atoms), "rule_id")
     if min_threshold is not None:
-        atoms = atoms.where(F.col("threshold") >= min_threshold)
-    return triggers.join(small(atoms), "rule_id").select(
-        "device_id", "cid", "ts_ms", "seq", "trail", "rule_id", "atom_idx", "threshold")
+        probes = probes.where(F.col("threshold") >= min_threshold)
+    return probes.select("device_id", "cid", "ts_ms", "seq", "trail", "rule_id", "atom_idx", "threshold")
 
 
 def seq_probes(triggers: DataFrame, cs: ConditionSet) -> DataFrame:
