@@ -3,19 +3,22 @@
 Jobs never pick a machine-local temporary folder: anything written between
 stages (stream checkpoints, job outputs, staged versions) goes under the
 shared folder named by ``spark.checkpoint.dir``.  The caller's session decides
-it; ``scratch_root`` only falls back to a fresh temporary folder when the
-setting is absent, which is the case in local tests.
+it.  Only a session that runs on one machine (master ``local``) may leave it
+unset and gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders made for single-machine sessions, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -42,16 +45,13 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs and checkpoints.
-
-    Reads ``spark.checkpoint.dir`` from the session; sets it to a new
-    temporary folder only when it is unset (local tests).
-    """
+    """Shared folder for job outputs and checkpoints: ``spark.checkpoint.dir`` of the session."""
     current = spark.conf.get(CHECKPOINT_KEY, None)
+    if not current and re.match(r"local(\[|$)", spark.sparkContext.master):
+        app = spark.sparkContext.applicationId
+        current = _LOCAL_ROOTS.get(app) or _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="tripwire-"))
     if not current:
-        current = tempfile.mkdtemp(prefix="tripwire-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-        spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd"))
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     return current
 
 
