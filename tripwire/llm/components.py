@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     partial aggregation and skew joins split it.
     """
     links = links.toDF("a", "b").where("a is not null and b is not null and a != b")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links, before = saved(links, name), None
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         before = now
         both = links.union(links.select("b", "a"))
         large = _star(both, name).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.where("a != b").distinct()
+        large = large.where("a != b")
         small = _star(large, name)
         small = small.select("b", "least").where("b != least").union(small.select("a", "least"))
         links = saved(small.toDF("a", "b").distinct(), name)

@@ -5,8 +5,8 @@ Each document's shingle set is hashed once.  The hash range is cut into
 another one that its own probe sequence finds (optimal densification), so short
 texts get full signatures.  Signatures are cut into bands; documents that agree
 in a band share a bucket.  A bucket sends two links per member, to its hubs,
-never all pairs.  Links are then confirmed on the full shingle sets, buckets
-whose members ended in different components get other hubs, and this goes on
+never all pairs.  Links are then confirmed on the full shingle sets.  Members
+that ended outside their bucket's largest component are compared with other hubs,
 until a round confirms no new link.
 
 With 32 bands of 4 bins, a pair of similarity 0.8 misses every bucket with a
@@ -30,8 +30,8 @@ from tripwire.llm.words import Words, mix, shingle_sets, slices
 BINS, BAND = 128, 4
 #: Pairs whose signatures agree in fewer bins than this share are not checked on full sets. At a similarity of 0.8 the share is 0.8 with a deviation of 0.035.
 SURE = 0.6
-#: Members of a bucket that all others are compared with in one round.
-HUBS = 2
+#: Members of a bucket's largest component that each other member is compared with in a later round.
+HUBS = 4
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -125,6 +125,45 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
             .join(table.select(F.col("node").alias("b"), F.col(value).alias("y")), "b"))
 
 
+def _hub_pairs(members: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` to check next: members of each bucket with its hubs.
+
+    At first a bucket's hubs are the members that come first in two fixed orders, so
+    that large groups meet around few hubs.  Later only members outside the bucket's
+    largest component are left to compare: with ``HUBS``
+    random members of that component, and with a random one of their own kind.
+    """
+    if components is None:
+        order = [F.struct(F.xxhash64("node", F.lit(k)), "node") for k in range(2)]
+        hubs = members.groupBy("bucket").agg(F.array(*[F.min(o)["node"] for o in order]).alias("hubs"))
+        pairs = members.join(hubs, "bucket").select("node", F.explode("hubs").alias("hub")).where("node != hub")
+    else:
+        sizes = components.groupBy("component").agg((-F.count("*")).alias("size"))
+        known = components.join(sizes, "component")
+        here = (members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                .withColumn("size", F.coalesce("size", F.lit(-1))))
+        orders = [F.xxhash64("node", "bucket", F.lit(HUBS * turn + k)) for k in range(HUBS)]
+        lead = here.groupBy("bucket").agg(F.array(*[F.min(F.struct("size", "component", o.alias("order"), "node")) for o in orders]).alias("lead"))
+        rest = saved(here.join(lead, "bucket").where("component != lead[0].component")
+                     .select("bucket", "node", "component", orders[0].alias("order"), F.col("lead.node").alias("hubs")), "minhash-rest")
+        own = rest.groupBy("bucket").agg(F.min(F.struct("order", "node", "component")).alias("own"))
+        among = rest.join(own, "bucket").where("component != own.component").select("node", F.col("own.node").alias("hub"))
+        pairs = rest.select("node", F.explode("hubs").alias("hub")).union(among)
+    return pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+
+
+def _extended(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after adding ``links``; only the components that these touch are contracted."""
+    if components is None:
+        return connected_components(links)
+    for end in ("a", "b"):
+        links = (links.join(components.toDF(end, "root"), end, "left")
+                 .withColumn(end, F.coalesce("root", end)).drop("root"))
+    moved = connected_components(links.select("a", "b")).toDF("component", "root")
+    kept = components.join(moved, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    return kept.union(moved.join(components, moved["component"] == components["node"], "left_anti").select("component", "root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate groups of ``docs(doc_id, text)``; other columns are ignored.
 
@@ -147,32 +186,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     one = saved(sketches.join(members.select("node").distinct(), "node", "left_semi")
                 .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "minhash-nodes")
 
-    links = components = tried = None
-    turn = 0
+    components, turn = None, 0
     while True:
-        here = members if components is None else (
-            members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        member = [c for c in here.columns if c != "bucket"]
-        hubs = here.groupBy("bucket").agg(F.array(*[
-            F.min(F.struct(F.xxhash64("node", F.lit(turn + k)).alias("order"), *member)) for k in range(HUBS)]).alias("hubs"))
-        pairs = here.join(hubs, "bucket").withColumn("hub", F.explode("hubs")).where("node != hub.node" if components is None else "component != hub.component")
-        pairs = pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = _hub_pairs(members, components, turn)
         pairs = saved(_with_both(pairs, one, "sketch").mapInArrow(_alike, "a long, b long"), "minhash-pairs")
         if pairs.isEmpty():
             break
-        tried = pairs if tried is None else tried.union(pairs)
         needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one, "node")
-                       .select("doc_id").distinct(), "minhash-ids")
+                       .select("doc_id"), "minhash-ids")
         sets = saved(keep_ids(docs, needed, "doc_id").mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
                      .dropDuplicates(["node"]), "minhash-sets")
         found = saved(_with_both(pairs, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long"), "minhash-links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        turn += HUBS
+        components = saved(_extended(components, found), "minhash-components")
+        turn += 1
 
     grouped = sketches.select("doc_id", "n_shingles", "node")
     if components is None:
