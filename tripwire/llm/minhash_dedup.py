@@ -4,7 +4,7 @@ Each document's shingle set is hashed once.  The hash range is cut into
 ``BINS`` bins and a bin keeps its smallest hash; an empty bin borrows from
 another one that its own probe sequence finds (optimal densification), so short
 texts get full signatures.  Signatures are cut into bands; documents that agree
-in a band share a bucket.  A bucket sends two links per member, to its hubs,
+in a band share a bucket.  A bucket sends one link per member, to its hub,
 never all pairs.  Links are then confirmed on the full shingle sets.  Members
 that ended outside their bucket's largest component are compared with other hubs,
 until a round confirms no new link.
@@ -29,7 +29,7 @@ from tripwire.llm.words import Words, mix, shingle_sets, slices
 
 BINS, BAND = 128, 4
 #: Pairs whose signatures agree in fewer bins than this share are not checked on full sets. At a similarity of 0.8 the share is 0.8 with a deviation of 0.035.
-SURE = 0.6
+SURE = 0.66
 #: Members of a bucket's largest component that each other member is compared with in a later round.
 HUBS = 4
 
@@ -128,15 +128,14 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 def _hub_pairs(members: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
     """Pairs ``(a, b)`` to check next: members of each bucket with its hubs.
 
-    At first a bucket's hubs are the members that come first in two fixed orders, so
-    that large groups meet around few hubs.  Later only members outside the bucket's
+    At first a bucket's hub is its smallest member, so that large groups meet around
+    few hubs (node numbers are hashes).  Later only members outside the bucket's
     largest component are left to compare: with ``HUBS``
     random members of that component, and with a random one of their own kind.
     """
     if components is None:
-        order = [F.struct(F.xxhash64("node", F.lit(k)), "node") for k in range(2)]
-        hubs = members.groupBy("bucket").agg(F.array(*[F.min(o)["node"] for o in order]).alias("hubs"))
-        pairs = members.join(hubs, "bucket").select("node", F.explode("hubs").alias("hub")).where("node != hub")
+        hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+        pairs = members.join(hubs, "bucket").where("node != hub").select("node", "hub")
     else:
         sizes = components.groupBy("component").agg((-F.count("*")).alias("size"))
         known = components.join(sizes, "component")
@@ -192,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = saved(_with_both(pairs, one, "sketch").mapInArrow(_alike, "a long, b long"), "minhash-pairs")
         if pairs.isEmpty():
             break
-        needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one, "node")
+        needed = saved(pairs.selectExpr("a node").union(pairs.selectExpr("b node")).distinct().join(one, "node")
                        .select("doc_id"), "minhash-ids")
         sets = saved(keep_ids(docs, needed, "doc_id").mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
                      .dropDuplicates(["node"]), "minhash-sets")
