@@ -59,37 +59,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared scratch root for one run."""
     path = os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
-
-
-_SHIPPED_KEY = "spark.tripwire.shippedPackage"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per session).
-
-    Python code that runs inside tasks (the stateful stream operator) is
-    pickled by reference, so executors need the package.  When the scratch
-    folder is a local path (local runs and tests) the package is zipped there
-    and added with ``addPyFile``; on a cluster folder it is expected to be
-    installed or passed with ``--py-files``.
-    """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
-        return
-    root = scratch_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        # A shared cluster folder: the package is expected on the executors
-        # already (installed, or passed with --py-files).
-        spark.conf.set(_SHIPPED_KEY, "true")
-        return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(root.removeprefix("file:"), f"tripwire-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set(_SHIPPED_KEY, "true")
