@@ -114,9 +114,10 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> Additive:
     """Fit the tables to rows of features and their labels (0 or 1)."""
     y, quantiles = np.asarray(y, float), lambda column, bins: np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1]))
     share = y.mean() if len(y) else 0.5
-    if not 0 < share < 1:
+    if not len(y) or not 0 < share < 1:
+        # Nothing to tell apart: every text gets the same score.
         empty = [np.zeros(0)] * len(FEATURES)
-        return Additive(empty, empty, 0.0 if share == 0.5 else 60 * share - 30, [np.zeros(1)] * len(FEATURES), {})
+        return Additive(empty, empty, 60 * share - 30, [np.zeros(1)] * len(FEATURES), {})
     edges = [quantiles(c, BINS) for c in x.T]
     coarse = [quantiles(c, PAIR_BINS) for c in x.T]
     fine = [np.searchsorted(e, c, "right") for e, c in zip(edges, x.T)]
