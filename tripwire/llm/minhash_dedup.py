@@ -10,7 +10,8 @@ that ended outside their bucket's largest component are compared with other hubs
 until a round confirms no new link.
 
 With 32 bands of 4 bins, a pair of similarity 0.8 misses every bucket with a
-chance of about 5 in 100 million.
+chance of about 5 in 100 million.  Signatures also decide which pairs go to the full
+check (``SURE``); there a pair of exactly 0.8 fails with a chance of about 5 in 100,000.
 """
 
 from __future__ import annotations
