@@ -33,8 +33,12 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic.read_messages(spark, f"{base_dir.rstrip('/')}/event_messages.parquet")
 
 
-def clean_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated, de-duplicated archive events: the input of every rule and count job."""
+def clean_history(spark: SparkSession, base_dir: str, drops_path: str | None = None) -> DataFrame:
+    """Validated, de-duplicated archive events: the input of every rule and count job.
+
+    The rows dropped for each reason are counted in a table at ``drops_path``.
+    """
+    archive.write_new_version(clean_history_drops(spark, base_dir), drops_path or new_run_dir(spark, "history-drops"))
     return clean_events(_history(spark, base_dir))
 
 
@@ -164,19 +168,23 @@ def approx_events_per_device_quantiles(spark: SparkSession, base_dir: str) -> Da
 # ---------------------------------------------------------------------------
 # topic jobs
 
-def ingest_json_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed events from the single-record topic (rejects via ``ingest_rejects``)."""
-    return topic.ingest_json_events(_messages(spark, base_dir))[0]
+def ingest_json_events(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed events from the single-record topic; invalid records go to a table at ``rejects_path``.
 
-
-def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected single records with msg_id, value and reason."""
-    return topic.ingest_json_events(_messages(spark, base_dir))[1]
+    Records are parsed once, into a stored table that both results are taken from.
+    """
+    records = topic.parsed_records(topic.distinct_records(_messages(spark, base_dir), topic.RECORD_TOPIC))
+    records = records.withColumn("value", F.when(F.col("ev.reason").isNotNull(), F.col("value")))
+    parsed = archive.write_new_version(records, new_run_dir(spark, "parsed-records"))
+    archive.write_new_version(topic.rejects_from_parsed(parsed), rejects_path or new_run_dir(spark, "rejected-records"))
+    return topic.events_from_parsed(parsed)
 
 
-def ingest_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed row per valid element of batch records."""
-    return topic.ingest_json_batches(_messages(spark, base_dir))[0]
+def ingest_json_batches(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """One typed row per valid element of batch records; the others go to a table at ``rejects_path``."""
+    parsed = archive.write_new_version(topic.parsed_elements(_messages(spark, base_dir)), new_run_dir(spark, "parsed-elements"))
+    archive.write_new_version(topic.element_rejects(parsed), rejects_path or new_run_dir(spark, "rejected-elements"))
+    return topic.element_events(parsed)
 
 
 def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,8 +221,8 @@ def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_events_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean archive events as JSON messages in the topic's wire format, keyed by device.
 
-    Ingesting the messages gives the same events back.  When ``out_dir`` is
-    given, the messages are also written there as text lines.
+    Ingesting the messages gives the same events back.  They are written to
+    ``out_dir`` as text lines.
     """
     ev = clean_events(_history(spark, base_dir), columns=archive.ENVELOPE_COLUMNS)
     fields = []
@@ -225,8 +233,7 @@ def export_events_json(spark: SparkSession, base_dir: str, out_dir: str | None =
         fields.append(c.alias(wire))
     fields.append(F.col("properties").alias("properties"))
     msgs = ev.select("seq", "device_id", F.to_json(F.struct(*fields)).alias("value"))
-    if out_dir:
-        msgs.select("value").write.mode("errorifexists").text(out_dir)
+    msgs.select("value").write.mode("errorifexists").text(out_dir or new_run_dir(spark, "event-messages"))
     return msgs
 
 

@@ -36,7 +36,8 @@ from tripwire.operators.matching import (
 )
 from tripwire.operators.progress import running_counts, sequence_progress
 from tripwire.plans.sql_parts import CLEAN_EVENTS, in_range, props_ok
-from tripwire.sources.archive import clean_events, is_clean, read_table
+from tripwire.session import new_run_dir
+from tripwire.sources.archive import clean_events, is_clean, read_table, write_new_version
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
 
@@ -292,17 +293,17 @@ def approx_rule_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_matches_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Matches as JSON messages keyed by device, for downstream campaign actions.
 
-    When ``out_dir`` is given the messages are also written there as text
-    (key and value per line as JSON), the offline stand-in for a topic.
+    The messages are written to ``out_dir`` as text (key and value per line as
+    JSON), the offline stand-in for a topic.
     """
     m = rule_match(spark, base_dir)
     msgs = m.select("rule_id", "seq", F.col("device_id").alias("key"),
                     F.to_json(F.struct(F.col("rule_id").alias("ruleId"),
                                        F.col("device_id").alias("deviceId"),
                                        F.col("ts_ms").alias("timeStamp"))).alias("value"))
-    if out_dir:
-        msgs.select(F.to_json(F.struct("key", "value")).alias("value")).write.mode(
-            "errorifexists").text(out_dir)
+    msgs = write_new_version(msgs, new_run_dir(spark, "match-messages"))
+    msgs.select(F.to_json(F.struct("key", "value")).alias("value")).write.mode(
+        "errorifexists").text(out_dir or new_run_dir(spark, "match-topic"))
     return msgs
 
 

@@ -236,10 +236,12 @@ def _tables(spark: SparkSession, base_dir: str):
             read_table(spark, base_dir, "rules"))
 
 
-def summary_refresh(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
-    """Nightly refresh: every summarisable condition recomputed from the archive up to the cut-off."""
+def summary_refresh(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS,
+                    out_path: str | None = None) -> DataFrame:
+    """Nightly refresh: every summarisable condition recomputed up to the cut-off, written as a new version."""
     history, _, rules = _tables(spark, base_dir)
-    return refresh_rows(history, rules, as_of_ms).select(*SUMMARY_COLS)
+    fresh = refresh_rows(history, rules, as_of_ms).select(*SUMMARY_COLS)
+    return archive.write_new_version(fresh, out_path or new_run_dir(spark, "refreshed-summaries"))
 
 
 def summary_upsert(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS,

@@ -1,33 +1,21 @@
 """The event topic: raw JSON records to typed events plus a reject table.
 
 Records come from two topics: ``action_log`` (one JSON object per record) and
-``action_log_batch`` (a JSON array of event objects).  Each envelope field is
-parsed as text and typed afterwards, so one odd field never turns a whole
-record into a parse failure; property values that are JSON numbers keep their
-JSON text.  The same column logic serves batch reads and streams.
+``action_log_batch`` (a JSON array of event objects).  Their text is read strictly (see
+``event_json``).  The same columns serve batch reads and streams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.functions.atoms import PROPS_TYPE
+from tripwire.sources.event_json import WIRE_FIELDS, parse_elements, parse_event
 
 RECORD_TOPIC = "action_log"
 BATCH_TOPIC = "action_log_batch"
 
-# Wire names of the event envelope, in wire order, with our column names.
-WIRE_FIELDS = [
-    ("account", "account"), ("appId", "app_id"), ("appVersion", "app_version"),
-    ("carrier", "carrier"), ("deviceId", "device_id"), ("deviceType", "device_type"),
-    ("ip", "ip"), ("latitude", "latitude"), ("longitude", "longitude"),
-    ("netType", "net_type"), ("osName", "os_name"), ("osVersion", "os_version"),
-    ("releaseChannel", "release_channel"), ("resolution", "resolution"),
-    ("sessionId", "session_id"), ("timeStamp", "ts_ms"), ("eventId", "event_type"),
-]
-
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("topic", T.StringType()),
@@ -37,55 +25,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-_CORRUPT = "_corrupt_record"
-_WIRE_SCHEMA = T.StructType(
-    [T.StructField(w, T.StringType()) for w, _ in WIRE_FIELDS]
-    + [T.StructField("properties", PROPS_TYPE), T.StructField(_CORRUPT, T.StringType())]
-)
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-EVENT_COLUMNS = [
-    "seq", "account", "app_id", "app_version", "carrier", "device_id", "device_type", "ip",
-    "latitude", "longitude", "net_type", "os_name", "os_version", "release_channel",
-    "resolution", "session_id", "ts_ms", "event_type", "properties",
-]
-
-
-def _is_object_text(value: Column) -> Column:
-    return F.coalesce(F.ltrim(value).startswith("{"), F.lit(False))
-
-
-def parse_event(value: Column) -> Column:
-    """Parse one JSON event object into a struct of typed fields plus ``reason``.
-
-    ``reason`` is null for a valid event, else the first of ``bad_json``
-    (not a JSON object), ``missing_device``, ``missing_type``, ``missing_time``
-    (timeStamp absent, null, or not an integer written as a number or a
-    string of digits).
-    """
-    rec = F.from_json(value, _WIRE_SCHEMA, _JSON_OPTS)
-    ts_text = rec["timeStamp"]
-    ts_ok = ts_text.isNotNull() & ts_text.rlike("^[0-9]{1,18}$")
-    device = rec["deviceId"]
-    etype = rec["eventId"]
-    bad = (~_is_object_text(value)) | rec.isNull() | rec[_CORRUPT].isNotNull()
-    reason = (
-        F.when(bad, "bad_json")
-        .when(device.isNull() | (device == ""), "missing_device")
-        .when(etype.isNull() | (etype == ""), "missing_type")
-        .when(~ts_ok, "missing_time")
-    )
-    fields = []
-    for wire, ours in WIRE_FIELDS:
-        c = rec[wire]
-        if ours in ("latitude", "longitude"):
-            c = c.try_cast("double")
-        elif ours == "ts_ms":
-            c = F.when(ts_ok, ts_text.try_cast("bigint"))
-        fields.append(c.alias(ours))
-    fields.append(rec["properties"].alias("properties"))
-    fields.append(reason.alias("reason"))
-    return F.struct(*fields)
+EVENT_COLUMNS = ["seq", *[ours for _, ours in WIRE_FIELDS], "properties"]
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -130,12 +70,35 @@ BATCH_COLUMNS = ["msg_id", "pos", "device_id", "ts_ms", "event_type", "session_i
                  "net_type", "properties"]
 
 
-def _batch_elements(messages: DataFrame) -> DataFrame:
-    records = distinct_records(messages, BATCH_TOPIC)
-    arr = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
-    is_array = F.coalesce(F.ltrim(F.col("value")).startswith("["), F.lit(False)) & arr.isNotNull()
-    return records.select("msg_id", "topic", "value", is_array.alias("is_array"),
-                          F.when(is_array, arr).alias("elements"))
+def parsed_elements(messages: DataFrame) -> DataFrame:
+    """Elements of batch records with their place, parsed event and reject reason.
+
+    A record that is not a JSON array gives one row without a place, with reason
+    ``not_array``; an empty array gives none.  ``value`` is the rejected text.
+    """
+    records = distinct_records(messages, BATCH_TOPIC).select(
+        "msg_id", "topic", "value", parse_elements("value").alias("elements"))
+    whole = F.col("elements").isNull()
+    rows = (records.select("msg_id", "topic", F.when(whole, F.col("value")).alias("record"), whole.alias("whole"),
+                           F.posexplode_outer("elements").alias("pos", "element"))
+            .where("whole or pos is not null")
+            .select("*", parse_event("element").alias("ev")))
+    # An element that is not an object has no fields: it lacks a device.
+    reason = (F.when(F.col("whole"), "not_array").when(F.col("ev.reason") == "bad_json", "missing_device")
+              .otherwise(F.col("ev.reason")))
+    return rows.select("msg_id", "topic", "pos", "ev", reason.alias("reason"),
+                       F.when(reason.isNotNull(), F.coalesce("record", "element")).alias("value"))
+
+
+def element_events(parsed: DataFrame) -> DataFrame:
+    """Valid parsed elements as typed events."""
+    return parsed.where("reason is null").select(
+        "msg_id", "pos", *[F.col(f"ev.{c}").alias(c) for c in BATCH_COLUMNS[2:]])
+
+
+def element_rejects(parsed: DataFrame) -> DataFrame:
+    """Rejected batch records and elements: ``msg_id``, ``topic``, ``pos``, ``value``, ``reason``."""
+    return parsed.where("reason is not null").select("msg_id", "topic", "pos", "value", "reason")
 
 
 def ingest_json_batches(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,21 +108,8 @@ def ingest_json_batches(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected whole as ``not_array``; an empty array gives nothing; each
     element is validated as a single event and rejected on its own.
     """
-    recs = _batch_elements(messages)
-    not_array = recs.where(~F.col("is_array")).select(
-        "msg_id", "topic", F.lit(None).cast("int").alias("pos"), "value",
-        F.lit("not_array").alias("reason"))
-    elems = recs.where(F.col("is_array")).select(
-        "msg_id", "topic", F.posexplode("elements").alias("pos", "element"))
-    parsed = elems.select("msg_id", "topic", F.col("pos").cast("int").alias("pos"), "element",
-                          parse_event(F.coalesce(F.col("element"), F.lit("null"))).alias("ev"))
-    # An element that is not an object has no fields: it lacks a device.
-    reason = F.when(F.col("ev.reason") == "bad_json", "missing_device").otherwise(F.col("ev.reason"))
-    events = parsed.where(reason.isNull()).select(
-        "msg_id", "pos", *[F.col(f"ev.{c}").alias(c) for c in BATCH_COLUMNS[2:]])
-    bad_elems = parsed.where(reason.isNotNull()).select(
-        "msg_id", "topic", "pos", F.col("element").alias("value"), reason.alias("reason"))
-    return events, not_array.unionByName(bad_elems)
+    parsed = parsed_elements(messages)
+    return element_events(parsed), element_rejects(parsed)
 
 
 def reject_report(messages: DataFrame) -> DataFrame:
