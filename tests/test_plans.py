@@ -1,6 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import os
+import re
 
 from tripwire.plans import reports, rule_eval
 
@@ -23,8 +24,13 @@ def test_rule_match_plan(spark, data_dir):
     assert "hashpartitioning(device_id" in plan and "bucket" in plan
     # Event types named by the rules reach the Parquet scan.
     assert "PushedFilters: [" in plan and "In(event_type" in plan
-    # One big exchange per condition family (counts, sequences).
-    assert plan.count("REPARTITION_BY_COL") == 2
+    # Per condition family (counts, sequences) one big exchange for probes and one for bucket summaries.
+    assert plan.count("REPARTITION_BY_COL") == 4
+    # Windows over a device's whole time hold bucket summaries, no triggers.
+    windows = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]\nArguments: .*, \[(.*?)\], \[.*?\]\n", plan)
+    whole = [columns for columns, keys in windows if "bucket#" not in keys]
+    assert whole and len(whole) < len(windows)
+    assert not any("seq#" in columns or "rule_id#" in columns for columns in whole)
 
 
 def test_scan_history_pushes_filters(spark, data_dir):

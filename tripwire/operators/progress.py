@@ -27,11 +27,11 @@ explicitly:
 * sequences with trailing periods: the same halo as trailing counts; each
   step keeps the latest deadline by which a chain through it stays valid.
 
-The summaries travel as one row per device, condition and bucket together
-with the probes, through a second, small shuffle on ``(device_id, cid)``
-where running windows turn them into each probe's carry.  No branch reads
-the hits twice, and the second shuffle is bounded by probes plus buckets
-(the time span), not by the events of a hot device.
+Only these summaries, one row per device, condition and bucket, are brought
+together by ``(device_id, cid)``; what they add up to is joined back to the
+probes of each bucket.  So no task holds all triggers of a hot device, and no
+window is longer than a bucket's rows or a device's buckets (the time span).
+The price is a second, narrower pass over the hits for the summaries.
 """
 
 from __future__ import annotations
@@ -57,8 +57,9 @@ def _ordered() -> Window:
     return Window.partitionBy(*_KEYS).orderBy("ts_ms", "sort_seq", "kind")
 
 
-def _bucket_all() -> Window:
-    return Window.partitionBy(*_KEYS)
+def _by_bucket() -> Window:
+    """One device's summary rows of one condition, in time order."""
+    return Window.partitionBy("device_id", "cid").orderBy("bucket")
 
 
 def _shuffle_once(rows: DataFrame, dedupe_keys: Sequence[str]) -> DataFrame:
@@ -115,20 +116,12 @@ def running_counts(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str]
         F.col("seq").alias("sort_seq"), F.lit(PROBE).alias("kind"), F.lit(0).alias("weight"))
     rows = hit_rows.unionByName(probe_rows, allowMissingColumns=True)
     rows = _shuffle_once(rows, ["seq", "kind", *probe_keys])
+    within = rows.select("*", F.sum("weight").over(_running()).alias("within")).where(F.col("kind") == PROBE)
     fixed_hit = ((F.col("kind") == HIT) & F.col("trail").isNull()).cast("long")
-    rows = rows.select("*", F.sum("weight").over(_running()).alias("within"),
-                       F.sum(fixed_hit).over(_bucket_all()).alias("btotal"),
-                       (F.row_number().over(_ordered()) == 1).alias("first"))
-    # Probes plus one summary row per bucket: small, and keyed by (device, cid).
-    parts = F.array_compact(F.array(F.when(F.col("kind") == PROBE, F.lit(0)),
-                                    F.when(F.col("first"), F.lit(1))))
-    small = rows.select("device_id", "cid", "bucket", "ts_ms", "seq", "trail", *payload,
-                        "within", "btotal", F.explode(parts).alias("part"))
-    earlier = (Window.partitionBy("device_id", "cid").orderBy("bucket", "part")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    small = small.withColumn("carry", F.sum(F.when(F.col("part") == 1, F.col("btotal"))
-                                            .otherwise(F.lit(0))).over(earlier))
-    return small.where(F.col("part") == 0).select(
+    earlier = _by_bucket().rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy(*_KEYS).agg(F.sum(fixed_hit).alias("total")).select(
+        *_KEYS, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carry"))
+    return within.join(carry, _KEYS).select(
         "device_id", "cid", "ts_ms", "seq", "trail", *payload,
         (F.col("within") + F.col("carry")).cast("bigint").alias("cnt"))
 
@@ -197,49 +190,35 @@ def _step_state(rows: DataFrame, n_max: int) -> DataFrame:
     return df.select("*", *progress, trail_step)
 
 
-def _with_bucket_summaries(state: DataFrame, n_max: int, keep: Sequence[str]) -> DataFrame:
-    """Probe rows plus one summary row per bucket of each sequence without trailing periods.
+def _carried_steps(state: DataFrame, n_max: int, start: DataFrame | None) -> DataFrame:
+    """Per bucket of each sequence without trailing periods: the step at its start and at its end.
 
-    A summary row carries the bucket's transition: ``tr{s}`` is the step
-    reached at the bucket's end when it starts at step ``s``.  Output is
-    small (probes and buckets) and is keyed by (device_id, cid).
-    """
-    trs = [(F.lit(s) + F.max(f"p{s}").over(_bucket_all())).cast("int").alias(f"tr{s}")
-           for s in range(n_max)]
-    state = state.select("*", *trs, (F.row_number().over(_ordered()) == 1).alias("first"))
-    parts = F.array_compact(F.array(F.when(F.col("kind") == PROBE, F.lit(0)),
-                                    F.when(F.col("first") & F.col("fixed"), F.lit(1))))
-    return state.select(*keep, *[f"p{s}" for s in range(n_max)], *[f"tr{s}" for s in range(n_max)],
-                        F.explode(parts).alias("part"))
-
-
-def _carry_steps(small: DataFrame, n_max: int, start: DataFrame | None) -> DataFrame:
-    """Step reached at each row from the bucket summaries before it (``carry``).
-
-    ``r{i}`` (step ``i`` reached) turns on at the first bucket whose
+    A bucket's transition ``tr{s}`` is the step reached at its end when it starts
+    at step ``s``.  ``r{i}`` (step ``i`` reached) turns on at the first bucket whose
     transition takes some reached step ``s < i`` to ``i`` or beyond; since a
     bucket's transition never lowers a higher starting step, this equals
     composing the transitions in bucket order.  ``start`` seeds reached steps.
+    Returns the bucket keys with ``carry`` and ``reached``.
     """
+    df = state.where("fixed").groupBy(*_KEYS).agg(
+        *[(F.lit(s) + F.max(f"p{s}")).cast("int").alias(f"tr{s}") for s in range(n_max)])
+    seed = F.lit(0)
     if start is not None:
-        small = small.join(start.select("device_id", "cid", "start_step"), ["device_id", "cid"], "left")
+        df = df.join(start.select("device_id", "cid", "start_step"), ["device_id", "cid"], "left")
         seed = F.coalesce(F.col("start_step").cast("int"), F.lit(0))
-    else:
-        seed = F.lit(0)
-    order = Window.partitionBy("device_id", "cid").orderBy("bucket", "part")
+    order = _by_bucket()
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = small.select("*", seed.alias("seed"))
+    df = df.select("*", seed.alias("seed"))
+    before = [F.lit(True)]
     for i in range(1, n_max + 1):
-        if i > 1:
-            df = df.select("*", F.lag(f"r{i - 1}", 1).over(order).alias(f"lr{i - 1}"))
-        prev = [F.lit(True)] + [F.coalesce(F.col(f"lr{k}") == 1, F.col("seed") >= k) for k in range(1, i)]
         moves = F.lit(False)
         for k in range(i):
-            moves = moves | (prev[k] & (F.col(f"tr{k}") >= i))
-        hit = ((F.col("part") == 1) & moves).cast("int")
-        df = df.select("*", F.greatest((F.col("seed") >= i).cast("int"),
-                                       F.coalesce(F.max(hit).over(run), F.lit(0))).alias(f"r{i}"))
-    return df.select("*", sum((F.col(f"r{i}") for i in range(1, n_max + 1)), F.lit(0)).alias("carry"))
+            moves = moves | (before[k] & (F.col(f"tr{k}") >= i))
+        df = df.select("*", F.greatest((F.col("seed") >= i).cast("int"), F.max(moves.cast("int")).over(run)).alias(f"r{i}"))
+        df = df.select("*", F.lag(f"r{i}", 1).over(order).alias(f"lr{i}"))
+        before.append(F.coalesce(F.col(f"lr{i}") == 1, F.col("seed") >= i))
+    return df.select(*_KEYS, sum((c.cast("int") for c in before[1:]), F.lit(0)).alias("carry"),
+                     sum((F.col(f"r{i}") for i in range(1, n_max + 1)), F.lit(0)).alias("reached"))
 
 
 def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str],
@@ -252,13 +231,14 @@ def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[s
             trailing periods from a stored step.
     Returns the probe rows with ``max_step``.
     """
+    n_max = max(n_max, 1)  # 0 when no rule has a sequence
     payload = [c for c in probes.columns
                if c not in ("device_id", "cid", "ts_ms", "seq", "n", "fixed", "width_ms")]
     rows = _shuffle_once(_seq_rows(hits, probes, bucket_ms), ["seq", "kind", *probe_keys])
     state = _step_state(rows, n_max)
-    keep = ["device_id", "cid", "bucket", "ts_ms", "seq", "n", "fixed", "trail_step", *payload]
-    small = _carry_steps(_with_bucket_summaries(state, n_max, keep), n_max, start)
-    out = small.where(F.col("part") == 0)
+    out = (state.where(F.col("kind") == PROBE)
+           .join(_carried_steps(state, n_max, start).drop("reached"), _KEYS, "left")
+           .withColumn("carry", F.coalesce("carry", F.lit(0))))
     parr = F.array(*[F.col(f"p{s}") for s in range(n_max)], F.lit(0))
     fixed_step = F.col("carry") + F.get(parr, F.col("carry"))
     step = F.when(F.col("fixed"), fixed_step).otherwise(F.col("trail_step"))
@@ -274,8 +254,7 @@ def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS,
     instead of 0.  Returns device_id, cid, max_step for every (device,
     sequence) with a hit.
     """
+    n_max = max(n_max, 1)  # 0 when no rule has a sequence
     rows = _shuffle_once(_seq_rows(hits.where(F.col("fixed")), None, bucket_ms), ["seq", "kind"])
-    state = _step_state(rows, n_max)
-    small = _carry_steps(_with_bucket_summaries(state, n_max, ["device_id", "cid", "bucket"]),
-                         n_max, start)
-    return small.groupBy("device_id", "cid").agg(F.max("carry").cast("int").alias("max_step"))
+    steps = _carried_steps(_step_state(rows, n_max), n_max, start)
+    return steps.groupBy("device_id", "cid").agg(F.max("reached").cast("int").alias("max_step"))
