@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripwire.llm import minhash_dedup
 from tripwire.llm.components import connected_components
 from tripwire.llm.minhash_dedup import deduplicated, near_duplicates
 from tripwire.llm.vector_dedup import near_vectors
@@ -56,6 +57,27 @@ def test_documents(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(root.values()))
 
 
+@pytest.mark.parametrize("block", [1500, 40])
+def test_copies_in_a_family(spark, monkeypatch, block):
+    """Made-up texts from one template: all are alike, but only each one's own near copy is linked to it."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK", block)
+    rng, rows = np.random.default_rng(8), []
+    template = [f"t{i}" for i in range(400)]
+    for base in range(150):
+        text = list(template)
+        for k in rng.choice(100, 6, replace=False) * 4:
+            text[k] = f"b{base}-{k}"
+        copy = list(text)
+        for k in rng.choice(80, 8, replace=False) * 5:
+            copy[k] = f"c{base}-{k}"
+        rows += [(2 * base, " ".join(text), None, None), (2 * base + 1, " ".join(copy), None, None)]
+    sets = {i: {tuple(words[k:k + 5]) for k in range(len(words) - 4)} for i, text, *_ in rows for words in [text.split()]}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert 100 < len(links) < 400
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == _groups(list(sets), links)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).isEmpty()
 

@@ -4,10 +4,11 @@ Each document's shingle set is hashed once.  The hash range is cut into
 ``BINS`` bins and a bin keeps its smallest hash; an empty bin borrows from
 another one that its own probe sequence finds (optimal densification), so short
 texts get full signatures.  Signatures are cut into bands; documents that agree
-in a band share a bucket.  A bucket sends one link per member, to its hub,
-never all pairs.  Links are then confirmed on the full shingle sets.  Members
-that ended outside their bucket's largest component are compared with other hubs,
-until a round confirms no new link.
+in a band share a bucket.  Each document first meets one hub of its buckets, which
+joins most of a large group at once.  Then every two members of a bucket that are
+not yet in one component are compared, first on sketches and then on the full
+shingle sets.  This happens inside tasks of bounded size: a crowded bucket is cut
+into blocks, and only links that join two components are written out.
 
 With 32 bands of 4 bins, a pair of similarity 0.8 misses every bucket with a
 chance of about 5 in 100 million.  Signatures also decide which pairs go to the full
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,10 @@ from tripwire.llm.words import Words, mix, shingle_sets, slices
 BINS, BAND = 128, 4
 #: Pairs whose signatures agree in fewer bins than this share are not checked on full sets. At a similarity of 0.8 the share is 0.8 with a deviation of 0.035.
 SURE = 0.66
-#: Members of a bucket's largest component that each other member is compared with in a later round.
-HUBS = 4
+#: Texts, and shingles of all its texts, in a block of a crowded bucket.
+BLOCK, LOAD = 1500, 4_000_000
+#: What a task compares: the members of one bucket that are in block ``low`` with those in block ``high``.
+TASK = ["bucket", "low", "high"]
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -107,49 +111,149 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(pa.array((x == y).mean(axis=1) >= SURE)).select(["a", "b"])
 
 
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _shingles(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+
+
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            good = [_linked(x, y, percent) for x, y in zip(_shingles(batch.column("x")), _shingles(batch.column("y")))]
             yield batch.filter(pa.array(good, pa.bool_())).select(["a", "b"])
 
     return run
 
 
+def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``TASK``, which follow one another but may span batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.column_stack([batch.column(k).to_numpy() for k in TASK])
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(keys)]):
+            if held and (keys[start] != last).any():
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = keys[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _candidates(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a task with the rows to compare it with: of another component, with a
+    sketch that agrees, and not met in an earlier bucket of both."""
+    bucket, low, high = (rows.column(k)[0].as_py() for k in TASK)
+    component, block = rows.column("component").to_numpy(), rows.column("block").to_numpy()
+    if (component == component[0]).all():
+        return
+    sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    bands = rows.column("bands").flatten().to_numpy().reshape(len(rows), -1)
+    place = (bands == bucket).argmax(axis=1)
+    for i in np.flatnonzero(block == low):
+        others = component != component[i]
+        if low == high:
+            others[:i] = False
+        else:
+            others &= block == high
+        found = np.flatnonzero(others)
+        found = found[np.count_nonzero(sketches[found] == sketches[i], axis=1) >= SURE * BINS]
+        if len(found):
+            found = found[(bands[found] == bands[i]).argmax(axis=1) == place[i]]
+            if len(found):
+                yield int(i), found
+
+
+def _to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each task that have a candidate there."""
+    for rows in _tasks(batches):
+        needed = np.zeros(len(rows), bool)
+        for i, found in _candidates(rows):
+            needed[i] = needed[found] = True
+        if needed.any():
+            yield rows.filter(pa.array(needed))
+
+
+def _joining(percent: int):
+    """Links that join two components, from all candidates of each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tasks(batches):
+            sets, node, root, links = _shingles(rows.column("shingles")), rows.column("node").to_numpy(), rows.column("component").to_numpy().copy(), []
+            for i, found in _candidates(rows):
+                for j in found:
+                    if root[i] != root[j] and _linked(sets[i], sets[j], percent):
+                        root[root == root[j]] = root[i]
+                        links.append((node[i], node[j]))
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    return run
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """Pairs with ``value`` of their ``a`` as x and of their ``b`` as y."""
     return (pairs.join(table.select(F.col("node").alias("a"), F.col(value).alias("x")), "a")
             .join(table.select(F.col("node").alias("b"), F.col(value).alias("y")), "b"))
 
 
-def _hub_pairs(members: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` to check next: members of each bucket with its hubs.
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """A pair ``(a, b)`` for each text: with the hub that most of its buckets have.
 
-    At first a bucket's hub is its smallest member, so that large groups meet around
-    few hubs (node numbers are hashes).  Later only members outside the bucket's
-    largest component are left to compare: with ``HUBS``
-    random members of that component, and with a random one of their own kind.
+    A bucket's hub is its smallest member, so that large groups meet around few hubs
+    (node numbers are hashes).
     """
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+    shared = members.join(hubs, "bucket").where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("buckets"))
+    best = shared.groupBy("node").agg(F.max(F.struct("buckets", "hub")).alias("best")).select("node", "best.hub")
+    return best.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+
+
+def _strays(members: DataFrame, texts: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Members of buckets with several components, once for each ``TASK`` that they take part in.
+
+    Members of a bucket's largest component meet only the other ones, its strays; these
+    also meet each other.  A bucket of up to one block is one task.
+    """
+    texts = texts.select("node", "n_shingles", "sketch", "bands")
     if components is None:
-        hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
-        pairs = members.join(hubs, "bucket").where("node != hub").select("node", "hub")
+        texts = texts.withColumn("component", F.col("node"))
     else:
-        sizes = components.groupBy("component").agg((-F.count("*")).alias("size"))
-        known = components.join(sizes, "component")
-        here = (members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                .withColumn("size", F.coalesce("size", F.lit(-1))))
-        orders = [F.xxhash64("node", "bucket", F.lit(HUBS * turn + k)) for k in range(HUBS)]
-        lead = here.groupBy("bucket").agg(F.array(*[F.min(F.struct("size", "component", o.alias("order"), "node")) for o in orders]).alias("lead"))
-        rest = saved(here.join(lead, "bucket").where("component != lead[0].component")
-                     .select("bucket", "node", "component", orders[0].alias("order"), F.col("lead.node").alias("hubs")), "minhash-rest")
-        own = rest.groupBy("bucket").agg(F.min(F.struct("order", "node", "component")).alias("own"))
-        among = rest.join(own, "bucket").where("component != own.component").select("node", F.col("own.node").alias("hub"))
-        pairs = rest.select("node", F.explode("hubs").alias("hub")).union(among)
-    return pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+        texts = texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    texts = saved(texts, "minhash-texts")
+    parts = members.join(texts.select("node", "n_shingles", "component"), "node").groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component", "load")).alias("lead"), F.sum("n").alias("n"), F.sum("load").alias("load"),
+                                          F.count("*").alias("parts")).where("parts > 1")
+
+    def blocks(n, load):
+        return F.ceil(F.greatest(n / BLOCK, load / LOAD)).cast("int")
+
+    buckets = (buckets.withColumn("whole", blocks(F.col("n"), F.col("load")) <= 1)
+               .select("bucket", F.when(~F.col("whole"), F.col("lead.component")).alias("lead"),
+                       F.when(F.col("whole"), 1).otherwise(blocks(F.col("n") - F.col("lead.n"), F.col("load") - F.col("lead.load"))).alias("strays"),
+                       F.when(F.col("whole"), 0).otherwise(blocks(F.col("lead.n"), F.col("lead.load"))).alias("others")))
+    # Blocks of strays come first, those of the largest component after them.
+    inside, spread = F.col("component").eqNullSafe(F.col("lead")), F.xxhash64("node", "bucket")
+    placed = (members.join(saved(buckets, "minhash-mixed"), "bucket").join(texts, "node")
+              .withColumn("block", F.when(inside, F.col("strays") + F.pmod(spread, F.greatest("others", F.lit(1)))).otherwise(F.pmod(spread, "strays")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("strays")).otherwise(F.col("strays") + F.col("others")) - 1))))
+    return placed.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "node", "component", "sketch", "bands")
+
+
+def _by_task(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*TASK).sortWithinPartitions(*TASK)
 
 
 def _extended(components: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -183,24 +287,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     entries = sketches.where("node is not null").select(F.explode("bands").alias("bucket"), "node")
     shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = saved(entries.join(shared.select("bucket"), "bucket").distinct(), "minhash-buckets")
-    one = saved(sketches.join(members.select("node").distinct(), "node", "left_semi")
-                .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "minhash-nodes")
-
-    components, turn = None, 0
-    while True:
-        pairs = _hub_pairs(members, components, turn)
-        pairs = saved(_with_both(pairs, one, "sketch").mapInArrow(_alike, "a long, b long"), "minhash-pairs")
-        if pairs.isEmpty():
-            break
-        needed = saved(pairs.selectExpr("a node").union(pairs.selectExpr("b node")).distinct().join(one, "node")
-                       .select("doc_id"), "minhash-ids")
-        sets = saved(keep_ids(docs, needed, "doc_id").mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
+    one = saved(sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "minhash-nodes")
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        needed = saved(nodes.distinct().join(one, "node").select("doc_id"), "minhash-ids")
+        return saved(keep_ids(docs, needed, "doc_id").mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
                      .dropDuplicates(["node"]), "minhash-sets")
+
+    components = None
+    pairs = saved(_with_both(_hub_pairs(members), one, "sketch").mapInArrow(_alike, "a long, b long"), "minhash-pairs")
+    if not pairs.isEmpty():
+        sets = sets_of(pairs.selectExpr("a node").union(pairs.selectExpr("b node")))
         found = saved(_with_both(pairs, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long"), "minhash-links")
-        if found.isEmpty():
-            break
-        components = saved(_extended(components, found), "minhash-components")
-        turn += 1
+        components = None if found.isEmpty() else saved(_extended(None, found), "minhash-components")
+    strays = _strays(members, one, components)
+    strays = saved(_by_task(strays).mapInArrow(_to_compare, strays.schema), "minhash-strays")
+    if not strays.isEmpty():
+        rows = _by_task(strays.join(sets_of(strays.select("node")), "node"))
+        found = saved(rows.mapInArrow(_joining(percent), "a long, b long"), "minhash-links")
+        if not found.isEmpty():
+            components = saved(_extended(components, found), "minhash-components")
 
     grouped = sketches.select("doc_id", "n_shingles", "node")
     if components is None:
