@@ -77,3 +77,23 @@ def test_pairs_of_terms_count_together():
     machine = toxicity.fit(sets, np.array(labels), rounds=60)
     score = lambda *terms: machine.scores(np.zeros(len(terms), int), machine.number[list(terms)], 1)[0]
     assert score(3, 6) > 0.9 > 0.2 > max(score(3), score(6))
+
+
+def test_length_does_not_change_the_score():
+    # Made-up languages: words of random letters, each language with its own preferences.
+    rng = np.random.default_rng(4)
+    habits = [rng.dirichlet(np.full(26, 0.7)) for _ in range(4)]
+
+    def text(k, size):
+        letters = rng.choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8), size, p=habits[k])
+        letters[rng.random(size) < 0.17] = 32
+        return letters
+
+    def found(texts):
+        return language.presence(np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])])
+
+    names = [k for k in range(4) for _ in range(50)]
+    model = language.fit(found([text(k, 1500) for k in names]), [str(k) for k in names])
+    for k in range(4):
+        best, score = model.predict(found([text(k, 4000), text(k, 3_000_000)]))
+        assert best.tolist() == [k, k] and abs(score[0] - score[1]) < 0.1

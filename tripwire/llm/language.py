@@ -2,6 +2,8 @@
 
 Two texts are as similar as the runs of 1 to 4 bytes that both contain, however
 often: a blended-spectrum presence kernel, scaled by the number of runs in each.
+A long text is read in windows that cover all of it, and counts as their average,
+so that its length changes neither its language nor its score.
 Everything but letters counts as one space.  The kernel is approximated from
 ``LANDMARKS`` training texts (Nyström) and one ridge regression per language is
 fitted on those similarities.  Texts are scored in batches by matrix products;
@@ -24,6 +26,8 @@ from tripwire.llm.words import mix, slices
 #: Labelled documents to fit on, landmarks among them, longest run, and hash buckets for runs.
 TRAIN_ROWS, LANDMARKS, LONGEST, BUCKETS = 6_000, 160, 4, 1 << 13
 RIDGE, UNKNOWN = 1e-3, "und"
+#: Most bytes in a window of a text, and windows handled at once.
+WINDOW, AT_ONCE = 4096, 256
 
 
 def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +38,23 @@ def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of ``BUCKETS`` flags (0 or 1) per text: the runs of bytes that it contains."""
+    """One row of ``BUCKETS`` shares (0 to 1) per text: how many of its windows contain each run of bytes."""
+    sizes = np.diff(offsets)
+    windows = np.maximum(1, -(-sizes // WINDOW))
+    owner = np.repeat(np.arange(len(sizes)), windows)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    edges = np.r_[offsets[owner] + sizes[owner] * number // windows[owner], offsets[-1]]
+    shares = np.zeros((len(sizes), BUCKETS), np.float32)
+    for first in range(0, len(owner), AT_ONCE):
+        here = owner[first:first + AT_ONCE]
+        cuts = edges[first:first + len(here) + 1]
+        starts = np.flatnonzero(np.diff(here, prepend=-1))
+        shares[here[starts]] += np.add.reduceat(_flags(data[cuts[0]:cuts[-1]], cuts - cuts[0]), starts, axis=0)
+    return shares / windows[:, None].astype(np.float32)
+
+
+def _flags(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of ``BUCKETS`` flags (0 or 1) per window: the runs of bytes that it contains."""
     texts = len(offsets) - 1
     found = np.zeros(texts * BUCKETS, np.float32)
     owner = np.repeat(np.arange(texts) * BUCKETS, np.diff(offsets))
@@ -68,7 +88,7 @@ class Languages:
 
 
 def fit(found: np.ndarray, names: list[str]) -> Languages:
-    """Fit to rows of flags and their languages."""
+    """Fit to rows of shares and their languages."""
     known = sorted(set(names)) or [UNKNOWN]
     if len(known) == 1:
         return Languages(known, np.zeros((BUCKETS, 1), np.float32), np.ones(1))
@@ -90,16 +110,16 @@ def train(docs: DataFrame, most: int = TRAIN_ROWS) -> Languages:
     """Fit on at most about ``most`` of the documents that have a text and a ``lang``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in slices(_plain(batches), most_rows=256):
-            flags = np.packbits(presence(data, offsets) > 0, axis=1)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array([x.tobytes() for x in flags], pa.binary())],
-                                             names=["doc_id", "lang", "flags"])
+            shares = np.rint(presence(data, offsets) * 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array([x.tobytes() for x in shares], pa.binary())],
+                                             names=["doc_id", "lang", "shares"])
 
     rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    got = bounded(rows, "doc_id", most).mapInArrow(run, f"doc_id {kind}, lang string, flags binary").toArrow()
-    got = got.take(pc.sort_indices(got, [("doc_id", "ascending"), ("flags", "ascending")]))
-    flags = np.frombuffer(b"".join(got.column("flags").to_pylist()), np.uint8).reshape(-1, BUCKETS // 8)
-    return fit(np.unpackbits(flags, axis=1).astype(np.float32), got.column("lang").to_pylist())
+    got = bounded(rows, "doc_id", most).mapInArrow(run, f"doc_id {kind}, lang string, shares binary").toArrow()
+    got = got.take(pc.sort_indices(got, [("doc_id", "ascending"), ("shares", "ascending")]))
+    shares = np.frombuffer(b"".join(got.column("shares").to_pylist()), np.uint8).reshape(-1, BUCKETS)
+    return fit(shares / np.float32(255), got.column("lang").to_pylist())
 
 
 def _predicted(model: Languages, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
