@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,22 @@ def test_wrapper_has_optional_and_repeated_groups():
     assert page_text.expression(both) == "<main>(<h1>#</h1>)?(<p>#</p>)+</main>"
 
 
+def _texts(*pages):
+    """Texts of made-up pages of one host."""
+    shapes = [page_text._shape(page_text.tree(page)) for page in pages]
+    found = [set(x) for x in page_text.places(reduce(page_text.merge, shapes))]
+    return [page_text.extract(page, *found) for page in pages]
+
+
+def test_all_varying_text_is_kept():
+    page = "<body><div class=brand>One site</div><div class=lead>Lead {0}</div><div class=story><p>" + "Long story {0}. " * 9 + "</p></div></body>"
+    rare = "<body><div class=brand>One site</div><div class=story><p>Caption</p></div><section><p>Rare text</p></section></body>"
+    got = _texts(*map(page.format, range(4)), rare)
+    assert [x.split("\n")[0] for x in got[:4]] == [f"Lead {i}" for i in range(4)] and all("Long story" in x for x in got[:4])
+    assert got[4] == "Caption\nRare text"
+    assert _texts("<article class=a>One</article><article class=b>Two, longer</article>") == ["One\nTwo, longer"]
+
+
 def test_mixing(spark):
     sizes = {"big": 600, "mid": 200, "small": 80, None: 120}
     rows = [(i + 10_000 * k, "w " * 9 + "w", s, "c") for k, (s, n) in enumerate(sizes.items()) for i in range(n)]

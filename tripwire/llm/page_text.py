@@ -3,10 +3,12 @@
 A page is read as a tree of elements.  The trees of a host's pages are aligned one
 after another into a wrapper, a regular expression without unions: equal elements
 in a row become a repeated group, elements that some pages lack an optional
-group, and text a slot.  The wrapper also sums how much text its elements hold,
-so it shows where the host keeps its articles.  Each page's text is then read from
-that place, without menus, adverts and the like; a page that has no such place
-is treated as a host of its own.
+group, and text a slot.  The wrapper records whether a slot's text differs between
+the pages and how much text its elements hold.  A page's text is all that it has
+outside menus, adverts and the like, less the slots that repeat one text on most of
+the host's pages.  An element that looks like a menu or form by its attributes
+but holds most of the host's text is read like any other.  A page of which nothing
+is left is treated as a host of its own.
 
 All pages take part.  Wrappers are merged first within partitions and then over
 them, so a large host does not meet in one task.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +34,7 @@ h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre se
 # Elements without content.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never belong to an article.
-ASIDE = set("head nav footer aside form menu dialog button select textarea label iframe object audio video canvas map title".split())
+ASIDE = set("head nav footer aside menu dialog button select textarea label iframe object audio video canvas map title".split())
 # Words in class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
 MARKS = set("""ad ads advert adverts advertisement advertising adsense adbox sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert
 menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar sidebar aside complementary footer contentinfo header masthead
@@ -39,7 +42,8 @@ comment comments commentlist disqus reply replies respond share sharing social r
 overlay widget skip""".split())
 # A new one of these ends an open one of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote ul ol dl table tbody tr figure".split())
+# In place of the checksum of a slot's text: it differs between pages.
+VARIES = -1
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -47,19 +51,22 @@ DEEPEST = 60
 
 
 class Element:
-    """An element: ``name`` (with its first class or id), whether it is beside the
-    article, and its texts and inner elements in page order."""
+    """An element: ``name`` (with its first class or id, and ! if only its attributes or a
+    form tag set it aside), whether it is beside the article, and its texts and inner
+    elements in page order."""
 
     __slots__ = ("aside", "inside", "name", "tag")
 
     def __init__(self, tag: str, attributes: str):
-        self.tag, self.name, self.aside, self.inside = tag, tag, tag in ASIDE, []
+        self.tag, self.name, self.aside, self.inside = tag, tag, tag in ASIDE or tag == "form", []
         if attributes and not attributes.isspace():
             for key, *value in ATTRIBUTE.findall(attributes):
                 value = "".join(value).lower()
                 self.aside |= tag not in ("body", "html", "article", "main") and not MARKS.isdisjoint(re.split(r"[^a-z]+", value))
                 if key.lower() != "role" and self.name == tag and value.split():
                     self.name = f"{tag}.{re.sub(r'\d+', '', value.split()[0])}"
+        if self.aside and tag not in ASIDE:
+            self.name += "!"
 
 
 def tree(page: str) -> Element:
@@ -98,41 +105,65 @@ def tree(page: str) -> Element:
     return root
 
 
-def _shape(element: Element, depth: int = 0) -> list:
-    """[name, repeated, optional, text, inner shapes] of an element; inline markup is text."""
-    text, inner = 0, []
-    todo = list(reversed(element.inside))
+def _size(element: Element) -> int:
+    """Length of the text in an element, without links and what is never part of an article."""
+    size, todo = 0, [element]
     while todo:
-        part = todo.pop()
+        for part in todo.pop().inside:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif part.tag != "a" and part.tag not in ASIDE:
+                todo.append(part)
+    return size
+
+
+def _shape(element: Element, depth: int = 0, page: int | None = None) -> list:
+    """[name, repeated, optional, text, inner shapes, pages, checksum] of an element; inline markup is text.
+
+    ``text`` is a length and leaves out links.  An element set aside by its attributes is
+    opened if it holds most of the text of the ``page``.
+    """
+    page = _size(element) if page is None else page
+    text, check, inner = 0, 0, []
+    todo = [(part, False) for part in reversed(element.inside)]
+    while todo:
+        part, link = todo.pop()
         if isinstance(part, str):
-            text += len(part.strip())
-        elif part.aside or part.tag == "a":
+            if part := part.strip():
+                text += 0 if link else len(part)
+                check = zlib.crc32(part.encode("utf-8", "replace"), check)
+        elif part.aside:
             if part.tag in BLOCKS:
-                inner.append([part.name, False, False, 0, []])
+                size = 0 if part.tag in ASIDE else _size(part)
+                inner.append(_shape(part, depth + 1, page) if 2 * size > page and depth < DEEPEST else [part.name, False, False, size, [], 1, VARIES])
         elif part.tag not in BLOCKS or depth >= DEEPEST:
-            todo += reversed(part.inside)
+            todo += [(x, link or part.tag == "a") for x in reversed(part.inside)]
         else:
-            inner.append(_shape(part, depth + 1))
-    return [element.name, False, False, text, _folded(inner)]
+            inner.append(_shape(part, depth + 1, page))
+    return [element.name, False, False, text, _folded(inner, True), 1, check]
 
 
-def _folded(shapes: list) -> list:
+def _folded(shapes: list, one_page: bool) -> list:
     """Neighbours of one name become one repeated group."""
     found: list = []
     for shape in shapes:
         if found and found[-1][0] == shape[0]:
-            found[-1] = merge(found[-1], shape)
+            found[-1] = merge(found[-1], shape, one_page)
             found[-1][1] = True
         else:
             found.append(shape)
     return found
 
 
-def merge(a: list, b: list) -> list:
-    """Align two shapes of one name. What only one of them has becomes optional."""
+def merge(a: list, b: list, one_page: bool = False) -> list:
+    """Align two shapes of one name. What only one of them has becomes optional.
+
+    Texts of two pages that do not match make a slot that varies; those of ``one_page``
+    are one text together.
+    """
     x, y = a[4], b[4]
     if [s[0] for s in x] == [s[0] for s in y]:
-        inner = [merge(s, t) for s, t in zip(x, y)]
+        inner = [merge(s, t, one_page) for s, t in zip(x, y)]
     else:
         # Longest common run of names, from the ends backwards.
         best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
@@ -143,7 +174,7 @@ def merge(a: list, b: list) -> list:
         inner = []
         while i < len(x) or j < len(y):
             if i < len(x) and j < len(y) and x[i][0] == y[j][0]:
-                inner.append(merge(x[i], y[j]))
+                inner.append(merge(x[i], y[j], one_page))
                 i, j = i + 1, j + 1
             elif j == len(y) or i < len(x) and best[i + 1][j] >= best[i][j + 1]:
                 inner.append([*x[i][:2], True, *x[i][3:]])
@@ -151,84 +182,82 @@ def merge(a: list, b: list) -> list:
             else:
                 inner.append([*y[j][:2], True, *y[j][3:]])
                 j += 1
-        inner = _folded(inner)
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] + b[3], inner]
+        inner = _folded(inner, one_page)
+    if VARIES in (a[6], b[6]) or not one_page and a[6] != b[6]:
+        check = VARIES
+    else:
+        check = zlib.crc32(b"%d %d" % (a[6], b[6])) if one_page else a[6]
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] + b[3], inner, 1 if one_page else a[5] + b[5], check]
 
 
 def expression(shape: list) -> str:
     """A wrapper as a regular expression over elements, with # for a text slot."""
-    name, repeated, optional, text, inner = shape
+    name, repeated, optional, text, inner, *_ = shape
     body = f"<{name}>" * bool(name) + "#" * bool(text) + "".join(map(expression, inner)) + f"</{name}>" * bool(name)
     mark = "*" if repeated and optional else "+" if repeated else "?" if optional else ""
     return f"({body}){mark}" if mark else body
 
 
-def main_place(shape: list) -> str:
-    """Path of names to the element that holds the article.
+def places(shape: list) -> tuple[list[str], list[str]]:
+    """Paths of names to slots that repeat one text on most pages, and to elements to open although they are set aside.
 
-    That is an ``article`` or ``main`` element if there is one with text; else the way goes
-    down from the page as long as one inner element holds most of the text.
+    All text of an ``article`` or ``main`` element belongs to the page, repeated or not.
     """
     def mass(s: list) -> int:
         return s[3] + sum(map(mass, s[4]))
 
-    def named(s: list, path: str) -> Iterator[tuple[int, str]]:
-        for inner in s[4]:
+    total, pages = mass(shape), shape[5]
+    repeated, other, opened = set(), set(), set()
+    todo = [(shape, "", False)]
+    while todo:
+        part, path, article = todo.pop()
+        article |= re.split("[.!]", part[0])[0] in ("article", "main")
+        same = part[6] not in (0, VARIES) and pages > 1 and 2 * part[5] > pages and not article
+        (repeated if same else other).add(path)
+        for inner in part[4]:
             own = f"{path}/{inner[0]}"
-            if inner[0].partition(".")[0] in ("article", "main"):
-                yield mass(inner), own
-            yield from named(inner, own)
-
-    explicit = max(named(shape, ""), default=(0, ""), key=lambda x: (x[0], len(x[1])))
-    if explicit[0]:
-        return explicit[1]
-    path = ""
-    while shape[4]:
-        best = max(shape[4], key=mass)
-        if best[0].partition(".")[0] in TEXT_BLOCKS or mass(best) < 0.7 * mass(shape) or not mass(best):
-            break
-        shape, path = best, f"{path}/{best[0]}"
-    return path
-
-
-def text_at(root: Element, place: str) -> str | None:
-    """The lines of text in all elements at ``place``; None if the page has no such element."""
-    lines, line, found = [], [], False
-    todo: list = [(root, "", place == "")]
+            if not inner[0].endswith("!"):
+                todo.append((inner, own, article))
+    return sorted(repeated - other), sorted(opened)
+
+
+def text_of(root: Element, repeated: set[str], opened: set[str]) -> str:
+    """The lines of text of a page, without those at the paths ``repeated`` and in elements set aside but not ``opened``."""
+    lines, line = [], []
+    todo: list = [(root, "")]
     while todo:
-        part, path, within = todo.pop()
-        if part is None or isinstance(part, str):
-            if part is None:
-                lines.append("".join(line))
-                line = []
-            elif within:
+        part, path = todo.pop()
+        if part is None:
+            lines.append("".join(line))
+            line = []
+            continue
+        if isinstance(part, str):
+            if path not in repeated:
                 line.append(part)
             continue
-        found |= within
-        block = part.tag in BLOCKS
-        if block:
-            todo.append((None, "", False))
+        if part.tag in BLOCKS:
+            todo.append((None, ""))
             lines.append("".join(line))
             line = []
-        if part.tag == "br" and within:
+        if part.tag == "br":
             line.append(" ")
         for inner in reversed(part.inside):
             if isinstance(inner, str):
-                todo.append((inner, path, within))
-            elif not inner.aside:
+                todo.append((inner, path))
+            else:
                 # Inline markup is no part of a path.
                 own = f"{path}/{inner.name}" if inner.tag in BLOCKS else path
-                todo.append((inner, own, within or own == place))
+                if not inner.aside or inner.tag in BLOCKS and own in opened:
+                    todo.append((inner, own))
     lines.append("".join(line))
     clean = (" ".join(entities.unescape(x).split()) for x in lines)
-    return "\n".join(x for x in clean if x) if found else None
+    return "\n".join(x for x in clean if x)
 
 
-def extract(page: str, place: str | None) -> str:
-    """Main text of a page, given its host's place for articles."""
+def extract(page: str, repeated: set[str], opened: set[str]) -> str:
+    """Main text of a page, given the ``places`` of its host."""
     root = tree(page)
-    text = text_at(root, place) if place is not None else None
-    return text if text else text_at(root, main_place(_shape(root))) or ""
+    return text_of(root, repeated, opened) or text_of(root, *map(set, places(_shape(root))))
 
 
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -240,7 +269,7 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host of ``pages(url, html)``: ``host``, ``expression`` (its wrapper) and ``place`` (of articles)."""
+    """One row per host of ``pages(url, html)``: ``host``, ``expression`` (its wrapper), and its ``places``: ``repeated`` and ``opened``."""
     def shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, list] = {}
         for batch in batches:
@@ -255,12 +284,15 @@ def wrappers(pages: DataFrame) -> DataFrame:
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [json.loads(w) for w in batch.wrapper]
-            yield pd.DataFrame({"host": batch.host, "expression": [expression(s) for s in found], "place": [main_place(s) for s in found]})
+            known = [places(s) for s in found]
+            yield pd.DataFrame({"host": batch.host, "expression": [expression(s) for s in found],
+                                "repeated": [r for r, _ in known], "opened": [o for _, o in known]})
 
     part = pages.where("html is not null").select(_host().alias("host"), "html").mapInPandas(shapes, "host string, wrapper string")
     part = part.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(32)))
     part = part.groupBy("host", "salt").applyInPandas(_merged, "host string, wrapper string")
-    return part.groupBy("host").applyInPandas(_merged, "host string, wrapper string").mapInPandas(finish, "host string, expression string, place string")
+    return part.groupBy("host").applyInPandas(_merged, "host string, wrapper string").mapInPandas(
+        finish, "host string, expression string, repeated array<string>, opened array<string>")
 
 
 def _host():
@@ -274,13 +306,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
     ``n_chars``.  A null html is an empty page; pages without a host in their url share
     a wrapper.  Repeated rows get equal results.
     """
-    places = saved(wrappers(pages), "page-wrappers").select("host", "place")
+    hosts = saved(wrappers(pages), "page-wrappers").select("host", "repeated", "opened")
     rows = pages.select("page_id", "url", "html", _host().alias("host")).join(
-        F.broadcast(places) if places.count() <= BROADCAST_ROWS else places, "host", "left").select("page_id", "url", "html", "place")
+        F.broadcast(hosts) if hosts.count() <= BROADCAST_ROWS else hosts, "host", "left").select("page_id", "url", "html", "repeated", "opened")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text = [extract(page, place if isinstance(place, str) else None) if page else "" for page, place in zip(batch.html, batch.place)]
+            text = [extract(page, set(repeated), set(opened)) if page else "" for page, repeated, opened in zip(batch.html, batch.repeated, batch.opened)]
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": text, "n_chars": [len(t) for t in text]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
