@@ -72,6 +72,12 @@ def test_all_varying_text_is_kept():
     assert _texts("<article class=a>One</article><article class=b>Two, longer</article>") == ["One\nTwo, longer"]
 
 
+@pytest.mark.parametrize("start, end", [("<div class='content no-sidebar'>", "</div>"), ("<form>", "</form>"), ("<form><div class=with-comments>", "</div></form>")])
+def test_marked_element_with_the_article(start, end):
+    page = f"<body><div class=ad>Buy</div>{start}<p>The whole article {{0}} is in here.</p><div class=comments>Mine {{0}}</div>{end}</body>"
+    assert _texts(page.format(1), page.format(2)) == [f"The whole article {i} is in here." for i in (1, 2)]
+
+
 def test_mixing(spark):
     sizes = {"big": 600, "mid": 200, "small": 80, None: 120}
     rows = [(i + 10_000 * k, "w " * 9 + "w", s, "c") for k, (s, n) in enumerate(sizes.items()) for i in range(n)]

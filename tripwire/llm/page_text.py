@@ -218,6 +218,9 @@ def places(shape: list) -> tuple[list[str], list[str]]:
             own = f"{path}/{inner[0]}"
             if not inner[0].endswith("!"):
                 todo.append((inner, own, article))
+            elif 2 * mass(inner) > total:
+                opened.add(own)
+                todo.append((inner, own, article))
     return sorted(repeated - other), sorted(opened)
 
 
