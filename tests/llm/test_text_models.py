@@ -93,7 +93,21 @@ def test_length_does_not_change_the_score():
         return language.presence(np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])])
 
     names = [k for k in range(4) for _ in range(50)]
-    model = language.fit(found([text(k, 1500) for k in names]), [str(k) for k in names])
+    known = language._scaled(found([text(k, 1500) for k in names]))
+    model = language.fit(known @ known[::5].T, [str(k) for k in names], known[::5])
     for k in range(4):
         best, score = model.predict(found([text(k, 4000), text(k, 3_000_000)]))
         assert best.tolist() == [k, k] and abs(score[0] - score[1]) < 0.1
+
+
+def test_rare_languages_are_learned_and_marks_are_kept(spark):
+    # Made-up corpus: a language with 8 of 2,400 texts, written with combining vowel signs.
+    hindi = "पुराना घर नदी के पास शांत था और वहाँ के लोग उसे बहुत पसंद करते थे".split()
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(rng.choice(hindi if i % 300 == 0 else (EN if i % 2 else DE).split(), 14)), "hi" if i % 300 == 0 else "en" if i % 2 else "de")
+            for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.predict(docs, language.train(docs, most=200)).collect()}
+    assert all(got[i] == "hi" for i in range(0, 2400, 300)) and np.mean([got[r[0]] == r[2] for r in rows]) > 0.97
+    only_marks = spark.createDataFrame([(1, "\u0301\u0302 12")], "doc_id long, text string")
+    assert language.predict(only_marks, language.train(docs, most=200)).first().lang_pred == "und"

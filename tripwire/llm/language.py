@@ -4,7 +4,7 @@ Two texts are as similar as the runs of 1 to 4 bytes that both contain, however
 often: a blended-spectrum presence kernel, scaled by the number of runs in each.
 A long text is read in windows that cover all of it, and counts as their average,
 so that its length changes neither its language nor its score.
-Everything but letters counts as one space.  The kernel is approximated from
+Everything but letters and their marks counts as one space.  The kernel is approximated from
 ``LANDMARKS`` training texts (Nyström) and one ridge regression per language is
 fitted on those similarities.  Texts are scored in batches by matrix products;
 as the landmarks and the regressions never change, their product is made once.
@@ -12,28 +12,32 @@ as the landmarks and the regressions never change, their product is made once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripwire.llm.samples import bounded, in_fold
+from tripwire.llm.samples import in_fold
+from tripwire.llm.storage import saved
 from tripwire.llm.words import mix, slices
 
 #: Labelled documents to fit on, landmarks among them, longest run, and hash buckets for runs.
 TRAIN_ROWS, LANDMARKS, LONGEST, BUCKETS = 6_000, 160, 4, 1 << 13
+#: Labelled documents of a rare language to fit on, as far as it has them.
+RARE_ROWS = 50
 RIDGE, UNKNOWN = 1e-3, "und"
 #: Most bytes in a window of a text, and windows handled at once.
 WINDOW, AT_ONCE = 4096, 256
 
 
 def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in lower case, with one space for each run of other characters than letters."""
+    """Texts in lower case, with one space for each run of other characters than letters and marks."""
     for batch in batches:
-        text = pc.replace_substring_regex(pc.utf8_lower(batch.column("text")), r"\PL+", " ")
+        text = pc.replace_substring_regex(pc.utf8_lower(batch.column("text")), r"[^\pL\pM]+", " ")
         yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
 
 
@@ -87,46 +91,68 @@ class Languages:
         return best, evidence[np.arange(len(best)), best] / evidence.sum(1)
 
 
-def fit(found: np.ndarray, names: list[str]) -> Languages:
-    """Fit to rows of shares and their languages."""
+def fit(alike: np.ndarray, names: list[str], marks: np.ndarray) -> Languages:
+    """Fit to each text's similarities to the landmarks ``marks`` and its language."""
     known = sorted(set(names)) or [UNKNOWN]
     if len(known) == 1:
         return Languages(known, np.zeros((BUCKETS, 1), np.float32), np.ones(1))
-    names, x = np.asarray(names), _scaled(found)
-    # Landmarks: the same number from each language, as far as it has them.
-    marks = x[np.concatenate([np.flatnonzero(names == k)[:max(1, LANDMARKS // len(known))] for k in known])]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     project = vectors[:, good] / np.sqrt(values[good])
-    phi = (x @ marks.T) @ project
-    target = (names[:, None] == np.asarray(known)).astype(float)
+    phi = alike @ project
+    target = (np.asarray(names)[:, None] == np.asarray(known)).astype(float)
     middle, mean = phi.mean(0), target.mean(0)
     phi = phi - middle
-    ridge = np.linalg.solve(phi.T @ phi + RIDGE * len(x) * np.eye(phi.shape[1]), phi.T @ (target - mean))
+    ridge = np.linalg.solve(phi.T @ phi + RIDGE * len(phi) * np.eye(phi.shape[1]), phi.T @ (target - mean))
     return Languages(known, (marks.T @ (project @ ridge)).astype(np.float32), mean - middle @ ridge)
 
 
-def train(docs: DataFrame, most: int = TRAIN_ROWS) -> Languages:
-    """Fit on at most about ``most`` of the documents that have a text and a ``lang``."""
+def _sample(docs: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """About ``most`` documents that have a text and a ``lang``, and the number of their languages.
+
+    Of a rare language it takes ``RARE_ROWS`` documents if there are so many.  ``order`` is
+    a hash of the id, so the sample is the same every time.  The driver gets one number per language.
+    """
+    rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
+    sizes = rows.groupBy("lang").count().collect()
+    total = max(1, sum(r["count"] for r in sizes))
+    shares = docs.sparkSession.createDataFrame(
+        [(r["lang"], int(min(1.0, max(most / total, RARE_ROWS / r["count"])) * (1 << 30))) for r in sizes], "lang string, share long")
+    order = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
+    chosen = rows.withColumn("order", order).join(F.broadcast(shares), "lang").where("order < share")
+    return saved(chosen.select("order", "lang", "text"), "language-sample"), len(sizes)
+
+
+def _vectors(docs: DataFrame, made: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[str]]:
+    """What ``made`` gives for the shares of each text, and the texts' languages, in order of their hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in slices(_plain(batches), most_rows=256):
-            shares = np.rint(presence(data, offsets) * 255).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array([x.tobytes() for x in shares], pa.binary())],
-                                             names=["doc_id", "lang", "shares"])
+            rows = [x.astype(np.float32).tobytes() for x in made(presence(data, offsets))]
+            yield pa.RecordBatch.from_arrays([part.column("order"), part.column("lang"), pa.array(rows, pa.binary())], names=["order", "lang", "x"])
 
-    rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    got = bounded(rows, "doc_id", most).mapInArrow(run, f"doc_id {kind}, lang string, shares binary").toArrow()
-    got = got.take(pc.sort_indices(got, [("doc_id", "ascending"), ("shares", "ascending")]))
-    shares = np.frombuffer(b"".join(got.column("shares").to_pylist()), np.uint8).reshape(-1, BUCKETS)
-    return fit(shares / np.float32(255), got.column("lang").to_pylist())
+    got = docs.mapInArrow(run, "order long, lang string, x binary").toArrow()
+    got = got.take(pc.sort_indices(got, [("order", "ascending"), ("x", "ascending")]))
+    flat = np.frombuffer(b"".join(got.column("x").to_pylist()), np.float32)
+    return flat.reshape(len(got), -1) if len(got) else np.zeros((0, 0), np.float32), got.column("lang").to_pylist()
+
+
+def train(docs: DataFrame, most: int = TRAIN_ROWS) -> Languages:
+    """Fit on about ``most`` of the documents that have a text and a ``lang``.
+
+    The landmarks are the first texts of each language, equally many.  Only the landmarks come to the driver whole; of every other text it gets its
+    similarities to them, ``LANDMARKS`` numbers.
+    """
+    sample, languages = _sample(docs, most)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", F.xxhash64("text")))
+    first = sample.withColumn("place", place).where(F.col("place") <= max(1, LANDMARKS // max(1, languages)))
+    found, names = _vectors(first, _scaled)
+    return fit(*_vectors(sample, lambda shares: _scaled(shares) @ found.T), found) if names else fit(found, names, found)
 
 
 def _predicted(model: Languages, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
     for part, data, offsets in slices(_plain(batches), most_rows=256):
         best, share = model.predict(presence(data, offsets))
-        # What is left of a text without letters is spaces.
-        inked = np.add.reduceat(np.r_[data != 32, False].astype(np.int64), offsets[:-1]) * (np.diff(offsets) > 0) > 0
+        inked = pc.match_substring_regex(part.column("text"), r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         yield part, [model.names[k] if ok else UNKNOWN for k, ok in zip(best, inked)], np.where(inked, share, 0.0)
 
 
