@@ -1,6 +1,6 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-A tree splits the vectors at the median of their projections on a random
+A tree splits the vectors of one label at the median of their projections on a random
 direction, again and again, until parts are small.  Vectors close to a split go
 to both sides (spill), so close pairs seldom part; several trees with other
 directions catch the rest.  Only vectors in one leaf, and of one label, are
@@ -28,7 +28,7 @@ from tripwire.llm.vectors import finite, matrix
 #: Vectors that the splits are drawn from, trees, wished vectors per leaf, and vectors in a block of a crowded leaf.
 SAMPLE, TREES, LEAF, BLOCK = 50_000, 5, 1000, 1500
 #: Half-width of the spill zone, in deviations of a barely linked pair's projected distance.
-SPILL = 1.2
+SPILL = 0.6
 #: A split that sends more than this share of a part to one side ends the branch.
 USEFUL = 0.8
 
@@ -88,19 +88,17 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _met_before(codes: list[np.ndarray], leaf: int, others: list[np.ndarray] | None = None):
-    """For each earlier leaf, the rows (and columns) of this block that were there too."""
-    def places(rows: list[np.ndarray]) -> dict[int, list[int]]:
-        found: dict[int, list[int]] = {}
-        for i, own in enumerate(rows):
-            for code in own:
-                if code < leaf:
-                    found.setdefault(int(code), []).append(i)
+def _met_before(a: list[np.ndarray], b: list[np.ndarray], leaf: int) -> np.ndarray:
+    """Which rows of ``a`` (down) and ``b`` (across) share a leaf before ``leaf``, by their sorted leaves."""
+    def flags(rows: list[np.ndarray]) -> np.ndarray:
+        earlier = [np.searchsorted(early, own[own < leaf]) for own in rows]
+        found = np.zeros((len(rows), len(early)), np.float32)
+        found[np.repeat(np.arange(len(rows)), [len(e) for e in earlier]), np.concatenate(earlier)] = 1
         return found
 
-    rows = places(codes)
-    columns = rows if others is None else places(others)
-    return [(rows[c], columns[c]) for c in rows.keys() & columns.keys()]
+    every = np.unique(np.concatenate(a + b))
+    early = every[every < leaf]
+    return flags(a) @ flags(b).T > 0
 
 
 def _compare(least: float):
@@ -113,8 +111,10 @@ def _compare(least: float):
         linked = _unit(matrix(a.embedding)) @ _unit(matrix(b.embedding)).T >= least
         if low == high:
             np.fill_diagonal(linked, False)
-        for i, j in _met_before(list(a.leaves), leaf, None if low == high else list(b.leaves)):
-            linked[np.ix_(i, j)] = False
+        # Only rows with a link can have counted one in an earlier leaf.
+        i, j = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        if len(i):
+            linked[np.ix_(i, j)] &= ~_met_before(list(a.leaves.iloc[i]), list(b.leaves.iloc[j]), leaf)
         # Links weigh as many vectors as the other side stands for.
         x, y = a.node.to_numpy(), b.node.to_numpy()
         links_a, links_b = linked @ b.copies.to_numpy(), a.copies.to_numpy() @ linked
@@ -176,22 +176,27 @@ def _links(nodes: DataFrame, size: int, count: int, least: float, seed: int) ->
     """(node, links, root) found in each leaf among vectors of one length."""
     spill = SPILL * float(np.sqrt(2 * (1 - least) / size))
     share = min(1.0, SAMPLE / max(count, 1))
-    picked = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("node").select("embedding").toPandas()
-    sample = _unit(matrix(picked.embedding)) if len(picked) else np.zeros((0, size))
-    rng = np.random.default_rng(seed)
-    trees = [grow(sample, LEAF * share, spill, rng) for _ in range(TREES)]
+    picked = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("node").select("label", "embedding").toPandas()
+    rng, forests, leaves = np.random.default_rng(seed), {}, 0
+    for label, own in picked.groupby("label"):
+        sample = _unit(matrix(own.embedding))
+        trees = [grow(sample, LEAF * share, spill, rng) for _ in range(TREES)]
+        # One leaf for all needs no second tree.
+        trees = trees if any(tree.leaves > 1 for tree in trees) else trees[:1]
+        forests[label] = [(tree, start) for tree, start in zip(trees, leaves + np.cumsum([0] + [tree.leaves for tree in trees]))]
+        leaves += sum(tree.leaves for tree in trees)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if not len(rows):
                 continue
-            x, all_rows, all_leaves, start = _unit(matrix(rows.embedding)), [], [], 0
-            for tree in trees:
-                i, leaf = tree.leaves_of(x, spill)
-                all_rows.append(i)
-                all_leaves.append(leaf + start)
-                start += tree.leaves
-            i, leaf = np.concatenate(all_rows), np.concatenate(all_leaves)
+            x, found = _unit(matrix(rows.embedding)), []
+            for label, own in rows.groupby("label").indices.items():
+                # A label too rare for the sample is one leaf.
+                for tree, start in forests.get(label, [(None, leaves)]):
+                    i, leaf = tree.leaves_of(x[own], spill) if tree else (np.arange(len(own)), np.zeros(len(own), int))
+                    found.append(np.column_stack([own[i], leaf + start]))
+            i, leaf = np.concatenate(found).T
             order = np.lexsort((leaf, i))
             yield rows.assign(leaves=np.split(leaf[order], np.searchsorted(i[order], np.arange(1, len(x)))))
 
