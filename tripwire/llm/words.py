@@ -28,7 +28,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTES = _EXACT.copy()
 _BYTES[65:91] = _BYTES[97:123]
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -74,9 +75,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 class Words:
     """Words of some texts: ``hashes``, byte positions ``start`` and ``end``, and ``rows``,
-    so that the words of text i are those from ``rows[i]`` to ``rows[i + 1]``."""
+    so that the words of text i are those from ``rows[i]`` to ``rows[i + 1]``.
+    With ``exact``, A-Z differ from a-z."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE, exact: bool = False):
         n = len(data)
         inside = ~between[data]
         edge = np.zeros(n + 1, bool)
@@ -88,7 +90,7 @@ class Words:
         self.rows = np.searchsorted(self.start, offsets)
         up, self._down = _powers(n + 1)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTES[data] * up[:n], out=self._sums[1:])
+        np.cumsum((_EXACT if exact else _BYTES)[data] * up[:n], out=self._sums[1:])
         self.hashes = self.spans(self.start, self.end)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
