@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import language, minhash_dedup, mixing, page_text, pieces, quality, toxicity, vector_dedup, vector_search, warc
+from tripwire.llm import (
+    language, lexical_search, minhash_dedup, mixing, page_text, pieces, quality, quality_rules, toxicity, vector_dedup, vector_search, warc, whitening,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,18 @@ def vector_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is repeated, and whether it passes the rules on that."""
+    return quality_rules.rules(_table(spark, base_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whitened(_table(spark, base_dir, "embeddings"), components=4, scale=256)
+
+
+def item_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    return lexical_search.ranked(_table(spark, base_dir, "benchmark"), _table(spark, base_dir, "documents"), k=10)
