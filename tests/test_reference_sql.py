@@ -6,13 +6,14 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tripwire.plans import per_device, reports, rule_eval
+from tripwire.plans import behaviour, per_device, reports, rule_eval
 from tripwire.plans.reference_sql import reference_sql
 
 TABLES = ["event_history", "rules", "device_profiles", "event_messages", "condition_summaries",
           "profile_updates", "stations"]
 JOBS = {
     "rule_match": rule_eval.rule_match,
+    "sequence_patterns": behaviour.sequence_patterns,
     "counts_at_trigger": rule_eval.counts_at_trigger,
     "sequence_trailing": rule_eval.sequence_trailing,
     "count_atoms": per_device.count_atoms,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from tripwire.plans import per_device, reports, rule_eval, split, summaries
+from tripwire.plans import behaviour, per_device, reports, rule_eval, split, summaries
 from tripwire.streaming import jobs
 
 
 def reference_sql() -> dict[str, str]:
     return {
+        "sequence_patterns": behaviour.SEQUENCE_PATTERNS_SQL,
         "rule_match": rule_eval.RULE_MATCH_SQL,
         "shared_conditions": rule_eval.RULE_MATCH_SQL,
         "project_match": rule_eval.PROJECT_MATCH_SQL,
