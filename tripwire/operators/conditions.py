@@ -10,10 +10,12 @@ checks that bound before a table is broadcast.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwire.functions.atoms import (
     DEFAULT_TRAILING_MS,
@@ -35,7 +37,7 @@ TRAILING_DEFAULTED = "defaulted"      # null trailing_ms = the default period
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a rule-derived table after checking its row count.
 
-    Tables made by ``local_table`` carry their checked size; others are
+    Tables made by ``fixed_table`` carry their checked size; others are
     counted.  Above the limit the table is joined with a regular shuffle
     join, where adaptive execution still splits skewed partitions.
     """
@@ -45,21 +47,6 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
-def local_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a small rule-derived table once from its fetched rows.
-
-    The rows are fetched once (the table is bounded by the rule set, and the
-    limit is checked) and the table carries its checked size for ``small``.
-    A table above the limit stays distributed.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    out = df.sparkSession.createDataFrame(rows, df.schema)
-    out._checked_rows = len(rows)
-    return out
-
-
 def rule_conditions(rules: DataFrame) -> DataFrame:
     """One normalised row per rule and condition (trigger, count atom, sequence step).
 
@@ -184,8 +171,14 @@ def _identity(value):
     return (value is not None, value if value is not None else 0)
 
 
-def _local(spark, rows: list, schema: str) -> DataFrame:
-    df = spark.createDataFrame(rows, schema, verifySchema=False)
+def fixed_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small table of given rows, part of the plan itself, so using it needs no Python worker.
+
+    It carries its number of rows for ``small``.
+    """
+    names = [field.name for field in StructType.fromDDL(schema)]
+    text = json.dumps([dict(zip(names, row)) for row in rows], ensure_ascii=False)
+    df = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
     df._checked_rows = len(rows)
     return df
 
@@ -279,7 +272,7 @@ def build_conditions(rules: DataFrame, count_trailing: str = TRAILING_AS_STORED,
     max_props = max([len(r["properties"] or {}) for r in rows] or [0])
     types = sorted({r["event_type"] for r in rows if r["event_type"] is not None})
     return ConditionSet(
-        _local(spark, count_atoms, COUNT_ATOMS_SCHEMA), _local(spark, count_conds, COUNT_CONDS_SCHEMA),
-        _local(spark, seq_rules, SEQ_RULES_SCHEMA), _local(spark, seq_conds, SEQ_CONDS_SCHEMA),
-        _local(spark, triggers, TRIGGERS_SCHEMA), _local(spark, rule_tags, RULE_TAGS_SCHEMA),
-        _local(spark, needs, NEEDS_PROFILE_SCHEMA), int(n_max), int(max_props), types)
+        fixed_table(spark, count_atoms, COUNT_ATOMS_SCHEMA), fixed_table(spark, count_conds, COUNT_CONDS_SCHEMA),
+        fixed_table(spark, seq_rules, SEQ_RULES_SCHEMA), fixed_table(spark, seq_conds, SEQ_CONDS_SCHEMA),
+        fixed_table(spark, triggers, TRIGGERS_SCHEMA), fixed_table(spark, rule_tags, RULE_TAGS_SCHEMA),
+        fixed_table(spark, needs, NEEDS_PROFILE_SCHEMA), int(n_max), int(max_props), types)

@@ -246,6 +246,24 @@ def sequence_progress(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[s
                       F.least(step, F.col("n")).cast("int").alias("max_step"))
 
 
+def trailing_sequences(hits: DataFrame, probes: DataFrame, probe_keys: Sequence[str], n_max: int,
+                       bucket_ms: int = DAY_MS) -> DataFrame:
+    """``sequence_progress`` for sequences with trailing periods only.
+
+    Their steps carry deadlines, not steps reached in earlier buckets, so one running
+    window per step is enough.  Returns the probe rows with ``max_step``.
+    """
+    df = _shuffle_once(_seq_rows(hits, probes, bucket_ms), ["seq", "kind", *probe_keys])
+    for i in range(1, n_max + 1):
+        limit = F.col("ts_ms") + F.coalesce(F.get("trails", F.lit(i - 1)), F.lit(NO_TRAILING))
+        if i > 1:
+            df = df.withColumn("before", F.lag(f"d{i - 1}", 1).over(_ordered()))
+            limit = F.when(F.col("before").isNotNull(), F.least("before", limit))
+        df = df.withColumn(f"d{i}", F.max(F.when(F.get("flags", F.lit(i - 1)), limit)).over(_running()))
+    held = sum((F.coalesce((F.col(f"d{i}") >= F.col("ts_ms")).cast("int"), F.lit(0)) for i in range(1, n_max + 1)), F.lit(0))
+    return df.where(F.col("kind") == PROBE).select(*probes.columns, F.least(held, F.col("n")).alias("max_step"))
+
+
 def sequence_final(hits: DataFrame, n_max: int, bucket_ms: int = DAY_MS,
                    start: DataFrame | None = None) -> DataFrame:
     """Step reached by each device over all of its hits (sequences without trailing periods).
