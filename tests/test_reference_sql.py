@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tripwire.plans import behaviour, per_device, reports, rule_eval
+from tripwire.plans import behaviour, campaigns, per_device, quarantine, reports, rule_eval
 from tripwire.plans.reference_sql import reference_sql
 
 TABLES = ["event_history", "rules", "device_profiles", "event_messages", "condition_summaries",
@@ -14,6 +14,9 @@ TABLES = ["event_history", "rules", "device_profiles", "event_messages", "condit
 JOBS = {
     "rule_match": rule_eval.rule_match,
     "sequence_patterns": behaviour.sequence_patterns,
+    "match_cooldown": campaigns.match_cooldown,
+    "campaign_conversion": campaigns.campaign_conversion,
+    "reject_quarantine": quarantine.reject_quarantine,
     "counts_at_trigger": rule_eval.counts_at_trigger,
     "sequence_trailing": rule_eval.sequence_trailing,
     "count_atoms": per_device.count_atoms,

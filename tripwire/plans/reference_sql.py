@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from tripwire.plans import behaviour, per_device, reports, rule_eval, split, summaries
+from tripwire.plans import behaviour, campaigns, nightly, per_device, quarantine, reports, rule_eval, split, summaries
 from tripwire.streaming import jobs
 
 
 def reference_sql() -> dict[str, str]:
     return {
         "sequence_patterns": behaviour.SEQUENCE_PATTERNS_SQL,
+        "nightly_campaign_run": nightly.NIGHTLY_CAMPAIGN_RUN_SQL,
+        "match_cooldown": campaigns.MATCH_COOLDOWN_SQL,
+        "campaign_conversion": campaigns.CAMPAIGN_CONVERSION_SQL,
+        "reject_quarantine": quarantine.REJECT_QUARANTINE_SQL,
         "rule_match": rule_eval.RULE_MATCH_SQL,
         "shared_conditions": rule_eval.RULE_MATCH_SQL,
         "project_match": rule_eval.PROJECT_MATCH_SQL,
