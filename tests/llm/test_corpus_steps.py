@@ -78,6 +78,36 @@ def test_marked_element_with_the_article(start, end):
     assert _texts(page.format(1), page.format(2)) == [f"The whole article {i} is in here." for i in (1, 2)]
 
 
+def test_copies_of_an_article_are_kept():
+    page = "<body><div class=story><p>An article that two pages of the host have.</p></div><div class=count>Read {0} times</div></body>"
+    assert _texts(page.format(12), page.format(7)) == [f"An article that two pages of the host have.\nRead {n} times" for n in (12, 7)]
+
+
+@pytest.mark.parametrize("title", ["<header class='entry-header'><h1>T {0}</h1></header>", "<div class='post-header'><h1>T {0}</h1></div>", "<h1 class='page-header'>T {0}</h1>",
+                                   "<div class='notice-text'>T {0}</div>", "<p><span class='alert-word'>T</span> {0}</p>"])
+def test_titles_and_notes_of_an_article_are_kept(title):
+    page = f"<body><header>Site name <p>Tagline</p></header><article>{title}<p>Body {{0}}</p><div class=notice>Log in</div></article></body>"
+    assert _texts(page.format(1)) == ["T 1\nBody 1"]
+    assert _texts(page.format(1), page.format(2)) == ["T 1\nBody 1", "T 2\nBody 2"]
+
+
+def test_wrapper_tells_titles_from_site_names():
+    page = "<body><header><div>Site name</div><h1>Title {0}</h1></header><div><p>Long enough text of page {0}.</p></div></body>"
+    assert _texts(page.format(1)) == ["Long enough text of page 1."]
+    assert _texts(*map(page.format, range(3))) == [f"Title {i}\nLong enough text of page {i}." for i in range(3)]
+
+
+def test_wrapper_stays_small_with_a_name_per_page():
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [f"<body><div class=brand>One site</div><div id={letters(i)}><p>Story {i} of this site</p></div></body>" for i in range(600)]
+    shape = reduce(page_text.merge, [page_text._shape(page_text.tree(page)) for page in pages])
+    assert len(page_text.expression(shape)) < 5000
+    found = [set(x) for x in page_text.places(shape)]
+    assert [page_text.extract(page, *found) for page in pages] == [f"Story {i} of this site" for i in range(600)]
+    long = "<body>" + "".join(f"<h2>H{i}</h2><p>P{i}</p>" for i in range(200)) + "</body>"
+    assert _texts(long, long.replace("P", "Q"))[0].count("\n") == 399
+
+
 def test_mixing(spark):
     sizes = {"big": 600, "mid": 200, "small": 80, None: 120}
     rows = [(i + 10_000 * k, "w " * 9 + "w", s, "c") for k, (s, n) in enumerate(sizes.items()) for i in range(n)]

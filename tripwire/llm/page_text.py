@@ -6,12 +6,22 @@ in a row become a repeated group, elements that some pages lack an optional
 group, and text a slot.  The wrapper records whether a slot's text differs between
 the pages and how much text its elements hold.  A page's text is all that it has
 outside menus, adverts and the like, less the slots that repeat one text on most of
-the host's pages.  An element that looks like a menu or form by its attributes
-but holds most of the host's text is read like any other.  A page of which nothing
-is left is treated as a host of its own.
+the host's pages.  The wrapper also decides what markup leaves open:
+
+* An element that looks like a menu or form by its attributes but holds most of the
+  host's text is read like any other.
+* A header inside an article belongs to it, one beside an article does not.  On pages
+  without article elements, a header is read if its text varies between the pages (a
+  title), and left out if it does not (the site's name).
+* Pages that share most of their text are copies of one page, and so say nothing about
+  which text is the host's own: they keep all of it.
+
+A page of which nothing is left is treated as a host of its own.
 
 All pages take part.  Wrappers are merged first within partitions and then over
-them, so a large host does not meet in one task.
+them, so a large host does not meet in one task.  A wrapper's rows of elements have a
+bounded length, however many names a host's pages use; elements that a wrapper
+forgets are read.
 """
 
 from __future__ import annotations
@@ -35,11 +45,16 @@ h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre se
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never belong to an article.
 ASIDE = set("head nav footer aside menu dialog button select textarea label iframe object audio video canvas map title".split())
-# Words in class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
-MARKS = set("""ad ads advert adverts advertisement advertising adsense adbox sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert
-menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar sidebar aside complementary footer contentinfo header masthead
+# Words in class, id or role that mark menus, footers, sidebars, adverts, forms and reader comments.
+MARKS = set("""ad ads advert adverts advertisement advertising adsense adbox sponsor sponsored promo promotion cookie cookies consent gdpr
+menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar sidebar aside complementary footer contentinfo masthead
 comment comments commentlist disqus reply replies respond share sharing social related recommended newsletter subscribe signup login search popup modal
 overlay widget skip""".split())
+# Words that mark notices when they stand alone, or anywhere outside an article.
+NOTICES = set("notice alert banner".split())
+# Words that make a header or notice the article's own, as in post-header.
+OWN = set("article entry post story".split())
+ARTICLES, HEADINGS = {"article", "main"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A new one of these ends an open one of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # In place of the checksum of a slot's text: it differs between pages.
@@ -48,25 +63,43 @@ VARIES = -1
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 DEEPEST = 60
+#: Most elements in a row of a wrapper before those of one name are put together.
+WIDEST = 64
 
 
 class Element:
-    """An element: ``name`` (with its first class or id, and ! if only its attributes or a
-    form tag set it aside), whether it is beside the article, and its texts and inner
-    elements in page order."""
+    """An element: its ``name``, whether it is ``aside`` (beside the article), and its texts and
+    inner elements in page order.
 
-    __slots__ = ("aside", "inside", "name", "tag")
+    The name is the tag with the first class or id. It ends in ! if only attributes or a form
+    tag set the element aside, and in ? if it is a header that the wrapper decides on.
+    """
 
-    def __init__(self, tag: str, attributes: str):
-        self.tag, self.name, self.aside, self.inside = tag, tag, tag in ASIDE or tag == "form", []
+    __slots__ = ("aside", "inside", "name", "tag", "within")
+
+    def __init__(self, tag: str, attributes: str, within: bool = False):
+        self.tag, self.name, self.inside, self.within = tag, tag, [], within
+        self.aside, header = tag in ASIDE or tag == "form", tag == "header"
         if attributes and not attributes.isspace():
             for key, *value in ATTRIBUTE.findall(attributes):
-                value = "".join(value).lower()
-                self.aside |= tag not in ("body", "html", "article", "main") and not MARKS.isdisjoint(re.split(r"[^a-z]+", value))
-                if key.lower() != "role" and self.name == tag and value.split():
-                    self.name = f"{tag}.{re.sub(r'\d+', '', value.split()[0])}"
+                values = "".join(value).lower().split()
+                if key.lower() != "role" and self.name == tag and values:
+                    self.name = f"{tag}.{re.sub(r'\d+', '', values[0])}"
+                if tag in ARTICLES or tag in ("body", "html"):
+                    continue
+                for value in values:
+                    words = set(re.split(r"[^a-z]+", value))
+                    self.aside |= not MARKS.isdisjoint(words) or value in NOTICES
+                    if tag in BLOCKS and tag not in HEADINGS and not within:
+                        if words & OWN:
+                            header = False
+                        else:
+                            self.aside |= not NOTICES.isdisjoint(words)
+                            header |= "header" in words
         if self.aside and tag not in ASIDE:
             self.name += "!"
+        elif header and not within and not self.aside:
+            self.name, self.aside = self.name + "?", True
 
 
 def tree(page: str) -> Element:
@@ -96,7 +129,7 @@ def tree(page: str) -> Element:
                     break
                 if stack[back].tag in BLOCKS:
                     break
-        element = Element(tag, token[4])
+        element = Element(tag, token[4], stack[-1].within or stack[-1].tag in ARTICLES)
         stack[-1].inside.append(element)
         if tag not in EMPTY and not token[4].endswith("/"):
             stack.append(element)
@@ -132,7 +165,7 @@ def _shape(element: Element, depth: int = 0, page: int | None = None) -> list:
             if part := part.strip():
                 text += 0 if link else len(part)
                 check = zlib.crc32(part.encode("utf-8", "replace"), check)
-        elif part.aside:
+        elif part.aside and (part.name[-1] != "?" or depth >= DEEPEST):
             if part.tag in BLOCKS:
                 size = 0 if part.tag in ASIDE else _size(part)
                 inner.append(_shape(part, depth + 1, page) if 2 * size > page and depth < DEEPEST else [part.name, False, False, size, [], 1, VARIES])
@@ -152,7 +185,33 @@ def _folded(shapes: list, one_page: bool) -> list:
             found[-1][1] = True
         else:
             found.append(shape)
-    return found
+    return _gathered(found) if len(found) > WIDEST else found
+
+
+def _gathered(shapes: list) -> list:
+    """A long row of shapes with one repeated group per name.
+
+    Of many names the most frequent stay; the others' text is summed up under the name *.
+    """
+    names: dict[str, list] = {}
+    for shape in shapes:
+        names[shape[0]] = merge(names[shape[0]], shape) if shape[0] in names else [*shape[:2], True, *shape[3:]]
+    if len(names) <= WIDEST:
+        return list(names.values())
+    rest = names.pop("*", ["*", True, True, 0, [], 0, VARIES])
+    order = sorted(names.values(), key=lambda s: (-s[5], -_mass(s), s[0]))
+    few = order[WIDEST // 2:]
+    return [*order[:WIDEST // 2], [*rest[:3], rest[3] + sum(map(_mass, few)), [], max(s[5] for s in [rest, *few]), VARIES]]
+
+
+def _mass(shape: list) -> int:
+    """Length of all text in a shape."""
+    return shape[3] + sum(map(_mass, shape[4]))
+
+
+def _title(shape: list) -> bool:
+    """Whether a header's text varies between pages."""
+    return shape[5] > 1 and shape[3] > 0 and shape[6] == VARIES or any(_title(s) for s in shape[4] if s[0][-1] != "!")
 
 
 def merge(a: list, b: list, one_page: bool = False) -> list:
@@ -203,25 +262,37 @@ def places(shape: list) -> tuple[list[str], list[str]]:
 
     All text of an ``article`` or ``main`` element belongs to the page, repeated or not.
     """
-    def mass(s: list) -> int:
-        return s[3] + sum(map(mass, s[4]))
-
-    total, pages = mass(shape), shape[5]
-    repeated, other, opened = set(), set(), set()
+    total, pages = _mass(shape), shape[5]
+    repeated, other, opened = {}, set(), set()
+    read, articles = 0, _has_article(shape)
     todo = [(shape, "", False)]
     while todo:
         part, path, article = todo.pop()
-        article |= re.split("[.!]", part[0])[0] in ("article", "main")
-        same = part[6] not in (0, VARIES) and pages > 1 and 2 * part[5] > pages and not article
-        (repeated if same else other).add(path)
+        article |= re.split("[.!?]", part[0])[0] in ARTICLES
+        read += part[3]
+        if part[6] not in (0, VARIES) and pages > 1 and 2 * part[5] > pages and not article:
+            repeated[path] = repeated.get(path, 0) + part[3]
+        else:
+            other.add(path)
         for inner in part[4]:
             own = f"{path}/{inner[0]}"
-            if not inner[0].endswith("!"):
+            if inner[0][-1] not in "!?":
                 todo.append((inner, own, article))
-            elif 2 * mass(inner) > total:
+            elif not (inner[0][-1] == "?" and articles) and (2 * _mass(inner) > total or inner[0][-1] == "?" and _title(inner)):
                 opened.add(own)
                 todo.append((inner, own, article))
-    return sorted(repeated - other), sorted(opened)
+    copies = 2 * sum(repeated.values()) > read
+    return [] if copies else sorted(repeated.keys() - other), sorted(opened)
+
+
+def _has_article(shape: list) -> bool:
+    """Whether at least half of the pages have an ``article`` or ``main`` element."""
+    todo, most = [shape], 0
+    while todo:
+        part = todo.pop()
+        most = max(most, part[5] if re.split("[.!?]", part[0])[0] in ARTICLES else 0)
+        todo += part[4]
+    return 2 * most >= shape[5]
 
 
 def text_of(root: Element, repeated: set[str], opened: set[str]) -> str:
