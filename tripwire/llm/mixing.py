@@ -12,6 +12,10 @@ over its documents in an order of its own; the last block stops where the
 source's share of the budget is reached.  So a source with a budget of 2.3 times
 its tokens gives every document twice and 30% of its tokens a third time.
 
+Each copy of a document has a position between 0 and 1 in the mixture.  A source's
+blocks follow each other from 0 to 1, so a reader that goes by position meets all
+sources at their weights from start to end.
+
 Only DataFrame operations are used.  A source of any size is split into
 ``SLOTS`` slots by the documents' hashes: slot totals tell where a block stops,
 and only the slot that the stop falls in is looked at row by row.
@@ -99,14 +103,14 @@ def _slot() -> Column:
 
 
 def stops(docs: DataFrame, evenness: float = EVENNESS, max_passes: float = MAX_PASSES, budget: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Sizes of all documents, and per source its ``weight``, the number of ``full``
-    blocks and ``last``, the place up to which the partial block reads."""
+    """Sizes of all documents, and per source its ``weight``, its ``passes``, the number of
+    ``full`` blocks and ``last``, the place up to which the partial block reads."""
     sized = saved(docs.select("doc_id", "source", tokens(F.col("text")).alias("n_tokens")).withColumn("place", _place()), "mixing-sizes")
     slots = saved(sized.groupBy("source", _slot().alias("slot")).agg(F.sum("n_tokens").alias("tokens")), "mixing-slots")
     sources = saved(slots.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mixing-sources")
     full = F.floor(F.col("passes") + 1e-9)
     sources = saved(weights(sources, evenness, max_passes, budget).select(
-        F.col("source").alias("mix_source"), "weight", full.cast("int").alias("full"),
+        F.col("source").alias("mix_source"), "weight", "passes", full.cast("int").alias("full"),
         (F.greatest(F.col("passes") - full, F.lit(0.0)) * F.col("tokens")).alias("rest")), "mixing-weights")
 
     # The slot where each source's partial block stops; at most SLOTS rows of a source meet here.
@@ -121,7 +125,7 @@ def stops(docs: DataFrame, evenness: float = EVENNESS, max_passes: float = MAX_P
     last = cut.select(F.col("mix_source").alias("c"), start.alias("start")).join(
         reached.withColumnRenamed("mix_source", "r"), F.col("c").eqNullSafe(F.col("r")), "left").select("c", "start", "place")
     return sized, saved(sources.join(last, F.col("mix_source").eqNullSafe(F.col("c")), "left").select(
-        "mix_source", "weight", "full", F.col("place").alias("last"), "start"), "mixing-stops")
+        "mix_source", "weight", "passes", "full", F.col("place").alias("last"), "start"), "mixing-stops")
 
 
 def _small(sources: DataFrame) -> DataFrame:
@@ -130,25 +134,40 @@ def _small(sources: DataFrame) -> DataFrame:
 
 
 def _copies(rows: DataFrame, stop: DataFrame) -> DataFrame:
-    """``rows`` (with ``place``) and how many ``copies`` of each the mixture has."""
+    """``rows`` (with ``place``), how many ``copies`` of each the mixture has, and their ``positions``."""
     part = F.coalesce(F.col("place") < F.col("start"), F.lit(False)) | F.coalesce(F.col("place") <= F.col("last"), F.lit(False))
-    return rows.join(_small(stop), rows["source"].eqNullSafe(F.col("mix_source"))).withColumn("copies", F.col("full") + part.cast("int"))
+
+    def position(block: Column) -> Column:
+        """Blocks lie one after another; each has an order of its own, and the last may be shorter."""
+        inside = F.xxhash64("source", "doc_id", block) / F.lit(2.0**64) + 0.5
+        return (block - 1 + inside * F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("passes") - block + 1))) / F.col("passes")
+
+    rows = rows.join(_small(stop), rows["source"].eqNullSafe(F.col("mix_source"))).withColumn("copies", F.col("full") + part.cast("int"))
+    return rows.withColumn("positions", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(1), "copies"), position)).otherwise(F.array().cast("array<double>")))
 
 
 def plan(docs: DataFrame, evenness: float = EVENNESS, max_passes: float = MAX_PASSES, budget: int | None = None) -> DataFrame:
-    """How often each document of ``docs(doc_id, text, source)`` is read.
+    """How often each document of ``docs(doc_id, text, source)`` is read, and where.
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``n_tokens``, ``weight``
-    (of the source), ``copies`` and ``place`` (reading a block by ``place`` gives its
-    order).  Rows without a source form a source of their own.  Null and empty
-    texts have no tokens.  Repeated rows share a place and get the same copies.
+    (of the source), ``copies`` and ``positions`` (of the copies in the mixture, one per
+    block).  Rows without a source form a source of their own.  Null and empty
+    texts have no tokens.  Repeated rows get the same copies and positions.
     """
     sized, stop = stops(docs, evenness, max_passes, budget)
-    return _copies(sized, stop).select("doc_id", "source", "n_tokens", "weight", "copies", "place")
+    return _copies(sized, stop).select("doc_id", "source", "n_tokens", "weight", "copies", "positions")
+
+
+def blocks(docs: DataFrame, evenness: float = EVENNESS, max_passes: float = MAX_PASSES, budget: int | None = None) -> DataFrame:
+    """Every copy in the mixture: ``row`` (all columns of ``docs``), its ``block`` (from 1) and its ``position``.
+
+    Sort by ``position``, or partition by ranges of it, to read the mixture in order.
+    """
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "source").withColumn("place", _place())
+    rows = _copies(rows, stops(docs, evenness, max_passes, budget)[1])
+    return rows.select("row", F.posexplode("positions").alias("block", "position")).withColumn("block", F.col("block") + 1)
 
 
 def mixed(docs: DataFrame, evenness: float = EVENNESS, max_passes: float = MAX_PASSES, budget: int | None = None) -> DataFrame:
     """``docs``, all columns, with each row as often as the mixture reads it."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "source").withColumn("place", _place())
-    rows = _copies(rows, stops(docs, evenness, max_passes, budget)[1]).where("copies > 0")
-    return rows.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
+    return blocks(docs, evenness, max_passes, budget).select("row.*")
