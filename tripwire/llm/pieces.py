@@ -11,7 +11,10 @@ Decoding gives back the exact text.
 A space is the piece character U+2581.  Characters that no piece holds, and a
 U+2581 of the text itself, are written as byte pieces.  No piece goes beyond a
 word, so words are handled on their own: the sums are made once for each
-distinct word of a slice of texts, for all of them at once.
+distinct word of a slice of texts, for all of them at once.  Long words, such as
+sentences of scripts without spaces, are cut where no piece holds both neighbours,
+which leaves all segmentations possible; what is longer than ``LONGEST`` characters
+even so is cut there.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ SPACE = 0x2581
 _OWN_MARK = 0x110000  # stands for a U+2581 of the text, beyond all characters
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _DRAWER_BITS = 18
+#: Characters from which on a word is cut where no piece can be lost, and most characters of a word.
+LONG, LONGEST = 64, 1024
 
 
 class Pieces:
@@ -62,6 +67,8 @@ class Pieces:
         self.hashes, self.ids = hashes[order], np.array(usual, np.int32)[order]
         self.chances = np.exp(own * sharpness)[order]
         self.longest = max(map(len, codes))
+        # Neighbouring characters that some piece holds.
+        self.pairs = np.unique(np.concatenate([c[:-1].astype(np.uint64) << np.uint64(32) | c[1:] for c in codes]))
         self.byte_chance = float(np.exp(sharpness * (own.min() - 1)))
         # Sorted hashes that share their first bits lie together: where they start, and how many there are at most.
         drawer = (self.hashes >> np.uint64(64 - _DRAWER_BITS)).astype(np.int64)
@@ -101,6 +108,22 @@ def _units(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begin)
 
 
+def _shorter(pieces: Pieces, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where words begin once the long ones of those that begin at ``first`` are cut."""
+    sizes = np.diff(np.r_[first, len(codes)])
+    if sizes.max() <= LONG:
+        return first
+    inside = np.repeat(sizes > LONG, sizes)
+    inside[first] = False
+    spots = np.flatnonzero(inside)
+    pairs = codes[spots - 1] << np.uint64(32) | codes[spots]
+    near = np.minimum(np.searchsorted(pieces.pairs, pairs), len(pieces.pairs) - 1)
+    first = np.union1d(first, spots[pieces.pairs[near] != pairs])
+    sizes = np.diff(np.r_[first, len(codes)])
+    long = np.flatnonzero(sizes > LONGEST)
+    return np.union1d(first, np.concatenate([np.arange(first[w], first[w] + sizes[w], LONGEST) for w in long])) if len(long) else first
+
+
 def _lattice(pieces: Pieces, codes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position of the words at ``first``, the pieces that can end there by
     length: their chances, summed up, and their indices."""
@@ -148,7 +171,7 @@ def encode(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, keys: np.ndarr
     codes[codes == 32] = SPACE
     if not len(codes):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    first = _units(codes, starts)
+    first = _shorter(pieces, codes, _units(codes, starts))
     sizes = np.diff(np.r_[first, len(codes)])
     # Distinct words by hash and length.
     place = np.arange(len(codes)) - np.repeat(first, sizes)
@@ -226,3 +249,18 @@ def segment(docs: DataFrame, model: bytes, sharpness: float = 1.0, seed: int = 0
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.selectExpr("doc_id", "text", "cast(doc_id as long) key")
     return rows.mapInArrow(run, f"doc_id {kind}, pieces array<int>, n_pieces long, lossless boolean")
+
+
+def joined(docs: DataFrame, model: bytes) -> DataFrame:
+    """The texts that the ``pieces`` (ids) of ``docs(doc_id, pieces)`` spell: ``doc_id`` and ``text``.
+
+    Null and empty lists give an empty text. Bytes that are no UTF-8, as in a list cut
+    within a character, become U+FFFD; an id that the model lacks or a null in a list is an error.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _loaded(model, 1.0)
+        for batch in batches:
+            texts = [decode(pieces, ids.values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace") if ids.is_valid else "" for ids in batch.column("pieces")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return docs.select("doc_id", "pieces").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string")
