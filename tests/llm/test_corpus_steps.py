@@ -1,10 +1,14 @@
 """Archives, page texts, source mixing and pieces on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
+import io
 import math
+import tracemalloc
 from functools import reduce
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +35,16 @@ def test_archives_round_trip(spark):
     assert warc.page_records(pages.limit(0)).isEmpty()
 
 
+def test_archives_are_unpacked_record_by_record():
+    # A made-up archive of 300 MB, each record packed on its own as crawlers do.
+    record = gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1000000\r\n\r\n" + b"x" * 1_000_000 + b"\r\n\r\n")
+    tracemalloc.start()
+    found = [(headers["warc-type"], len(block)) for headers, block in warc.parse(gzip.open(io.BytesIO(record * 300)))]
+    assert found == [("response", 1_000_000)] * 300 and tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
+    assert list(warc.parse(io.BytesIO(b"WARC/1.1\r\nWARC-Type: resp"))) == []
+
+
 def test_missing_segment_is_told(spark, tmp_path):
     records = [r + warc.END for r in warc.records("1", 0, "u", "x" * 100_000, None)]
     (tmp_path / "a.warc").write_bytes("".join(records[:1] + records[2:]).encode())
@@ -121,6 +135,13 @@ def test_mixing(spark):
     entropy = lambda shares: -sum(s * math.log(s) for s in shares if s)
     natural = entropy([n / 1000 for n in sizes.values()])
     assert abs(entropy(weights) - (natural + 0.5 * (math.log(4) - natural))) < 0.01
+    copies = mixing.blocks(docs, evenness=0.5, max_passes=5.0).select("row.doc_id", "row.source", "block", "position").toPandas()
+    assert copies.position.between(0, 1).all() and not copies.duplicated(["doc_id", "block"]).any()
+    small = copies[copies.source == "small"].pivot(index="doc_id", columns="block", values="position")
+    assert small.shape[1] > 1 and (small[1] < small[2].fillna(1)).all()
+    assert list(small[1].sort_values().index) != list(small[2].sort_values().index)  # every block has its own order
+    early = copies[(copies.position < 0.5) & (copies.source != "blank")].source.fillna("null").value_counts(normalize=True)
+    assert abs(early - weights[early.index]).max() < 0.05  # sources meet at their weights throughout
     mixed = mixing.mixed(docs, evenness=0.5, max_passes=5.0)
     assert mixed.columns == docs.columns and mixed.count() == plan.copies.sum()
     assert mixing.plan(docs, evenness=1.0, max_passes=2.0).agg(F.max("copies")).first()[0] == 2
@@ -142,6 +163,27 @@ def test_pieces_are_lossless_and_reproducible(spark, model):
     assert one[4].pieces != pieces.segment(docs, model, seed=1).where("doc_id = 4").first().pieces
 
 
+def test_pieces_spell_their_texts(spark, model):
+    docs = spark.createDataFrame([(1, "One  ▁ 漢字\n"), (2, ""), (3, None), (None, "no id")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pieces.joined(pieces.segment(docs, model), model).collect()}
+    assert got == {1: "One  ▁ 漢字\n", 2: "", 3: "", None: "no id"}
+    assert pieces.joined(spark.createDataFrame([(1, None)], "doc_id long, pieces array<int>"), model).first().text == ""
+
+
+def test_long_words_are_cut_without_losing_a_piece(model):
+    # Made-up runs without spaces; no text of the second kind has a place that all its pieces leave free.
+    tables = pieces.Pieces(model)
+    for text in ("漢字かな交じり文と、" * 20_000, "there" * 40_000):
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        first = pieces._shorter(tables, codes, np.array([0]))
+        assert np.diff(np.r_[first, len(codes)]).max() <= pieces.LONGEST
+        cut = {text[i - 1:i + 1] for i in first[1:].tolist() if i % pieces.LONGEST}
+        assert not any(pair in piece.decode("utf-8", "replace") for piece in tables.texts for pair in cut)
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = pieces.encode(tables, data, np.array([0, len(data)]), np.array([1]))
+        assert pieces.decode(tables, ids) == data.tobytes()
+
+
 def test_pieces_follow_their_chances(spark, model):
     # Brute force: all segmentations of a short word, weighed by their pieces.
     tables = pieces.Pieces(model)

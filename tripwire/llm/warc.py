@@ -18,6 +18,8 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -100,18 +102,17 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     return folder
 
 
-def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of an archive."""
-    at = archive.find(b"WARC/")
-    while 0 <= at:
-        end = archive.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        lines = archive[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        size = int(headers.get("content-length", 0))
-        yield headers, archive[end + 4:end + 4 + size]
-        at = archive.find(b"WARC/", end + 4 + size)
+def parse(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of each record of an archive, read one at a time."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        if line:
+            yield headers, archive.read(int(headers.get("content-length", 0)))
 
 
 def _unchunked(body: bytes) -> tuple[bytes, bool]:
@@ -147,7 +148,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch.content:
             rows, size = [], 0
-            for headers, block in parse(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else bytes(content)):
+            for headers, block in parse(gzip.open(BytesIO(content)) if content[:2] == b"\x1f\x8b" else BytesIO(content)):
                 rows.append([headers.get(v) for v in names.values()] + [block])
                 size += len(block)
                 if size > BATCH:
@@ -175,7 +176,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``record_id``, ``url``, ``record_type``, ``refers_to``, ``payload``,
     ``payload_bytes`` and ``payload_digest`` (of the full payload, also for revisits), and
     ``complete`` (false where segments or chunks are missing).  Archives may be
-    gzipped; a file must fit in a task's memory.
+    gzipped; they are unpacked record by record, so a task holds a file as it is stored
+    and a few records.
     """
     found = spark.read.format("binaryFile").load(folder).select("content").mapInPandas(
         _read, "id string, type string, url string, refers_to string, digest string, origin string, segment string, total string, block binary")
