@@ -6,14 +6,17 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tripwire.plans import behaviour, campaigns, per_device, quarantine, reports, rule_eval
+from tripwire.plans import behaviour, campaigns, per_device, quarantine, reports, rule_edits, rule_eval, summary_audit
 from tripwire.plans.reference_sql import reference_sql
 
 TABLES = ["event_history", "rules", "device_profiles", "event_messages", "condition_summaries",
-          "profile_updates", "stations"]
+          "profile_updates", "rule_changes", "stations"]
 JOBS = {
     "rule_match": rule_eval.rule_match,
     "sequence_patterns": behaviour.sequence_patterns,
+    "sequence_discovery": behaviour.sequence_discovery,
+    "rule_backtest": rule_edits.rule_backtest,
+    "summary_audit": summary_audit.summary_audit,
     "match_cooldown": campaigns.match_cooldown,
     "campaign_conversion": campaigns.campaign_conversion,
     "reject_quarantine": quarantine.reject_quarantine,

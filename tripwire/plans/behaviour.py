@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwire.operators.pairs import type_pairs
 from tripwire.operators.patterns import ExactGap, Repeat, Within, Without, find_patterns
 from tripwire.plans.rule_eval import valid_events
 from tripwire.plans.sql_parts import CLEAN_EVENTS
@@ -24,6 +25,13 @@ def sequence_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_patterns(valid_events(read_table(spark, base_dir, "event_history")), SHOP_PATTERNS)
 
 
+def sequence_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which two-step behaviours lead to a payment: per ordered pair of event types, the devices
+    that did it and how many of them paid afterwards.  Candidates for the steps of new rules."""
+    pairs = type_pairs(valid_events(read_table(spark, base_dir, "event_history")), goal="pay_success")
+    return pairs.withColumnRenamed("reached", "paid")
+
+
 SEQUENCE_PATTERNS_SQL = f"""
 WITH e AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts_ms, seq) AS p FROM ({CLEAN_EVENTS}))
 SELECT 'gap' AS pattern, b.device_id, b.ts_ms, b.seq FROM e b JOIN e a ON a.device_id = b.device_id AND a.p = b.p - 3
@@ -42,3 +50,13 @@ SELECT 'within', b.device_id, b.ts_ms, b.seq FROM e b
 WHERE b.event_type = 'item_click' AND EXISTS (
   SELECT 1 FROM e a WHERE a.device_id = b.device_id AND a.event_type = 'search' AND a.p < b.p AND b.ts_ms - a.ts_ms <= 300000)
 """
+
+SEQUENCE_DISCOVERY_SQL = f"""
+WITH e AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts_ms, seq) AS p FROM ({CLEAN_EVENTS})),
+done AS (SELECT a.device_id, a.event_type AS first_type, b.event_type AS second_type, min(b.p) AS p
+         FROM e a JOIN e b ON a.device_id = b.device_id AND a.p < b.p GROUP BY ALL)
+SELECT first_type, second_type, count(*)::BIGINT AS devices,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e WHERE e.device_id = done.device_id AND e.event_type = 'pay_success'
+                                      AND e.p > done.p))::BIGINT AS paid
+FROM done GROUP BY ALL
+"""

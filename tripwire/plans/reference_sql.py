@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from tripwire.plans import behaviour, campaigns, nightly, per_device, quarantine, reports, rule_eval, split, summaries
+from tripwire.plans import behaviour, campaigns, nightly, per_device, quarantine, reports, rule_edits, rule_eval, split, summaries, summary_audit
 from tripwire.streaming import jobs
 
 
 def reference_sql() -> dict[str, str]:
     return {
         "sequence_patterns": behaviour.SEQUENCE_PATTERNS_SQL,
+        "sequence_discovery": behaviour.SEQUENCE_DISCOVERY_SQL,
+        "rule_backtest": rule_edits.RULE_BACKTEST_SQL,
+        "summary_audit": summary_audit.SUMMARY_AUDIT_SQL,
         "nightly_campaign_run": nightly.NIGHTLY_CAMPAIGN_RUN_SQL,
         "match_cooldown": campaigns.MATCH_COOLDOWN_SQL,
         "campaign_conversion": campaigns.CAMPAIGN_CONVERSION_SQL,
