@@ -25,6 +25,7 @@ from tripwire.operators.conditions import (
 from tripwire.operators.matching import filter_profile_tags as _filter_profile_tags
 from tripwire.operators.matching import step_hits
 from tripwire.operators.progress import sequence_final
+from tripwire.plans.rule_eval import valid_events
 from tripwire.plans.sql_parts import CLEAN_EVENTS
 from tripwire.plans.sql_parts import in_range as _sql_range
 from tripwire.plans.sql_parts import props_ok as _sql_props
@@ -51,13 +52,18 @@ def _literal_rows(df: DataFrame) -> Column:
 
 
 def _count_maps(events: DataFrame, count_conds: DataFrame, max_props: int | None = None) -> DataFrame:
-    """device_id, m: map of cid to count, for every device with a clean event."""
+    """device_id, m: map of cid to count, for every device with a valid event.
+
+    Copies of an event are removed after matching, so only ids are shuffled; events that match
+    nothing shrink to one row per device before that.
+    """
     c = small(count_conds)
     cond = ((events["event_type"] == c["event_type"])
             & props_match(events["properties"], c["req"], max_props)
             & in_range(events["ts_ms"], c["c_start"], c["c_end"]))
     per = (events.join(c, cond, "left")
-           .groupBy(events["device_id"], c["cid"]).agg(F.count(F.lit(1)).alias("n")))
+           .select(events["device_id"], c["cid"], F.when(c["cid"].isNotNull(), events["seq"]).alias("seq")).distinct()
+           .groupBy("device_id", "cid").agg(F.count(F.lit(1)).alias("n")))
     return per.groupBy("device_id").agg(F.map_from_entries(F.collect_list(
         F.when(F.col("cid").isNotNull(), F.struct("cid", "n")))).alias("m"))
 
@@ -68,7 +74,7 @@ def count_atoms_per_device(history: DataFrame, rules: DataFrame, events: DataFra
     ``events`` (already clean and unique per seq) replaces the archive when given.
     """
     cs = build_conditions(rules, count_trailing=TRAILING_IGNORED)
-    ev = events if events is not None else clean_events(history, columns=EVENT_COLS)
+    ev = events if events is not None else valid_events(history)
     maps = _count_maps(ev, cs.count_conds, cs.max_props)
     atoms = _literal_rows(cs.count_atoms.select("rule_id", "atom_idx", "threshold", "cid"))
     return maps.select("device_id", "m", F.explode(atoms).alias("a")).select(
@@ -86,7 +92,7 @@ def count_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule, devices whose whole-archive counts reach every threshold."""
     history, rules = read_table(spark, base_dir, "event_history"), read_table(spark, base_dir, "rules")
     cs = build_conditions(rules, count_trailing=TRAILING_IGNORED)
-    maps = _count_maps(clean_events(history, columns=EVENT_COLS), cs.count_conds, cs.max_props)
+    maps = _count_maps(valid_events(history), cs.count_conds, cs.max_props)
     per_rule = (cs.count_atoms.groupBy("rule_id").agg(
         F.collect_list(F.struct("cid", "threshold")).alias("atoms")))
     per_rule = rules.select("rule_id").join(per_rule, "rule_id", "left").select(
@@ -114,7 +120,7 @@ def sequence_steps_per_device(history: DataFrame, rules: DataFrame, use_ranges:
                               events: DataFrame | None = None) -> DataFrame:
     """rule_id, device_id, n, max_step for every rule with steps and device with a clean event."""
     cs = build_conditions(rules, step_trailing=TRAILING_IGNORED, use_ranges=use_ranges)
-    ev = events if events is not None else clean_events(history, columns=EVENT_COLS)
+    ev = events if events is not None else valid_events(history)
     final = sequence_final(step_hits(ev, cs.seq_conds, cs.max_props), cs.n_max)
     per_dev = final.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cid", "max_step"))).alias("m"))

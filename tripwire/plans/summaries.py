@@ -25,6 +25,7 @@ from tripwire.operators.conditions import (
 from tripwire.operators.matching import step_hits, trigger_events
 from tripwire.operators.progress import sequence_final
 from tripwire.plans.per_device import _count_maps, _literal_rows
+from tripwire.plans.rule_eval import valid_events
 from tripwire.plans.sql_parts import CLEAN_EVENTS, RULE_ATOMS, TOPIC_EVENTS
 from tripwire.plans.sql_parts import atom_text as sql_atom_text
 from tripwire.plans.sql_parts import in_range as sql_range
@@ -91,8 +92,8 @@ def _summary_conditions(rules: DataFrame, as_of_ms: int):
 def refresh_rows(history: DataFrame, rules: DataFrame, as_of_ms: int) -> DataFrame:
     """Every summarisable (condition, start) for every device with a clean event, recomputed."""
     cs, count_keys, seq_keys = _summary_conditions(rules, as_of_ms)
-    ev = clean_events(history, where=F.col("ts_ms") < F.lit(as_of_ms), columns=EVENT_COLS)
-    devices = clean_events(history, columns=["seq", "device_id"]).select("device_id").distinct()
+    ev = valid_events(history).where(F.col("ts_ms") < F.lit(as_of_ms))
+    devices = valid_events(history).select("device_id").distinct()
     maps = _count_maps(ev, cs.count_conds, cs.max_props)
     counts = (devices.join(maps, "device_id", "left")
               .select("device_id", "m", F.explode(_literal_rows(count_keys)).alias("k"))
