@@ -161,8 +161,22 @@ def test_bucket_width_does_not_change_answers(spark):
 def test_counts_at_trigger_column_shape(spark):
     ev = events(spark, [("A", 1), ("E", 2)])
     rules = spark.createDataFrame([rule([atom("A", thr=1)])], RULE_SCHEMA)
-    from tripwire.operators.conditions import build_conditions
-    cs = build_conditions(rules)
+        cs = build_conditions(rules)
     out = rule_eval.counts_at(ev, rule_eval.rule_triggers(ev, cs), cs).select("seq", "cnt").collect()
     assert [(r["seq"], r["cnt"]) for r in out] == [(2, 1)]
     assert ev.where(F.col("event_type") == "E").count() == 1
+
+
+def test_evidence_of_one_device_is_spread_over_tasks(spark, tmp_path):
+    day = 86_400_000
+    ev = events(spark, [(t, d * day + i) for d in range(1, 9) for i, t in enumerate("AAE")])
+    ev.union(ev).write.parquet(str(tmp_path / "event_history.parquet"))
+    rules = [rule([atom("A", thr=1), atom("A", thr=1, trail=day)])]
+    spark.createDataFrame(rules, RULE_SCHEMA).write.parquet(str(tmp_path / "rules.parquet"))
+    spark.createDataFrame([], PROFILE_SCHEMA).write.parquet(str(tmp_path / "device_profiles.parquet"))
+    rows = rule_eval.join_trigger_history(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    # Match d has 2 * d events before it, and those of the last day again: two, as the day before ends earlier.
+    expected = [(3 * d, atom_idx, 3 * e - 2 + i) for d in range(1, 9) for atom_idx in (0, 1)
+                for e in range(1 if atom_idx == 0 else d, d + 1) for i in (0, 1)]
+    assert sorted((r.trigger_seq, r.atom_idx, r.event_seq) for r in rows) == sorted(expected)
+    assert len({r.task for r in rows if r.atom_idx == 0}) > 1
