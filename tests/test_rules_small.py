@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from tripwire.operators.conditions import build_conditions
+from tripwire.operators.matching import step_hits
+from tripwire.operators.progress import sequence_final
 from tripwire.plans import rule_eval
 
 RULE_SCHEMA = (
@@ -161,7 +164,8 @@ def test_bucket_width_does_not_change_answers(spark):
 def test_counts_at_trigger_column_shape(spark):
     ev = events(spark, [("A", 1), ("E", 2)])
     rules = spark.createDataFrame([rule([atom("A", thr=1)])], RULE_SCHEMA)
-        cs = build_conditions(rules)
+    from tripwire.operators.conditions import build_conditions
+    cs = build_conditions(rules)
     out = rule_eval.counts_at(ev, rule_eval.rule_triggers(ev, cs), cs).select("seq", "cnt").collect()
     assert [(r["seq"], r["cnt"]) for r in out] == [(2, 1)]
     assert ev.where(F.col("event_type") == "E").count() == 1
@@ -180,3 +184,12 @@ def test_evidence_of_one_device_is_spread_over_tasks(spark, tmp_path):
                 for e in range(1 if atom_idx == 0 else d, d + 1) for i in (0, 1)]
     assert sorted((r.trigger_seq, r.atom_idx, r.event_seq) for r in rows) == sorted(expected)
     assert len({r.task for r in rows if r.atom_idx == 0}) > 1
+
+
+def test_running_state_sorts_its_rows_once(spark, capsys):
+    ev, rules = events(spark, [("A", 1), ("E", 2)]), spark.createDataFrame([rule(sequence=[atom("A", step=True)])], RULE_SCHEMA)
+    cs = build_conditions(rules)
+    steps = sequence_final(step_hits(ev.union(ev), cs.seq_conds), cs.n_max)
+    assert [(r.device_id, r.max_step) for r in steps.collect()] == [("d1", 1)]
+    steps.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
