@@ -222,9 +222,9 @@ def export_events_json(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Clean archive events as JSON messages in the topic's wire format, keyed by device.
 
     Ingesting the messages gives the same events back.  They are written to
-    ``out_dir`` as text lines.
+    ``out_dir`` as lines of gzipped text.
     """
-    ev = clean_events(_history(spark, base_dir), columns=archive.ENVELOPE_COLUMNS)
+    ev = archive.whole_clean_events(_history(spark, base_dir))
     fields = []
     for wire, ours in topic.WIRE_FIELDS:
         c = F.col(ours)
@@ -233,7 +233,7 @@ def export_events_json(spark: SparkSession, base_dir: str, out_dir: str | None =
         fields.append(c.alias(wire))
     fields.append(F.col("properties").alias("properties"))
     msgs = ev.select("seq", "device_id", F.to_json(F.struct(*fields)).alias("value"))
-    msgs.select("value").write.mode("errorifexists").text(out_dir or new_run_dir(spark, "event-messages"))
+    msgs.select("value").write.mode("errorifexists").text(out_dir or new_run_dir(spark, "event-messages"), compression="gzip")
     return msgs
 
 
