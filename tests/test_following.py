@@ -5,7 +5,9 @@ import random
 import pytest
 
 from tripwire.operators.following import first_after, spaced
-from tripwire.plans.campaigns import conversions
+from tripwire.plans.campaigns import campaign_conversion, conversions
+
+from tests.test_rules_small import EVENT_SCHEMA, PROFILE_SCHEMA, RULE_SCHEMA, rule
 
 ROWS = "rule_id string, device_id string, ts_ms bigint, seq bigint"
 
@@ -47,3 +49,14 @@ def test_conversions(spark):
     rules = spark.createDataFrame([("r1",), ("r2",), ("r3",)], "rule_id string")
     got = conversions(spark.createDataFrame(matches, ROWS), spark.createDataFrame(payments, ROWS), rules, within_ms=10).collect()
     assert sorted(map(tuple, got)) == [("r1", 2, 1), ("r2", 1, 0), ("r3", 0, 0)]
+
+
+def test_matches_are_evaluated_once_for_conversions(spark, tmp_path):
+    # Made-up events: d1 pays right after its match, d2 two days later.
+    events = [(1, "d1", 100, "E", {}), (2, "d1", 200, "pay_success", {}), (3, "d2", 100, "E", {}), (4, "d2", 200_000_000, "pay_success", {})]
+    tables = {"event_history": (events, EVENT_SCHEMA), "rules": ([rule()], RULE_SCHEMA), "device_profiles": ([], PROFILE_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = campaign_conversion(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("r", 2, 1)]
+    assert any("/matches-" in name for name in found.inputFiles())

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tripwire.operators.conditions import build_conditions
-from tripwire.operators.matching import step_hits
+from tripwire.operators.matching import single_step_hits, step_hits
 from tripwire.operators.progress import sequence_final
 from tripwire.plans import rule_eval
 
@@ -193,3 +193,14 @@ def test_running_state_sorts_its_rows_once(spark, capsys):
     assert [(r.device_id, r.max_step) for r in steps.collect()] == [("d1", 1)]
     steps.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_single_steps_reach_as_far_as_whole_sequences(spark):
+    # One event fits the first and the second step; it fills one of them only.
+    ev = events(spark, [("A", 1, {"p": "x"}), ("A", 2), ("B", 3), ("A", 1, {"p": "x"}, "d2"), ("B", 4, {}, "d2")])
+    steps = [atom("A", {"p": "x"}, step=True), atom("A", step=True), atom("B", end=3, step=True)]
+    cs = build_conditions(spark.createDataFrame([rule(sequence=steps)], RULE_SCHEMA))
+    single = single_step_hits(ev, cs.seq_conds, cs.n_max, cs.max_props)
+    assert sorted((r.seq, r.flags.index(True), sum(r.flags)) for r in single.collect()) == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 0, 1), (4, 1, 1)]
+    for hits in (single, step_hits(ev, cs.seq_conds, cs.max_props)):
+        assert {r.device_id: r.max_step for r in sequence_final(hits, cs.n_max).collect()} == {"d1": 3, "d2": 1}

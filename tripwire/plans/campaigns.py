@@ -39,7 +39,9 @@ def conversions(matches: DataFrame, payments: DataFrame, rules: DataFrame, withi
 def campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule, how many of the devices it matched paid within a day of a match."""
     payments = clean_events(read_table(spark, base_dir, "event_history"), F.col("event_type") == "pay_success", ["seq", "device_id", "ts_ms"])
-    return conversions(rule_match(spark, base_dir), payments, read_table(spark, base_dir, "rules"))
+    # Payments are looked up in two passes over the matches, so these are written once.
+    matches = write_new_version(rule_match(spark, base_dir), new_run_dir(spark, "matches"))
+    return conversions(matches, payments, read_table(spark, base_dir, "rules"))
 
 
 MATCH_COOLDOWN_SQL = f"""

@@ -23,7 +23,7 @@ from tripwire.operators.conditions import (
     small,
 )
 from tripwire.operators.matching import filter_profile_tags as _filter_profile_tags
-from tripwire.operators.matching import step_hits
+from tripwire.operators.matching import single_step_hits
 from tripwire.operators.progress import sequence_final
 from tripwire.plans.rule_eval import valid_events
 from tripwire.plans.sql_parts import CLEAN_EVENTS
@@ -121,7 +121,7 @@ def sequence_steps_per_device(history: DataFrame, rules: DataFrame, use_ranges:
     """rule_id, device_id, n, max_step for every rule with steps and device with a clean event."""
     cs = build_conditions(rules, step_trailing=TRAILING_IGNORED, use_ranges=use_ranges)
     ev = events if events is not None else valid_events(history)
-    final = sequence_final(step_hits(ev, cs.seq_conds, cs.max_props), cs.n_max)
+    final = sequence_final(single_step_hits(ev, cs.seq_conds, cs.n_max, cs.max_props), cs.n_max)
     per_dev = final.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cid", "max_step"))).alias("m"))
     devices = ev.select("device_id").distinct()

@@ -22,7 +22,7 @@ from tripwire.operators.conditions import (
     sequence_key,
     small,
 )
-from tripwire.operators.matching import step_hits, trigger_events
+from tripwire.operators.matching import single_step_hits, step_hits, trigger_events
 from tripwire.operators.progress import sequence_final
 from tripwire.plans.per_device import _count_maps, _literal_rows
 from tripwire.plans.rule_eval import valid_events
@@ -101,7 +101,7 @@ def refresh_rows(history: DataFrame, rules: DataFrame, as_of_ms: int) -> DataFra
                       F.coalesce(F.col("m")[F.col("k.cid")], F.lit(0)).cast("bigint").alias("value"),
                       F.col("k.start_ms").alias("covered_start_ms"),
                       F.col("k.end_ms").alias("covered_end_ms")))
-    final = sequence_final(step_hits(ev, cs.seq_conds, cs.max_props), cs.n_max)
+    final = sequence_final(single_step_hits(ev, cs.seq_conds, cs.n_max, cs.max_props), cs.n_max)
     per_dev = final.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cid", "max_step"))).alias("m"))
     seqs = (devices.join(per_dev, "device_id", "left")
