@@ -22,6 +22,15 @@ def test_steps_continue_across_buckets(spark):
     assert got == {"a": (0, [2, 3, 4]), "b": (1, [5]), "c": (3, [])}
 
 
+def test_hits_in_a_row_count_once_and_an_event_fills_one_step(spark):
+    # The first event fits both steps, in a row for each; the second step is then done by the next one.
+    rows = [("a", 1, 5, 1, [True, False]), ("a", 1, 5, 1, [False, True]), ("a", 1, 6, 2, [False, True]), ("a", 1, 7, 3, [False, True]),
+            ("b", 1, 5, 4, [False, True]), ("b", 1, 6, 5, [True, False]), ("b", 1, 7, 6, [True, False]), ("b", 1, 8, 7, [False, True])]
+    hits = spark.createDataFrame(rows, "device_id string, cid int, ts_ms bigint, seq bigint, flags array<boolean>")
+    got = {r.device_id: [m.seq for m in r.moments] for r in step_moments(hits, 2).collect()}
+    assert got == {"a": [1, 2], "b": [5, 7]}
+
+
 def test_only_first_hits_are_shuffled(spark):
     hits = spark.range(1000).selectExpr("'a' device_id", "1 cid", "1000 - id ts_ms", "id seq")
     found = first_hits(hits.union(hits), 2)

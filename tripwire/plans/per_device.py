@@ -71,7 +71,7 @@ def _count_maps(events: DataFrame, count_conds: DataFrame, max_props: int | None
 def count_atoms_per_device(history: DataFrame, rules: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """device_id, rule_id, atom_idx, threshold, cnt for every device and count atom.
 
-    ``events`` (already clean and unique per seq) replaces the archive when given.
+    ``events`` (valid ones, copies allowed) replaces the archive when given.
     """
     cs = build_conditions(rules, count_trailing=TRAILING_IGNORED)
     ev = events if events is not None else valid_events(history)

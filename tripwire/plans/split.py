@@ -1,8 +1,8 @@
 """Conditions over an archive and a recent table that overlap, combined at a split time.
 
 Archive events before the split and topic events from the split on form one
-event set, unique per ``seq``: an event present in both tables counts once,
-and one exactly at the split comes from the topic.  Both filters are plain
+event set: an event present in both tables counts once, and one exactly at the
+split comes from the topic.  Both filters are plain
 column predicates, so each side reads only its part; counts and sequences are
 then the whole-archive jobs on the combined set, so where a range lies
 relative to the split cannot change the answer.
@@ -19,9 +19,10 @@ from tripwire.plans.per_device import (
     count_atoms_per_device,
     sequence_steps_per_device,
 )
+from tripwire.plans.rule_eval import valid_events
 from tripwire.plans.sql_parts import CLEAN_EVENTS, TOPIC_EVENTS
 from tripwire.sources import topic
-from tripwire.sources.archive import clean_events, read_table
+from tripwire.sources.archive import read_table
 
 EVENT_COLS = ["seq", "device_id", "ts_ms", "event_type", "properties"]
 # Split of the bundled tables: 2026-05-28 00:00 UTC.
@@ -29,12 +30,13 @@ SPLIT_MS = 1779926400000
 
 
 def combined_events(history: DataFrame, topic_events: DataFrame, split_ms: int) -> DataFrame:
-    """Clean archive events before ``split_ms`` plus topic events from it, one per seq."""
-    old = clean_events(history, where=F.col("ts_ms") < F.lit(split_ms), columns=EVENT_COLS)
-    new = topic_events.where(F.col("ts_ms") >= F.lit(split_ms)).select(
-        "seq", "device_id", "ts_ms", "event_type",
-        F.coalesce("properties", F.create_map().cast("map<string,string>")).alias("properties"))
-    return old.unionByName(new).dropDuplicates(["seq"])
+    """Valid archive events before ``split_ms`` plus topic events from it.
+
+    Copies (rows equal in ``seq``) stay, as counts and steps per device take each event once;
+    so events are not shuffled with their properties.
+    """
+    return valid_events(history).where(F.col("ts_ms") < F.lit(split_ms)).unionByName(
+        topic_events.where(F.col("ts_ms") >= F.lit(split_ms)).select(*EVENT_COLS))
 
 
 def _combined(spark: SparkSession, base_dir: str, split_ms: int) -> DataFrame:
